@@ -8,3 +8,11 @@ on a laptop and on a large cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code of this package that runs on executors (pandas UDFs, grouped
+# state functions) is shipped by value, so executors need no copy installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

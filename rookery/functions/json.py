@@ -14,17 +14,11 @@ is only ever fed the few bodies that the fast path rejected.
 from __future__ import annotations
 
 import json
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ship this module's Python helpers to the workers by value, so executors need
-# no copy of the package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _WS = "[ \\t\\n\\r]"
 
