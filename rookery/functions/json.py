@@ -18,6 +18,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _WS = "[ \\t\\n\\r]"
@@ -182,7 +183,12 @@ def json_shape_of_text(text: str | None) -> tuple:
     return (True, kind, None, repeated)
 
 
-SHAPE_SCHEMA = "is_json boolean, top_type string, top_keys int, repeated_key boolean"
+SHAPE_SCHEMA = T.StructType([
+    T.StructField("is_json", T.BooleanType()),
+    T.StructField("top_type", T.StringType()),
+    T.StructField("top_keys", T.IntegerType()),
+    T.StructField("repeated_key", T.BooleanType()),
+])
 
 
 @F.pandas_udf(SHAPE_SCHEMA)

@@ -22,13 +22,18 @@ from rookery.operators.joins import checked_broadcast, materialize
 from rookery.operators.keys import dense_ids
 from rookery.sources.tables import read_table
 
-MODE_OF_TABLE = F.create_map(*[F.lit(x) for kv in C.STATS_MODE_OF_TABLE.items() for x in kv])
+
+
+def mode_of_table(table: F.Column) -> F.Column:
+    """Rating mode (daily, rapid, blitz) of a stats table name."""
+    return F.create_map(*[F.lit(x) for kv in C.STATS_MODE_OF_TABLE.items() for x in kv])[table]
+
 BOARD_OF_MODE = {"daily": "daily_leaderboards", "rapid": "live_rapid_leaderboards",
                  "blitz": "live_blitz_leaderboards"}
 
 
 def _mode(df: DataFrame) -> DataFrame:
-    return df.withColumn("mode", MODE_OF_TABLE[F.col("target_table")])
+    return df.withColumn("mode", mode_of_table(F.col("target_table")))
 
 
 def country_code(url: F.Column) -> F.Column:

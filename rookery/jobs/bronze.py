@@ -13,6 +13,7 @@ from rookery.operators import leaderboards as lb
 from rookery.operators import payloads as pl
 from rookery.operators.joins import materialize
 from rookery.operators.keys import dense_ids
+from rookery.operators.rows import keep_where
 from rookery.plans import bronze as b
 from rookery.sinks.warehouse import Warehouse
 from rookery.sources.tables import payloads
@@ -190,17 +191,20 @@ def leaderboard_category_errors(spark: SparkSession, data_dir: str) -> DataFrame
 
     Document-level problems give one row with a NULL category; otherwise each
     rejected category gives a row while the document's other categories load.
+    Each body is parsed once: the document verdict and the category verdicts
+    come from the same parsed value.
     """
     p = payloads(spark, data_dir).where(
         (F.col("kind") == pl.LEADERBOARDS) & (F.col("status") == 200) & F.col("body").isNotNull()
     ).select("fetch_id", "batch_id", "status", "body")
-    flags = pl.parse_flags(p)
-    doc_errors = flags.select("fetch_id", "batch_id", F.lit(None).cast("string").alias("category"),
-                              lb.document_reason(flags).alias("reason")).where(F.col("reason").isNotNull())
-    docs = pl.with_document(p).where(F.col("doc").isNotNull()).select("fetch_id", "batch_id", "doc")
-    cats = lb.board_categories(docs)
-    cat_errors = cats.where(F.col("reason").isNotNull()).select("fetch_id", "batch_id", "category", "reason")
-    return doc_errors.unionByName(cat_errors).dropDuplicates(["fetch_id", "category"])
+    flags = pl.parse_flags(p, keep_document=True)
+    docs = flags.select("fetch_id", "batch_id", lb.document_reason(flags).alias("doc_reason"), "doc")
+    # A document with a document-level problem is not opened; it keeps one row for its reason.
+    docs = docs.withColumn("doc", F.when(F.col("doc_reason").isNull(), F.col("doc")))
+    cats = lb.board_categories(docs, outer=True)
+    out = cats.select("fetch_id", "batch_id", "category",
+                      F.coalesce(F.col("doc_reason"), F.col("reason")).alias("reason"))
+    return keep_where(out, F.col("reason").isNotNull()).dropDuplicates(["fetch_id", "category"])
 
 
 def category_player_counts(spark: SparkSession, data_dir: str) -> DataFrame:

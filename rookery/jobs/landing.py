@@ -59,9 +59,8 @@ def fetch_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     landed_ids = p.select("request_id").where(F.col("request_id").isNotNull()).distinct()
     missing = requests.join(landed_ids, "request_id", "left_anti")
     missing = missing.withColumn("entity_key", pl.normalize_handle(F.col("entity")))
-    got = (pl.payload_meta(p).where("usable")
-           .select("batch_id", "kind", "entity_key").distinct()
-           .withColumn("_got", F.lit(True)))
+    got = (pl.payload_meta(p).groupBy("batch_id", "kind", "entity_key")
+           .agg(F.max("usable").alias("_got")).where("_got"))
     cond = [missing.batch_id == got.batch_id, missing.kind == got.kind,
             missing.entity_key.eqNullSafe(got.entity_key)]
     joined = missing.join(got, cond, "left")

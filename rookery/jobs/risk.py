@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.operators.joins import materialize
 from rookery.plans import explore as ex
 from rookery.sources.tables import payloads
 
@@ -59,7 +60,7 @@ def closure_features(records: DataFrame) -> DataFrame:
 def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None]:
     """Train on four in five players, score everyone; returns (scores, held-out ROC AUC)."""
     holdout = F.pmod(F.xxhash64("player_id", F.lit(seed)), F.lit(HOLDOUT_BUCKETS)) == 0
-    data = features.withColumn("holdout", holdout)
+    data = materialize(features.withColumn("holdout", holdout))
     train = data.where(~F.col("holdout"))
     counts = train.groupBy("label").count().collect()
     by_label = {r["label"]: r["count"] for r in counts}
@@ -75,7 +76,7 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             maxIter=50, regParam=0.01)
     model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("weight", weight))
-    scored = model.transform(data).withColumn("risk", vector_to_array("probability")[1])
+    scored = materialize(model.transform(data).withColumn("risk", vector_to_array("probability")[1]))
     held = scored.where("holdout")
     auc = None
     if held.select("label").distinct().count() == 2:
@@ -86,7 +87,8 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
 
 def closure_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closure risk per leaderboard player, with the features, label and held-out flag."""
-    feats = closure_features(ex.exploded_records(payloads(spark, data_dir)))
+    # One row per player: small, and read by every training iteration, so materialized once.
+    feats = materialize(closure_features(ex.exploded_records(payloads(spark, data_dir))))
     scored, _auc = score_closure_risk(feats)
     return scored.select("player_id", *FEATURES, F.col("label").cast("boolean").alias("closed"),
                          "holdout", "risk")

@@ -1,10 +1,14 @@
-"""Join helpers with a checked broadcast.
+"""Materialized intermediates and a checked broadcast.
 
 A side is broadcast only after it has been materialized and counted, and only
 when the count is under a limit; beyond it the join stays a shuffle join, which
-scales with the cluster.  Materializing through ``checkpoint()`` writes the
-side to the shared checkpoint folder, so the count and the join read the same
-rows and a lost executor never forces the (often expensive) lineage to rerun.
+scales with the cluster.
+
+Materializing is a reliable ``checkpoint()`` into the shared folder the
+cluster names in ``spark.checkpoint.dir``: the rows are computed once, the
+lineage is cut, and a lost executor never forces the expensive parse upstream
+to rerun.  (Measured against writing and re-reading a Parquet table, the
+checkpoint was faster for these mostly small intermediates.)
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a DataFrame into the shared checkpoint folder and cut its lineage."""
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

@@ -42,17 +42,20 @@ def element_is_mistyped(r: Column) -> Column:
     return F.coalesce(bad, F.lit(False))
 
 
-def board_categories(docs: DataFrame, categories: list[str] | None = None) -> DataFrame:
+def board_categories(docs: DataFrame, categories: list[str] | None = None,
+                     outer: bool = False) -> DataFrame:
     """One row per (document, category) with the category's verdict.
 
     ``docs`` carries ``doc`` (VARIANT of a usable leaderboard body).  Adds
     ``category``, ``reason`` (NULL when accepted) and ``recs``: the category's
     elements as structs (position, elem, r, mistyped).  When ``categories`` is
-    given, other categories are dropped before any element is examined.
+    given, other categories are dropped before any element is examined.  With
+    ``outer``, a row whose ``doc`` is NULL is kept once with a NULL category.
     """
     entries = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
+    explode = F.explode_outer if outer else F.explode
     df = docs.select(*[c for c in docs.columns if c != "doc"],
-                     F.explode(entries).alias("category", "_value"))
+                     explode(entries).alias("category", "_value"))
     if categories is not None:
         df = df.where(F.col("category").isin(*categories))
     arr = F.try_variant_get(F.col("_value"), "$", "array<variant>")

@@ -54,35 +54,37 @@ def with_document(df: DataFrame) -> DataFrame:
             .drop("_doc"))
 
 
-def parse_flags(payloads: DataFrame) -> DataFrame:
+def parse_flags(payloads: DataFrame, keep_document: bool = False) -> DataFrame:
     """Per landed row: is_json, top_type, top_keys, repeated_key and usable.
 
     Bodies that parse on the JVM fast path are described there; only the rest
     (not JSON, or a repeated member name) go through the strict Python check,
-    so the Python worker sees NULL for almost every row.
+    so the Python worker sees NULL for almost every row.  With
+    ``keep_document`` the parsed VARIANT is kept as ``doc`` (NULL unless the
+    body is one valid JSON value without repeated names), so callers parse
+    each body once.
     """
     body = F.col("body")
-    fast_ok = F.try_parse_json(body).isNotNull() & jf.one_json_value(body)
-    fast = payloads.select(
+    parsed = payloads.withColumn("_doc", jf.parse_document(body))
+    fast = F.col("_doc").isNotNull()
+    shaped = parsed.select(
         "*",
-        F.coalesce(fast_ok, F.lit(False)).alias("_fast"),
-    )
-    fast = fast.select(
-        "*",
-        F.when(F.col("_fast"), jf.text_top_type(body)).alias("_type"),
-        F.when(F.col("_fast") & (jf.text_top_type(body) == "object"),
+        F.when(fast, jf.text_top_type(body)).alias("_type"),
+        F.when(fast & (jf.text_top_type(body) == "object"),
                F.size(F.json_object_keys(body))).alias("_keys"),
-        F.when(~F.col("_fast") & body.isNotNull(), body).alias("_slow_body"),
+        F.when(~fast & body.isNotNull(), body).alias("_slow_body"),
     ).drop("body")
-    shaped = fast.withColumn("_shape", jf.json_shape_udf(F.col("_slow_body")))
+    shaped = shaped.withColumn("_shape", jf.json_shape_udf(F.col("_slow_body")))
     s = F.col("_shape")
-    is_json = F.when(F.col("_fast"), F.lit(True)).otherwise(s["is_json"])
+    fast = F.col("_doc").isNotNull()
+    keep = [c for c in payloads.columns if c != "body"]
     out = shaped.select(
-        *[c for c in fast.columns if not c.startswith("_")],
-        is_json.alias("is_json"),
-        F.when(F.col("_fast"), F.col("_type")).otherwise(s["top_type"]).alias("top_type"),
-        F.when(F.col("_fast"), F.col("_keys")).otherwise(s["top_keys"]).cast("int").alias("top_keys"),
-        F.when(F.col("_fast"), F.lit(False)).otherwise(s["repeated_key"]).alias("repeated_key"),
+        *keep,
+        F.when(fast, F.lit(True)).otherwise(s["is_json"]).alias("is_json"),
+        F.when(fast, F.col("_type")).otherwise(s["top_type"]).alias("top_type"),
+        F.when(fast, F.col("_keys")).otherwise(s["top_keys"]).cast("int").alias("top_keys"),
+        F.when(fast, F.lit(False)).otherwise(s["repeated_key"]).alias("repeated_key"),
+        *([F.col("_doc").alias("doc")] if keep_document else []),
     )
     usable = (
         (F.col("status") == 200)

@@ -17,10 +17,15 @@ from rookery.operators import payloads as pl
 
 
 def usable_documents(payloads: DataFrame, kind: str) -> DataFrame:
-    """Usable responses of one kind with their parsed document."""
+    """Responses of one kind with their parsed document, NULL unless usable.
+
+    No filter on the parse result: a filter on a computed column would be
+    pushed below the projection (and below a repartition) and parse twice.
+    Consumers explode the document, which drops the NULL ones by itself.
+    """
     df = payloads.where(F.col("kind") == kind).select(
         "fetch_id", "batch_id", "requested_at", "status", "body")
-    return pl.with_document(df).where(F.col("usable")).drop("body", "status", "usable")
+    return pl.with_document(df).drop("body", "status", "usable")
 
 
 def board_elements(payloads: DataFrame, categories: list[str] | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ class Warehouse:
 
     # -- reads -------------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{table}")
 
     def read(self, layer: str, table: str) -> DataFrame | None:
         if not self.exists(layer, table):

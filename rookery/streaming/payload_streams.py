@@ -25,6 +25,9 @@ from rookery.operators.joins import materialize
 from rookery.sinks.warehouse import Warehouse
 
 DEDUP_WATERMARK = "1 hour"
+# Plain constants for the Python state function, which runs on executors.
+_LEADERBOARDS = pl.LEADERBOARDS
+_PLAYER_STATS = pl.PLAYER_STATS
 
 
 def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -132,8 +135,8 @@ def _gate_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         lb_first, stats_first, emitted = state.get
     for pdf in batches:
         use = pdf[pdf["usable"]]
-        lb = use.loc[use["kind"] == pl.LEADERBOARDS, "landed_at"]
-        st = use.loc[use["kind"] == pl.PLAYER_STATS, "landed_at"]
+        lb = use.loc[use["kind"] == _LEADERBOARDS, "landed_at"]
+        st = use.loc[use["kind"] == _PLAYER_STATS, "landed_at"]
         if len(lb):
             m = lb.min()
             lb_first = m if lb_first is None or m < lb_first else lb_first
@@ -166,7 +169,7 @@ def latest_player_stats(stream: DataFrame, wh: Warehouse, checkpoint: str) -> St
     from rookery.plans.bronze import mode_values
 
     docs = pl.with_document(stream.where(F.col("kind") == pl.PLAYER_STATS).select(
-        "fetch_id", "entity", "fetched_at", "status", "body")).where(F.col("usable"))
+        "fetch_id", "entity", "fetched_at", "status", "body"))
     docs = docs.withColumn("entity_key", pl.normalize_handle(F.col("entity")))
     modes = []
     for m in ["daily", "rapid", "blitz"]:
