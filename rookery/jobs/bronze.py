@@ -235,3 +235,14 @@ def ranked_board_export(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     ranked = out.repartitionByRange("seq").sortWithinPartitions("seq")
     wh.replace(ranked, "gold", "ranked_boards")
     return wh.read("gold", "ranked_boards")
+
+
+def board_quarantine_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Leaderboard rows held back by a load, per board and reason, with the batches affected.
+
+    A row with several findings counts once under each of its reasons.
+    """
+    checked = board_load(spark, data_dir, as_of).checked.where("quarantined")
+    reasons = checked.select("target_table", "batch_id", F.explode(b.quarantine_reasons(checked)).alias("reason"))
+    return reasons.groupBy("target_table", "reason").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))

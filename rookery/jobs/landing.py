@@ -144,3 +144,55 @@ def approx_hot_entities(spark: SparkSession, data_dir: str, min_share: float = 0
     hot = counts.where(F.col("est_rows") >= F.lit(min_share * total))
     return hot.select("entity_key", F.col("est_rows").cast("double").alias("est_rows"),
                       (F.col("est_rows") / F.lit(float(total))).alias("share"))
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the landed tables, used
+# by the tests as an independent check.  The load time (as_of) defaults to the
+# newest landing, as in the jobs above.
+# ---------------------------------------------------------------------------
+
+LATE_PAYLOADS_SQL = """
+SELECT DISTINCT fetch_id, batch_id, kind, fetched_at, landed_at,
+       CAST(trunc((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0) AS BIGINT) AS lag_seconds
+FROM api_payloads
+WHERE epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000
+"""
+
+SOURCE_UNIQUE_TESTS_SQL = """
+SELECT 'staged_orders' AS table_name, 'order_id' AS column_name, CAST(order_id AS BIGINT) AS value,
+       count(*) AS occurrences
+FROM staged_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+UNION ALL
+SELECT 'api_payloads', 'fetch_id', CAST(fetch_id AS BIGINT), count(*)
+FROM api_payloads WHERE fetch_id IS NOT NULL GROUP BY fetch_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fetch_requests', 'request_id', CAST(request_id AS BIGINT), count(*)
+FROM fetch_requests WHERE request_id IS NOT NULL GROUP BY request_id HAVING count(*) > 1
+"""
+
+ORDERS_SOURCE_FRESHNESS_SQL = """
+WITH a AS (SELECT max(loaded_at) AS as_of FROM staged_orders),
+     m AS (SELECT max(order_date) AS max_loaded_at FROM staged_orders)
+SELECT m.max_loaded_at,
+       CAST(trunc((epoch_us(a.as_of) - epoch_us(m.max_loaded_at)) / 1000000.0) AS BIGINT) AS age_seconds,
+       CASE WHEN m.max_loaded_at IS NULL THEN 'error'
+            WHEN epoch_us(a.as_of) - epoch_us(m.max_loaded_at) <= 43200000000 THEN 'pass'
+            WHEN epoch_us(a.as_of) - epoch_us(m.max_loaded_at) <= 86400000000 THEN 'warn'
+            ELSE 'error' END AS status
+FROM m CROSS JOIN a
+"""
+
+PAYLOAD_FRESHNESS_SQL = """
+WITH a AS (SELECT max(landed_at) AS as_of FROM api_payloads),
+     k AS (SELECT * FROM (VALUES ('leaderboards'), ('player_stats')) AS t(kind)),
+     m AS (SELECT kind, max(fetched_at) AS max_fetched_at FROM api_payloads
+           WHERE status = 200 GROUP BY kind)
+SELECT k.kind, m.max_fetched_at,
+       CAST(trunc((epoch_us(a.as_of) - epoch_us(m.max_fetched_at)) / 1000000.0) AS BIGINT) AS age_seconds,
+       CASE WHEN m.max_fetched_at IS NULL THEN 'error'
+            WHEN epoch_us(a.as_of) - epoch_us(m.max_fetched_at) <= 43200000000 THEN 'pass'
+            WHEN epoch_us(a.as_of) - epoch_us(m.max_fetched_at) <= 86400000000 THEN 'warn'
+            ELSE 'error' END AS status
+FROM k LEFT JOIN m ON k.kind = m.kind CROSS JOIN a
+"""

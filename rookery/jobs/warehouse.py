@@ -37,10 +37,11 @@ INC_TABLE = "the2014inc"
 
 def inspect_csv(spark: SparkSession, path: str, show: int = 5) -> DataFrame:
     """Show ``show`` records of the CSV files under ``path`` and count files and records."""
-    records = cl.csv_records(cl.read_lines(spark, path))
+    flagged = cl.with_record_flag(cl.read_lines(spark, path))
     if show:
-        records.select("file_name", "line_no", "line").show(show, truncate=False)
-    return records.agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("total_rows"))
+        flagged.where("is_record").select("file_name", "line_no", "line").show(show, truncate=False)
+    return flagged.agg(F.count_distinct("file_name").alias("files"),
+                       F.count_if("is_record").alias("total_rows"))
 
 
 def typed_records(records: DataFrame, columns: list[tuple[str, str]] = INC_COLUMNS) -> DataFrame:
@@ -148,3 +149,43 @@ def example_model_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = scratch_warehouse(spark, "model_nn")
     first, _ = build_example_models(spark, data_dir, wh, not_null_filter=True)
     return spark.table(first).select(F.lit("first_model").alias("model"), "id")
+
+
+# ---------------------------------------------------------------------------
+# The example models stated in SQL (DuckDB dialect), used by the tests.
+# ---------------------------------------------------------------------------
+
+_FIRST_MODEL_CTE = """first_model AS (
+    SELECT CAST(request_id AS BIGINT) AS id FROM fetch_requests
+    UNION ALL
+    SELECT CAST(request_id AS BIGINT) AS id FROM api_payloads)"""
+
+EXAMPLE_MODELS_SQL = f"""
+WITH {_FIRST_MODEL_CTE}
+SELECT 'first_model' AS model, id FROM first_model
+UNION ALL
+SELECT 'second_model' AS model, id FROM first_model WHERE id = 1
+"""
+
+EXAMPLE_MODEL_TESTS_SQL = f"""
+WITH {_FIRST_MODEL_CTE},
+second_model AS (SELECT id FROM first_model WHERE id = 1),
+t AS (
+    SELECT 'first_model' AS model, 'unique' AS test,
+           (SELECT count(*) FROM (SELECT id FROM first_model WHERE id IS NOT NULL
+                                  GROUP BY id HAVING count(*) > 1)) AS failures
+    UNION ALL
+    SELECT 'first_model', 'not_null', (SELECT count(*) FROM first_model WHERE id IS NULL)
+    UNION ALL
+    SELECT 'second_model', 'unique',
+           (SELECT count(*) FROM (SELECT id FROM second_model WHERE id IS NOT NULL
+                                  GROUP BY id HAVING count(*) > 1))
+    UNION ALL
+    SELECT 'second_model', 'not_null', (SELECT count(*) FROM second_model WHERE id IS NULL))
+SELECT model, test, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""
+
+EXAMPLE_MODEL_NOT_NULL_SQL = f"""
+WITH {_FIRST_MODEL_CTE}
+SELECT 'first_model' AS model, id FROM first_model WHERE id IS NOT NULL
+"""

@@ -48,18 +48,25 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(line, _TRAILING, "")
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """Lines that are records: not blank and not equal to their file's header line.
+def with_record_flag(lines: DataFrame) -> DataFrame:
+    """Adds ``header`` (the file's first line) and ``is_record``.
 
-    The first line of each file is its header; a repeated header inside a file
-    is no record.  Adds ``header``.  Repeated lines stay, one record each.
+    A record is a line that is not blank and not equal to its file's header
+    line, both after removing a trailing carriage return and spaces; a
+    repeated header inside a file is no record.  Repeated lines stay records.
     """
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", clean_line(F.col("line")).alias("header"))
     cleaned = clean_line(F.col("line"))
-    # One row per file: the header table grows with the number of files, not lines.
-    joined = lines.join(headers, "file_name")
-    return joined.where((cleaned != "") & (cleaned != F.col("header")))
+    # One header row per file: this side grows with the number of files, not lines.
+    joined = lines.join(headers, "file_name", "left")
+    is_record = (cleaned != "") & (cleaned != F.coalesce(F.col("header"), F.lit("")))
+    return joined.withColumn("is_record", F.coalesce(is_record, F.lit(False)))
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """Lines that are records (see :func:`with_record_flag`)."""
+    return with_record_flag(lines).where("is_record").drop("is_record")
 
 
 def split_fields(line: Column) -> Column:
@@ -78,3 +85,14 @@ def split_fields(line: Column) -> Column:
 def header_names(header: str) -> list[str]:
     """Column names of a header line: split on commas, trimmed, lower-cased."""
     return [h.strip().lower() for h in header.split(",")]
+
+
+def csv_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """CSV files with a header row and inferred column types (one pass to infer).
+
+    The quick look at a company-list file.  With a ``schema`` the inference
+    pass is skipped.  Lines never join the next (no multi-line records).
+    """
+    reader = spark.read.option("header", "true").option("multiLine", "false")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
