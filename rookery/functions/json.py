@@ -128,7 +128,7 @@ def epoch_seconds_to_utc_text(text: Column) -> Column:
     seconds = F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("bigint"))
     # Keep to the years 0001-9999 that a timestamp can hold.
     seconds = F.when(seconds.between(-62135596800, 253402300799), seconds)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")  # zone-less epoch
     return F.date_format(F.timestamp_add("SECOND", seconds, epoch), "yyyy-MM-dd HH:mm:ss")
 
 

@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.functions.time import days_since_epoch
 from rookery.operators.joins import materialize
 from rookery.plans import explore as ex
 from rookery.sources.tables import payloads
@@ -41,7 +42,7 @@ def closure_features(records: DataFrame) -> DataFrame:
         F.min(F.when(F.col("is_closed"), F.col("requested_at"))).alias("closed_at"))
     before = (rec.join(firsts, "player_id")
               .where(F.col("closed_at").isNull() | (F.col("requested_at") < F.col("closed_at"))))
-    days = F.unix_micros(F.col("requested_at").cast("timestamp")) / F.lit(86_400_000_000.0)
+    days = days_since_epoch(F.col("requested_at"))
     before = before.withColumn("day", days)
     feats = before.groupBy("player_id").agg(
         F.count_distinct("requested_at").cast("double").alias("snapshots"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.contracts import Freshness
+from rookery.functions.time import ntz_literal
 
 
 def check_unique(df: DataFrame, col: str, table_name: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def freshness(df: DataFrame, newest_col: str, as_of: dt.datetime,
     The age is compared exactly, so a source exactly at the warn limit passes;
     a missing newest time is an error.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     newest = F.col(newest_col)
     age_us = F.timestamp_diff("MICROSECOND", newest, as_of_col)
     status = (F.when(newest.isNull(), "error")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rookery import contracts as C
 from rookery.functions import json as jf
+from rookery.functions.time import ntz_literal
 from rookery.operators import leaderboards as lb
 from rookery.operators import payloads as pl
 from rookery.operators.joins import checked_broadcast, materialize
@@ -45,7 +46,7 @@ def default_as_of(payloads: DataFrame) -> dt.datetime:
 
 def as_of_columns(as_of: dt.datetime, date_name: str = "created_date",
                   time_name: str = "created_time") -> list[Column]:
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    ts = ntz_literal(as_of)
     return [F.to_date(ts).alias(date_name), ts.alias(time_name)]
 
 

@@ -69,3 +69,29 @@ def test_records_skip_blank_and_repeated_headers(spark, scratch):
     assert typed[5]["revenue"] is None and typed[5]["workers"] is None and typed[5]["metro"] is None
     assert typed[5]["founded"] == 2001 and typed[2]["growth"] == 1.5
     assert typed[7]["reason"] == "field_count_2" and typed[6]["rank"] == 1
+
+
+def test_as_of_literal_ignores_session_zone(spark):
+    from rookery.functions.time import ntz_literal
+
+    value = NEWEST.replace(hour=12, minute=34, second=56, microsecond=789)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = spark.range(1).select(ntz_literal(value).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == value
+
+
+def test_epoch_text_ignores_session_zone(spark):
+    from rookery.functions.json import epoch_seconds_to_utc_text
+
+    df = spark.createDataFrame([("1700000000",), ("-1",), ("+5",), ("1.5",), ("x",), (None,)], "d string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = [r["t"] for r in df.select(epoch_seconds_to_utc_text(F.col("d")).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2023-11-14 22:13:20", "1969-12-31 23:59:59", "1970-01-01 00:00:05", None, None, None]
