@@ -193,10 +193,19 @@ SHAPE_SCHEMA = T.StructType([
 
 @F.pandas_udf(SHAPE_SCHEMA)
 def json_shape_udf(texts: pd.Series) -> pd.DataFrame:
-    rows = [json_shape_of_text(t) if isinstance(t, str) else (None, None, None, None)
-            for t in texts]
-    out = pd.DataFrame(rows, columns=["is_json", "top_type", "top_keys", "repeated_key"])
-    out["top_keys"] = out["top_keys"].astype("Int32")
-    out["is_json"] = out["is_json"].astype("boolean")
-    out["repeated_key"] = out["repeated_key"].astype("boolean")
+    """Shapes of the non-NULL texts of a batch; NULL rows (almost all) cost no Python work."""
+    n = len(texts)
+    out = pd.DataFrame({
+        "is_json": pd.array([None] * n, dtype="boolean"),
+        "top_type": pd.Series([None] * n, dtype="object"),
+        "top_keys": pd.array([None] * n, dtype="Int32"),
+        "repeated_key": pd.array([None] * n, dtype="boolean"),
+    })
+    present = texts.notna().to_numpy().nonzero()[0]
+    for i in present:
+        is_json, top_type, top_keys, repeated = json_shape_of_text(texts.iat[i])
+        out.iat[i, 0] = is_json
+        out.iat[i, 1] = top_type
+        out.iat[i, 2] = top_keys
+        out.iat[i, 3] = repeated
     return out

@@ -15,12 +15,10 @@ so the model can be judged on players it never saw.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions.time import days_since_epoch
@@ -58,6 +56,19 @@ def closure_features(records: DataFrame) -> DataFrame:
     return out.fillna(0.0, subset=FEATURES)
 
 
+def logistic_score(coefficients: list[float], intercept: float) -> Column:
+    """Probability of closure from the features, as a plain JVM expression.
+
+    Scoring with the fitted coefficients keeps the model out of task closures
+    (a fitted model drags its training summary and session along) and stays
+    inside whole-stage code generation.
+    """
+    margin = F.lit(float(intercept))
+    for name, w in zip(FEATURES, coefficients):
+        margin = margin + F.col(name) * F.lit(float(w))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None]:
     """Train on four in five players, score everyone; returns (scores, held-out ROC AUC)."""
     holdout = F.pmod(F.xxhash64("player_id", F.lit(seed)), F.lit(HOLDOUT_BUCKETS)) == 0
@@ -67,8 +78,7 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
     by_label = {r["label"]: r["count"] for r in counts}
     positives, negatives = by_label.get(1.0, 0), by_label.get(0.0, 0)
     if positives == 0 or negatives == 0:
-        scored = data.withColumn("risk", F.lit(None).cast("double"))
-        return scored, None
+        return data.withColumn("risk", F.lit(None).cast("double")), None
     # Weight classes equally: closures are rare.
     w_pos = (positives + negatives) / (2.0 * positives)
     w_neg = (positives + negatives) / (2.0 * negatives)
@@ -76,14 +86,15 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, lr]).fit(train.withColumn("weight", weight))
-    scored = materialize(model.transform(data).withColumn("risk", vector_to_array("probability")[1]))
+    model = lr.fit(assembler.transform(train.withColumn("weight", weight)))
+    risk = logistic_score(model.coefficients.toArray().tolist(), model.intercept)
+    scored = materialize(data.withColumn("risk", risk))
     held = scored.where("holdout")
     auc = None
     if held.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+        auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label",
                                             metricName="areaUnderROC").evaluate(held)
-    return scored.drop("features", "rawPrediction", "probability", "prediction"), auc
+    return scored, auc
 
 
 def closure_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
