@@ -80,10 +80,14 @@ def board_candidates(cats: DataFrame) -> DataFrame:
     """Candidate rows: elements of accepted routed categories, identical elements once.
 
     Adds player_id and ``_key_count``: how many distinct candidates of the same
-    board share the player_id.  One shuffle on (batch_id, target_table,
-    player_id) serves both the duplicate removal and the key count.
+    board share the player_id.  After copies are dropped, one shuffle on
+    (batch_id, target_table, player_id) serves both the removal of identical
+    elements and the key count; such a group is bounded by one category array.
     """
     elems = lb.accepted_elements(cats)
+    # Re-landed copies of a chosen row give identical (fetch_id, category, position)
+    # elements; an aggregation drops them, combining copies on each task first.
+    elems = elems.dropDuplicates(["fetch_id", "category", "position"])
     elems = elems.withColumn("player_id", F.try_variant_get(F.col("r.player_id"), "$", "bigint"))
     elems = elems.repartition("batch_id", "target_table", "player_id")
     same = Window.partitionBy("batch_id", "target_table", "player_id", "elem_json").orderBy("position")

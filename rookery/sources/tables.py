@@ -19,21 +19,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by ``key`` when the scan gives fewer tasks than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin when the scan gives fewer tasks than the cluster has cores.
 
     Parquet splits at row groups, so a small landing file can arrive as one or
     two partitions while every row needs an expensive JSON parse.  A large
     landing (many files and row groups) already has enough partitions and is
-    left alone.  Partitioning by the key also places re-landed copies of a row
-    together, so a later de-duplication on the key needs no further shuffle.
+    left alone.  Round-robin rather than a hash of fetch_id: re-landed copies
+    share every column, so a large group of copies would hash to one task;
+    the de-duplications downstream are aggregations that combine copies on
+    each task before their shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores)
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed HTTP responses, one row per landing (re-landed copies included)."""
-    return spread(read_table(spark, data_dir, "api_payloads"), "fetch_id")
+    return spread(read_table(spark, data_dir, "api_payloads"))

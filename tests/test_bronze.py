@@ -110,3 +110,12 @@ def test_no_admitted_batch_fails_before_writing(spark, scratch):
     with pytest.raises(b.NoBatchAdmitted):
         b.bronze_ingest(payload_frame(spark, rows), wh, AS_OF)
     assert not wh.exists("bronze", "kue_daily")
+
+
+def test_hot_group_of_copies_loads_like_one_copy(spark, scratch):
+    base = [r for r in _payloads(spark).collect()]
+    hot = [tuple(base[0])] * 300  # the leaderboard row re-landed 300 times
+    many = payload_frame(spark, [tuple(r) for r in base] + hot)
+    one = b.bronze_ingest(_payloads(spark), Warehouse(spark, scratch, prefix="h1_"), AS_OF)
+    lots = b.bronze_ingest(many, Warehouse(spark, scratch, prefix="h2_"), AS_OF)
+    assert one.rows_written == lots.rows_written
