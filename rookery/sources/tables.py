@@ -8,6 +8,7 @@ caller selects and filters through the DataFrame API.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,20 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition round-robin when the scan gives fewer tasks than the cluster has cores.
+    """Repartition when the scan gives fewer tasks than the cluster has cores.
 
     Parquet splits at row groups, so a small landing file can arrive as one or
     two partitions while every row needs an expensive JSON parse.  A large
     landing (many files and row groups) already has enough partitions and is
-    left alone.  Round-robin rather than a hash of fetch_id: re-landed copies
-    share every column, so a large group of copies would hash to one task;
-    the de-duplications downstream are aggregations that combine copies on
-    each task before their shuffle.
+    left alone.  Rows are hashed on their physical position (file and row
+    index): that is deterministic when a task is retried, needs no sort, and
+    spreads even a large group of identical re-landed copies, which a hash of
+    fetch_id (or any column) would send to one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    position = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return df.repartition(cores, *position)
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
