@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.contracts import default_sources
 from rookery.jobs.common import as_timestamp, union_all
 from rookery.operators import payloads as pl
 from rookery.operators import quality as q
@@ -112,10 +113,12 @@ def payload_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | s
 
 def orders_source_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime | str | None = None) -> DataFrame:
     """Freshness of the staged orders source: newest order_date against the 12/24 hour rule."""
+    spec = default_sources().get("orders")
     orders = read_table(spark, data_dir, "staged_orders")
     as_of = as_timestamp(as_of) or orders.agg(F.max("loaded_at")).first()[0]
-    newest = orders.agg(F.max("order_date").alias("max_loaded_at"))
-    return q.freshness(newest, "max_loaded_at", as_of).select("max_loaded_at", "age_seconds", "status")
+    newest = orders.agg(F.max(spec.loaded_at).alias("max_loaded_at"))
+    return q.freshness(newest, "max_loaded_at", as_of, spec.freshness).select(
+        "max_loaded_at", "age_seconds", "status")
 
 
 def sample_payload_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
