@@ -61,9 +61,9 @@ def stream_latest_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_board_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The silver latest-row-per-board-player table, kept current as responses stream in."""
-    wh = scratch_warehouse(spark, "board_stream")
+    run = run_folder(spark, "board_stream")
     as_of = as_timestamp(as_of) or default_as_of(payloads(spark, data_dir))
-    ps.run_to_end(ps.board_latest(_stream(spark, data_dir), wh, f"{wh.root}/checkpoint", as_of))
-    return wh.read("silver", "board_latest").select(
+    ps.run_to_end(ps.board_latest(_stream(spark, data_dir), run, f"{run}/checkpoint", as_of))
+    return spark.read.parquet(f"{run}/board_latest").select(
         "target_table", "player_id", "batch_id", "username", "score", "rank", "title",
         "account_status", "batches")

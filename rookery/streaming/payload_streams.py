@@ -191,51 +191,89 @@ def latest_player_stats(stream: DataFrame, wh: Warehouse, checkpoint: str) -> St
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def board_latest(stream: DataFrame, wh: Warehouse, checkpoint: str, as_of) -> StreamingQuery:
-    """Keep ``silver.board_latest`` current as responses land.
-
-    Each micro-batch lands its new responses, then reloads the batches they
-    touch from everything landed so far, so a later re-fetch that becomes a
-    batch's chosen row replaces what it superseded.  Board rows are stored
-    partitioned by batch, and only touched batches are rewritten; the silver
-    rows of the players in those batches are then recomputed and upserted.
+SILVER_BUCKETS = 64
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def _read_or_none(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def board_latest(stream: DataFrame, root: str, checkpoint: str, as_of) -> StreamingQuery:
+    """Keep the silver latest-row-per-board-player table current as responses land.
+
+    Work per micro-batch follows what it touched, not everything landed so far:
+
+    * new responses (re-landed copies dropped with watermark-bounded state) go
+      to a folder of their own per micro-batch, so a re-run micro-batch
+      rewrites the same folder and nothing is landed twice;
+    * the load batches those responses belong to are reloaded from all their
+      landed rows, so a later re-fetch that becomes a batch's chosen row
+      replaces what it superseded; board rows are stored by batch day, and
+      only the days holding touched batches are rewritten;
+    * the silver rows of the players in touched batches are recomputed from
+      their board rows and written into (board, player bucket) partitions,
+      again rewriting only the partitions touched.
     """
     from rookery.jobs.analytics import LATEST_BOARD_VALUES, merge_latest
     from rookery.plans import bronze as b
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        new = batch.dropDuplicates(["fetch_id"])
-        touched = materialize(new.select("batch_id").distinct())
+    landed_path, rows_path, silver_path = f"{root}/landed", f"{root}/board_rows", f"{root}/board_latest"
+    keys = ["target_table", "player_id"]
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{landed_path}/epoch={epoch}")
+        touched = materialize(batch.select("batch_id").distinct())
         if touched.limit(1).count() == 0:
             return
-        upsert_by_key(wh, "bronze", "landed_payloads", new, ["fetch_id"])
-        landed = wh.read("bronze", "landed_payloads")
+        landed = spark.read.parquet(landed_path).drop("epoch")
         scope = landed.join(touched, "batch_id", "left_semi")
         meta = b.load_meta(scope)
-        rows = materialize(b.board_rows(b.plan_board_load(scope, meta, as_of).checked, as_of,
-                                        with_batch_time=True))
-        stored = wh.read("silver", "board_rows")
-        kept = stored.join(touched, "batch_id", "left_anti") if stored is not None else None
-        all_rows = rows if kept is None else kept.unionByName(rows.select(*kept.columns))
-        wh.replace(materialize(all_rows), "silver", "board_rows")
-        all_rows = wh.read("silver", "board_rows")
-        keys = ["target_table", "player_id"]
-        affected = rows.select(*keys)
+        fresh_rows = b.board_rows(b.plan_board_load(scope, meta, as_of).checked, as_of,
+                                  with_batch_time=True).withColumn("batch_day", F.to_date("batch_time"))
+        fresh_rows = materialize(fresh_rows)
+        stored = _read_or_none(spark, rows_path)
+        # Days to rewrite: where touched batches live now and where they lived before.
+        days = fresh_rows.select("batch_day")
         if stored is not None:
-            affected = affected.unionByName(stored.join(touched, "batch_id", "left_semi").select(*keys))
-        affected = affected.distinct()
-        scoped = all_rows.join(affected, keys, "left_semi")
+            days = days.unionByName(stored.join(touched, "batch_id", "left_semi").select("batch_day"))
+        days = materialize(days.distinct())
+        rewritten = fresh_rows
+        if stored is not None:
+            kept = (stored.join(days, "batch_day", "left_semi").join(touched, "batch_id", "left_anti"))
+            rewritten = kept.unionByName(fresh_rows.select(*kept.columns))
+            affected_before = stored.join(touched, "batch_id", "left_semi").select(*keys)
+        else:
+            affected_before = None
+        _overwrite_partitions(materialize(rewritten), rows_path, ["batch_day"])
+
+        affected = fresh_rows.select(*keys)
+        if affected_before is not None:
+            affected = affected.unionByName(affected_before)
+        affected = materialize(affected.distinct().withColumn(
+            "bucket", F.pmod(F.xxhash64("player_id"), F.lit(SILVER_BUCKETS))))
+        all_rows = spark.read.parquet(rows_path)
+        scoped = all_rows.join(affected.select(*keys), keys, "left_semi")
         latest = merge_latest(None, scoped, keys, ["batch_time"], LATEST_BOARD_VALUES)
         counts = scoped.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))
-        fresh = latest.join(counts, keys).drop("batch_time")
-        current = wh.read("silver", "board_latest")
+        fresh = (latest.join(counts, keys).drop("batch_time")
+                 .withColumn("bucket", F.pmod(F.xxhash64("player_id"), F.lit(SILVER_BUCKETS))))
+        current = _read_or_none(spark, silver_path)
+        parts = affected.select("target_table", "bucket").distinct()
         if current is not None:
-            gone = current.join(affected, keys, "left_semi").join(fresh.select(*keys), keys, "left_anti")
-            fresh_keys = fresh.select(*keys).unionByName(gone.select(*keys))
-            kept_latest = current.join(fresh_keys, keys, "left_anti")
-            fresh = kept_latest.unionByName(fresh.select(*current.columns))
-        wh.replace(materialize(fresh), "silver", "board_latest")
-
-    return (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            kept_latest = (current.join(parts, ["target_table", "bucket"], "left_semi")
+                           .join(affected.select(*keys), keys, "left_anti"))
+            fresh = kept_latest.unionByName(fresh.select(*kept_latest.columns))
+        _overwrite_partitions(materialize(fresh), silver_path, ["target_table", "bucket"])
 
+    return (drop_relanded_copies(stream).writeStream.foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

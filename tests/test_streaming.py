@@ -50,3 +50,38 @@ def test_gate_admission_emits_each_batch_once(spark, scratch):
     assert len(rows) == 1
     r = rows[0]
     assert r["admitted_at"] == r["stats_landed_at"] > r["lb_landed_at"]
+
+
+def test_board_latest_over_many_micro_batches_and_a_restart(spark, sf_small, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from rookery.jobs import analytics
+    from rookery.plans.bronze import default_as_of
+    from rookery.sources.tables import payloads
+
+    src = f"{scratch}/src"
+    p = payloads(spark, sf_small)
+    ts = sorted(r["landed_at"] for r in p.select("landed_at").distinct().collect())
+    cut1, cut2 = ts[len(ts) // 3], ts[2 * len(ts) // 3]
+    parts = [p.where(F.col("landed_at") < cut1),
+             p.where((F.col("landed_at") >= cut1) & (F.col("landed_at") < cut2)),
+             p.where(F.col("landed_at") >= cut2)]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{src}/part{i}")
+    as_of = default_as_of(p)
+    schema = spark.read.parquet(os.path.join(sf_small, "api_payloads.parquet")).schema
+    root, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    # First run sees two files, the restart the third.
+    first = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+             .option("recursiveFileLookup", "true").parquet(f"{src}/part[01]"))
+    ps.run_to_end(ps.board_latest(first, root, ckpt, as_of))
+    rest = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+            .option("recursiveFileLookup", "true").parquet(f"{src}/part[012]"))
+    ps.run_to_end(ps.board_latest(rest, root, ckpt, as_of))
+    got = spark.read.parquet(f"{root}/board_latest").drop("bucket")
+    want = analytics.board_latest_upsert(spark, sf_small)
+    cols = sorted(want.columns)
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*cols).collect())
