@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.jobs.common import as_timestamp, scratch_warehouse
+from rookery.jobs.common import as_timestamp
 from rookery.plans.bronze import default_as_of
 from rookery.session import run_folder
 from rookery.sources.tables import payloads
@@ -45,18 +45,20 @@ def stream_gate_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_errors_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly fetch-error counts by type on fetch time, with a two-hour watermark."""
-    wh = scratch_warehouse(spark, "errors")
-    ps.run_to_end(ps.fetch_errors_windowed(_stream(spark, data_dir), wh, f"{wh.root}/checkpoint"))
-    out = wh.read("gold", "fetch_errors_hourly")
-    return out if out is not None else spark.createDataFrame(
-        [], "window_start timestamp_ntz, window_end timestamp_ntz, error string, responses bigint")
+    run = run_folder(spark, "errors")
+    ps.run_to_end(ps.fetch_errors_windowed(_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint"))
+    try:
+        return spark.read.parquet(f"{run}/table").select("window_start", "window_end", "error", "responses")
+    except Exception:
+        return spark.createDataFrame(
+            [], "window_start timestamp_ntz, window_end timestamp_ntz, error string, responses bigint")
 
 
 def stream_latest_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's latest known ratings per mode, maintained from the stats stream."""
-    wh = scratch_warehouse(spark, "stats_latest")
-    ps.run_to_end(ps.latest_player_stats(_stream(spark, data_dir), wh, f"{wh.root}/checkpoint"))
-    return wh.read("silver", "player_stats_latest")
+    run = run_folder(spark, "stats_latest")
+    ps.run_to_end(ps.latest_player_stats(_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/table").drop("bucket")
 
 
 def stream_board_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rookery.operators import payloads as pl
 from rookery.operators.joins import materialize
-from rookery.sinks.warehouse import Warehouse
 
 DEDUP_WATERMARK = "1 hour"
 # Plain constants for the Python state function, which runs on executors.
@@ -64,17 +63,44 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def upsert_by_key(wh: Warehouse, layer: str, table: str, rows: DataFrame, keys: list[str]) -> None:
-    """Replace the stored rows of the incoming keys and insert new keys.
+def upsert_partitions(rows: DataFrame, path: str, keys: list[str], partition: dict) -> None:
+    """Upsert ``rows`` by ``keys`` into a Parquet folder, rewriting only touched partitions.
 
-    The new contents are checkpointed before the table is replaced, so the
-    replacement never reads the table it overwrites.
+    ``partition`` maps partition column names to the expressions that compute
+    them from a row; it must depend only on the key, so a key always lives in
+    one partition.  Stored rows of the touched partitions whose key is not
+    incoming are kept.  Re-running the same rows writes the same partitions,
+    so a micro-batch replayed after a failure changes nothing.
     """
-    current = wh.read(layer, table)
+    spark = rows.sparkSession
+    incoming = rows.select("*", *[e.alias(n) for n, e in partition.items()])
+    incoming = materialize(incoming)
+    current = _read_or_none(spark, path)
+    out = incoming
     if current is not None:
-        kept = current.join(rows.select(*keys).distinct(), keys, "left_anti")
-        rows = kept.unionByName(rows.select(*current.columns))
-    wh.replace(materialize(rows), layer, table)
+        parts = incoming.select(*partition).distinct()
+        kept = (current.join(parts, list(partition), "left_semi")
+                .join(incoming.select(*keys), keys, "left_anti"))
+        out = kept.unionByName(incoming.select(*kept.columns))
+    _overwrite_partitions(materialize(out), path, list(partition))
+
+
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def _read_or_none(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
+def key_bucket(*cols: str, buckets: int = 64) -> F.Column:
+    """Hash bucket of a key, for partitioning tables that are upserted by key."""
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets))
 
 
 # ---------------------------------------------------------------------------
@@ -100,11 +126,12 @@ def dedup_payloads(stream: DataFrame, out_path: str, checkpoint: str) -> Streami
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def fetch_errors_windowed(stream: DataFrame, wh: Warehouse, checkpoint: str,
+def fetch_errors_windowed(stream: DataFrame, out_path: str, checkpoint: str,
                           window: str = "1 hour", watermark: str = "2 hours") -> StreamingQuery:
     """Hourly error counts by type on fetch time; rows behind the watermark are dropped.
 
-    Windows are upserted into ``gold.fetch_errors_hourly`` as they change.
+    Windows are upserted as they change into a Parquet folder partitioned by
+    day, rewriting only the days a micro-batch touched.
     """
     errors = (event_time(stream.where(F.col("error").isNotNull()), "fetched_at", "_fetched_et")
               .withWatermark("_fetched_et", watermark)
@@ -115,7 +142,8 @@ def fetch_errors_windowed(stream: DataFrame, wh: Warehouse, checkpoint: str,
                          "error", "responses")
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(wh, "gold", "fetch_errors_hourly", batch, ["window_start", "error"])
+        upsert_partitions(batch, out_path, ["window_start", "error"],
+                          {"day": F.to_date("window_start")})
 
     return (rows.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -164,8 +192,12 @@ def gate_admission(stream: DataFrame, out_path: str, checkpoint: str,
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def latest_player_stats(stream: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
-    """Each player's latest ratings per mode, upserted into ``silver.player_stats_latest``."""
+def latest_player_stats(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Each player's latest ratings per mode, upserted by (entity_key, mode).
+
+    The state table is partitioned by a hash bucket of the handle, and each
+    micro-batch rewrites only the buckets of the handles it changed.
+    """
     from rookery.plans.bronze import mode_values
 
     docs = pl.with_document(stream.where(F.col("kind") == pl.PLAYER_STATS).select(
@@ -185,7 +217,7 @@ def latest_player_stats(stream: DataFrame, wh: Warehouse, checkpoint: str) -> St
     out = latest.select("entity_key", "mode", *[F.col(f"_l.{c}").alias(c) for c in ["fetch_id", "fetched_at"] + values])
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        upsert_by_key(wh, "silver", "player_stats_latest", batch, ["entity_key", "mode"])
+        upsert_partitions(batch, out_path, ["entity_key", "mode"], {"bucket": key_bucket("entity_key")})
 
     return (out.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -194,19 +226,6 @@ def latest_player_stats(stream: DataFrame, wh: Warehouse, checkpoint: str) -> St
 SILVER_BUCKETS = 64
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
-def _read_or_none(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def board_latest(stream: DataFrame, root: str, checkpoint: str, as_of) -> StreamingQuery:
     """Keep the silver latest-row-per-board-player table current as responses land.
 
@@ -260,13 +279,13 @@ def board_latest(stream: DataFrame, root: str, checkpoint: str, as_of) -> Stream
         if affected_before is not None:
             affected = affected.unionByName(affected_before)
         affected = materialize(affected.distinct().withColumn(
-            "bucket", F.pmod(F.xxhash64("player_id"), F.lit(SILVER_BUCKETS))))
+            "bucket", key_bucket("player_id", buckets=SILVER_BUCKETS)))
         all_rows = spark.read.parquet(rows_path)
         scoped = all_rows.join(affected.select(*keys), keys, "left_semi")
         latest = merge_latest(None, scoped, keys, ["batch_time"], LATEST_BOARD_VALUES)
         counts = scoped.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))
         fresh = (latest.join(counts, keys).drop("batch_time")
-                 .withColumn("bucket", F.pmod(F.xxhash64("player_id"), F.lit(SILVER_BUCKETS))))
+                 .withColumn("bucket", key_bucket("player_id", buckets=SILVER_BUCKETS)))
         current = _read_or_none(spark, silver_path)
         parts = affected.select("target_table", "bucket").distinct()
         if current is not None:

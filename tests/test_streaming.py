@@ -85,3 +85,17 @@ def test_board_latest_over_many_micro_batches_and_a_restart(spark, sf_small, scr
     cols = sorted(want.columns)
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_upsert_partitions_touches_only_incoming_partitions(spark, scratch):
+    from pyspark.sql import functions as F
+
+    path = f"{scratch}/t"
+    part = {"bucket": F.col("k") % 3}
+    first = spark.createDataFrame([(k, f"v{k}") for k in range(9)], "k long, v string")
+    ps.upsert_partitions(first, path, ["k"], part)
+    update = spark.createDataFrame([(1, "new1"), (10, "v10")], "k long, v string")
+    ps.upsert_partitions(update, path, ["k"], part)
+    ps.upsert_partitions(update, path, ["k"], part)  # a replayed micro-batch
+    got = {r["k"]: r["v"] for r in spark.read.parquet(path).collect()}
+    assert got == {**{k: f"v{k}" for k in range(9)}, 1: "new1", 10: "v10"}
