@@ -198,7 +198,8 @@ def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
         d, t = C.board_stamp_names(table)
         part = (rows.where(F.col("target_table") == table).drop("target_table")
                 .withColumnRenamed("created_date", d).withColumnRenamed("created_time", t))
-        return wh.append(part, BRONZE, table)
+        # Partitioned by load date: time-bounded reads prune, history grows in new folders.
+        return wh.append(part, BRONZE, table, partition_by=[d])
 
     written = run_concurrently({t: (lambda t=t: write(t)) for t in C.BOARD_TABLES})
     quarantine = load.checked.where("quarantined").select(
@@ -314,7 +315,7 @@ def write_stats_tables(loaded: DataFrame, wh: Warehouse, extra: list[str] = ())
         renamed = part.select("batch_id", "entity", *extra,
                               *[F.col(c).alias(f"{mode}_{c}") for c in
                                 ["id"] + STATS_VALUE_COLUMNS + ["created_date", "created_time"]])
-        return wh.append(renamed, BRONZE, table)
+        return wh.append(renamed, BRONZE, table, partition_by=[f"{mode}_created_date"])
 
     return run_concurrently({t: (lambda m=m, t=t: write(m, t)) for m, t in C.STATS_TABLES.items()})
 

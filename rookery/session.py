@@ -52,3 +52,30 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def run_tag() -> str:
     """Short unique suffix for catalog names created by one run."""
     return uuid.uuid4().hex[:10]
+
+
+def recommended_conf(cores: int) -> dict[str, str]:
+    """Session settings these jobs are tuned for; apply them when building a session.
+
+    Adaptive execution re-plans at run time: it coalesces small shuffle
+    partitions, splits skewed join partitions, and turns a join into a
+    broadcast once a side proves small.  Shuffle partitions start at a few per
+    core and adapt from there; file splits stay at 128 MB.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(max(8, cores * 3)),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+
+
+def builder_with(builder, cores: int):
+    """A ``SparkSession.Builder`` with :func:`recommended_conf` applied."""
+    for key, value in recommended_conf(cores).items():
+        builder = builder.config(key, value)
+    return builder

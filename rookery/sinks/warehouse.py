@@ -73,7 +73,7 @@ class Warehouse:
         self.ensure_layer(layer)
         counted, obs = self._counted(df)
         writer = counted.write.format(self.fmt).mode("append")
-        if partition_by and not self.exists(layer, table):
+        if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(layer, table))
         return int(obs.get.get("rows", 0))
