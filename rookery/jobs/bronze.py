@@ -21,8 +21,10 @@ from rookery.sources.tables import payloads
 
 def _inputs(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, DataFrame, dt.datetime]:
     p = payloads(spark, data_dir)
-    as_of = as_timestamp(as_of) or b.default_as_of(p)
-    return p, b.load_meta(p), as_of
+    meta = b.load_meta(p)
+    # The default load time is the newest landing, read from the materialized metadata.
+    as_of = as_timestamp(as_of) or b.default_as_of(meta)
+    return p, meta, as_of
 
 
 def board_load(spark: SparkSession, data_dir: str, as_of=None, stored: DataFrame | None = None) -> b.BoardLoad:

@@ -31,7 +31,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``small`` with a broadcast hint if it holds at most ``limit`` rows.
 
-    ``small`` should already be materialized; the count is then a cheap scan.
+    ``small`` should be cheap to compute twice (materialized, or a small
+    aggregate of materialized rows): it is counted, then read by the join.
     """
     if small.count() <= limit:
         return F.broadcast(small)

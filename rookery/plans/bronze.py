@@ -62,8 +62,9 @@ def load_meta(payloads: DataFrame) -> DataFrame:
 
 def chosen_board_documents(payloads: DataFrame, meta: DataFrame) -> DataFrame:
     """Parsed chosen leaderboard rows of admitted batches: fetch_id, batch_id, batch_time, doc."""
+    # Chosen rows come from the small, already materialized metadata: counted, then broadcast if small.
     admitted = pl.admitted_choices(meta, pl.LEADERBOARDS)
-    chosen = checked_broadcast(materialize(admitted.select("fetch_id", "batch_id", "batch_time")))
+    chosen = checked_broadcast(admitted.select("fetch_id", "batch_id", "batch_time"))
     docs = (payloads.where(F.col("kind") == pl.LEADERBOARDS)
             .select("fetch_id", "status", "body")
             .join(chosen, "fetch_id"))
@@ -258,7 +259,7 @@ def chosen_stats_rows(payloads: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per chosen stats document of an admitted batch and per mode (no ids yet)."""
     chosen = pl.admitted_choices(meta, pl.PLAYER_STATS).select(
         "fetch_id", "batch_id", F.col("entity_key").alias("entity"), "batch_time")
-    chosen = checked_broadcast(materialize(chosen))
+    chosen = checked_broadcast(chosen)
     docs = (payloads.where(F.col("kind") == pl.PLAYER_STATS)
             .select("fetch_id", "status", "body")
             .join(chosen, "fetch_id"))

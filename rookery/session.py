@@ -67,7 +67,7 @@ def recommended_conf(cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
-        "spark.sql.shuffle.partitions": str(max(8, cores * 3)),
+        "spark.sql.shuffle.partitions": str(max(8, cores * 2)),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
