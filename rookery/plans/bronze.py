@@ -366,12 +366,19 @@ def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime) -> Ing
     wh.append(gate.where(~F.col("admitted")), BRONZE, "withheld_batches")
 
     report = IngestReport(withheld_batches=int(counts["w"]))
-    maxima, stored_keys = stored_stats(wh)
-    stats = plan_stats_load(chosen_stats_rows(payloads, meta), as_of, maxima, stored_keys)
-    report.rows_written.update(write_stats_tables(stats, wh))
 
-    board = plan_board_load(payloads, meta, as_of, stored_board_keys(wh))
-    report.rows_written.update(write_board_tables(board, wh))
+    def load_stats() -> dict[str, int]:
+        maxima, stored_keys = stored_stats(wh)
+        stats = plan_stats_load(chosen_stats_rows(payloads, meta), as_of, maxima, stored_keys)
+        return write_stats_tables(stats, wh)
+
+    def load_boards() -> dict[str, int]:
+        board = plan_board_load(payloads, meta, as_of, stored_board_keys(wh))
+        return write_board_tables(board, wh)
+
+    # The two loads share only the metadata; they run as concurrent Spark jobs.
+    for written in run_concurrently({"stats": load_stats, "boards": load_boards}).values():
+        report.rows_written.update(written)
     return report
 
 

@@ -108,7 +108,7 @@ class Warehouse:
         return name
 
 
-def run_concurrently(jobs: dict[str, Callable[[], int]]) -> dict[str, int]:
+def run_concurrently(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent writes as concurrent Spark jobs; returns each job's result by name.
 
     Spark schedules jobs submitted from several threads side by side, so the
