@@ -193,7 +193,7 @@ def leaderboard_category_errors(spark: SparkSession, data_dir: str) -> DataFrame
 
     Document-level problems give one row with a NULL category; otherwise each
     rejected category gives a row while the document's other categories load.
-    Each body is parsed once: the document verdict and the category verdicts
+    Each body is parsed once: the document outcome and the category outcomes
     come from the same parsed value.
     """
     p = payloads(spark, data_dir).where(

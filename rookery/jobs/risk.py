@@ -10,7 +10,7 @@ in every snapshot is combined partially on every executor.
 
 Players are split by a hash of their id: one in five is held out from
 training, and ``score_closure_risk`` returns the held-out flag with the scores
-so the model can be judged on players it never saw.
+so the model can be evaluated on players it never saw.
 """
 
 from __future__ import annotations

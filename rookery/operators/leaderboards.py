@@ -44,7 +44,7 @@ def element_is_mistyped(r: Column) -> Column:
 
 def board_categories(docs: DataFrame, categories: list[str] | None = None,
                      outer: bool = False) -> DataFrame:
-    """One row per (document, category) with the category's verdict.
+    """One row per (document, category) with the category's outcome.
 
     ``docs`` carries ``doc`` (VARIANT of a usable leaderboard body).  Adds
     ``category``, ``reason`` (NULL when accepted) and ``recs``: the category's

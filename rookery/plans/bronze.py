@@ -72,7 +72,7 @@ def chosen_board_documents(payloads: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def routed_categories(docs: DataFrame) -> DataFrame:
-    """Routed categories of chosen documents, with their verdict and target table."""
+    """Routed categories of chosen documents, with their outcome and target table."""
     cats = lb.board_categories(docs, categories=list(C.BOARD_ROUTES))
     return cats.withColumn("target_table", lb.route_column(F.col("category")))
 

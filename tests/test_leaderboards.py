@@ -1,4 +1,4 @@
-"""Category verdicts, record explode and contract shaping of leaderboard documents."""
+"""Category outcomes, record explode and contract shaping of leaderboard documents."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def _categories(spark, body):
     return lb.board_categories(df.select("fetch_id", "batch_id", "doc"))
 
 
-def test_each_category_is_judged_alone(spark):
+def test_each_category_is_checked_alone(spark):
     body = json.dumps({
         "good": [record(1, 1), record(2, 2)],
         "empty": [],
