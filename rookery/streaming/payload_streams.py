@@ -150,18 +150,23 @@ def fetch_errors_windowed(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 GATE_OUT = "batch_id string, lb_landed_at timestamp_ntz, stats_landed_at timestamp_ntz, admitted_at timestamp_ntz"
-GATE_STATE = "lb_first timestamp_ntz, stats_first timestamp_ntz, emitted boolean"
+GATE_STATE = "lb_first timestamp_ntz, stats_first timestamp_ntz, emitted boolean, last_seen timestamp_ntz"
+# How long a batch's state outlives its latest landing: re-fetches arrive hours to days later,
+# and an admitted batch must not be emitted again when one of them lands.
+GATE_RETENTION_MS = 30 * 24 * 3600 * 1000
 
 
 def _gate_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    lb_first = stats_first = None
+    lb_first = stats_first = last_seen = None
     emitted = False
     if state.exists:
-        lb_first, stats_first, emitted = state.get
+        lb_first, stats_first, emitted, last_seen = state.get
     for pdf in batches:
+        newest = pdf["landed_at"].max()
+        last_seen = newest if last_seen is None or newest > last_seen else last_seen
         use = pdf[pdf["usable"]]
         lb = use.loc[use["kind"] == _LEADERBOARDS, "landed_at"]
         st = use.loc[use["kind"] == _PLAYER_STATS, "landed_at"]
@@ -176,14 +181,20 @@ def _gate_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         yield pd.DataFrame([{"batch_id": key[0], "lb_landed_at": lb_first,
                              "stats_landed_at": stats_first,
                              "admitted_at": max(lb_first, stats_first)}])
-    state.update((lb_first, stats_first, emitted))
-    # Keep the batch's state until the watermark has passed its last landing.
-    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 24 * 3600 * 1000)
+    state.update((lb_first, stats_first, emitted, last_seen))
+    # Event-time expiry, counted from the batch's own latest landing (never before the watermark).
+    last_ms = int(pd.Timestamp(last_seen).value // 1_000_000)
+    state.setTimeoutTimestamp(max(last_ms + GATE_RETENTION_MS, state.getCurrentWatermarkMs() + 1))
 
 
 def gate_admission(stream: DataFrame, out_path: str, checkpoint: str,
                    watermark: str = "1 day") -> StreamingQuery:
-    """Emit each batch once, as soon as both document kinds have landed usable."""
+    """Emit each batch once, as soon as both document kinds have landed usable.
+
+    A batch's state is kept until the watermark passes its latest landing by
+    the retention period, so later re-fetches of an admitted batch never emit
+    it again.
+    """
     rows = pl.with_usable(stream.select("batch_id", "kind", "status", "body", "landed_at")).drop("body")
     rows = event_time(rows, "landed_at", "_landed_et").withWatermark("_landed_et", watermark)
     admitted = rows.groupBy("batch_id").applyInPandasWithState(

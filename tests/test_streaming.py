@@ -99,3 +99,20 @@ def test_upsert_partitions_touches_only_incoming_partitions(spark, scratch):
     ps.upsert_partitions(update, path, ["k"], part)  # a replayed micro-batch
     got = {r["k"]: r["v"] for r in spark.read.parquet(path).collect()}
     assert got == {**{k: f"v{k}" for k in range(9)}, 1: "new1", 10: "v10"}
+
+
+def test_gate_never_emits_a_batch_twice_after_restarts(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    lbd = board_body(daily=[record(1, 1)])
+    st = stats_body({"chess_daily": mode_stats()})
+    schema = payload_frame(spark, [payload(1, "b1", "leaderboards", lbd)]).schema
+    _land(spark, [payload(1, "b1", "leaderboards", lbd), payload(2, "b1", "player_stats", st, entity="a")],
+          src, "p1")
+    ps.run_to_end(ps.gate_admission(_stream(spark, src, schema), out, ckpt))
+    # Much later landings (a new batch, then a re-fetch of b1) arrive after restarts.
+    _land(spark, [payload(3, "b2", "leaderboards", lbd, minutes=3 * 24 * 60)], src, "p2")
+    ps.run_to_end(ps.gate_admission(_stream(spark, src, schema), out, ckpt))
+    _land(spark, [payload(4, "b1", "leaderboards", lbd, minutes=3 * 24 * 60 + 5),
+                  payload(5, "b1", "player_stats", st, entity="a", minutes=3 * 24 * 60 + 5)], src, "p3")
+    ps.run_to_end(ps.gate_admission(_stream(spark, src, schema), out, ckpt))
+    assert [r["batch_id"] for r in spark.read.parquet(out).collect()] == ["b1"]
