@@ -73,12 +73,15 @@ def player_stats_bronze_load(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, as_of=None,
-                  warehouse: Warehouse | None = None) -> DataFrame:
-    """The whole load run; returns rows written per bronze table (always six rows)."""
+                  warehouse: Warehouse | None = None, since=None) -> DataFrame:
+    """The whole load run; returns rows written per bronze table (always six rows).
+
+    ``since`` makes the run incremental: only batches with landings after it.
+    """
     wh = warehouse or scratch_warehouse(spark, "ingest")
     p = payloads(spark, data_dir)
     as_of = as_timestamp(as_of) or b.default_as_of(p)
-    report = b.bronze_ingest(p, wh, as_of)
+    report = b.bronze_ingest(p, wh, as_of, since=as_timestamp(since))
     return b.report_frame(spark, report)
 
 

@@ -351,13 +351,28 @@ class IngestReport:
 ALL_TABLES = list(C.STATS_TABLES.values()) + C.BOARD_TABLES
 
 
-def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime) -> IngestReport:
+def touched_batches(payloads: DataFrame, since: dt.datetime) -> DataFrame:
+    """Landed rows of the batches that received any landing after ``since``.
+
+    The filter on landed_at reaches the Parquet scan (row-group statistics skip
+    old data); the whole of each touched batch is then read back, because its
+    gate and document choice depend on all of its rows.
+    """
+    recent = payloads.where(F.col("landed_at") > ntz_literal(since)).select("batch_id").distinct()
+    return payloads.join(checked_broadcast(materialize(recent)), "batch_id", "left_semi")
+
+
+def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime,
+                  since: dt.datetime | None = None) -> IngestReport:
     """One load run: gate, shape, check and append all six bronze tables.
 
     Rows whose key is already stored are skipped, so rerunning after a partial
-    or complete run only adds what is missing.  Raises NoBatchAdmitted, before
-    writing anything, when no batch is admitted.
+    or complete run only adds what is missing.  With ``since``, only batches
+    with landings after that time are processed (an incremental run).  Raises
+    NoBatchAdmitted, before writing anything, when no batch is admitted.
     """
+    if since is not None:
+        payloads = touched_batches(payloads, since)
     meta = load_meta(payloads)
     gate = materialize(pl.gate_batches(meta))
     counts = gate.agg(F.count_if("admitted").alias("a"), F.count_if(~F.col("admitted")).alias("w")).first()

@@ -119,3 +119,18 @@ def test_hot_group_of_copies_loads_like_one_copy(spark, scratch):
     one = b.bronze_ingest(_payloads(spark), Warehouse(spark, scratch, prefix="h1_"), AS_OF)
     lots = b.bronze_ingest(many, Warehouse(spark, scratch, prefix="h2_"), AS_OF)
     assert one.rows_written == lots.rows_written
+
+
+def test_incremental_run_adds_only_new_batches(spark, scratch):
+    wh = Warehouse(spark, scratch, prefix="t5_")
+    p = _payloads(spark)
+    b.bronze_ingest(p, wh, AS_OF)
+    later = [payload(20, "b3", "leaderboards", board_body(daily=[record(7, 1)]), minutes=600),
+             payload(21, "b3", "player_stats", stats_body({"chess_daily": mode_stats()}), entity="zed",
+                     minutes=600)]
+    grown = p.unionByName(payload_frame(spark, later))
+    since = dt.datetime(2026, 1, 1, 2, 0, 0)
+    report = b.bronze_ingest(grown, wh, AS_OF, since=since)
+    assert report.rows_written["daily_leaderboards"] == 1 and report.rows_written["kue_daily"] == 1
+    ids = sorted(r["id"] for r in b.read_stats_tables(wh).where(F.col("target_table") == "kue_daily").collect())
+    assert ids == [1, 2, 3]
