@@ -192,7 +192,10 @@ def plan_board_load(payloads: DataFrame, meta: DataFrame, as_of: dt.datetime,
 
 
 def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
-    """Append loaded rows to the three board tables; quarantine and rejected categories aside."""
+    """Append loaded rows to the three board tables; quarantine and rejected categories aside.
+
+    The five writes read the same materialized frames and run as concurrent jobs.
+    """
     rows = load.rows
 
     def write(table: str) -> int:
@@ -202,15 +205,16 @@ def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
         # Partitioned by load date: time-bounded reads prune, history grows in new folders.
         return wh.append(part, BRONZE, table, partition_by=[d])
 
-    written = run_concurrently({t: (lambda t=t: write(t)) for t in C.BOARD_TABLES})
     quarantine = load.checked.where("quarantined").select(
         "fetch_id", "batch_id", "category", "target_table", "position", "player_id",
         quarantine_reasons(load.checked).alias("reasons"), "elem_json")
-    wh.append(quarantine, BRONZE, "board_quarantine")
     rejected = load.categories.where(F.col("reason").isNotNull()).select(
         "fetch_id", "batch_id", "category", "reason")
-    wh.append(rejected, BRONZE, "board_rejected_categories")
-    return written
+    jobs = {t: (lambda t=t: write(t)) for t in C.BOARD_TABLES}
+    jobs["board_quarantine"] = lambda: wh.append(quarantine, BRONZE, "board_quarantine")
+    jobs["board_rejected_categories"] = lambda: wh.append(rejected, BRONZE, "board_rejected_categories")
+    written = run_concurrently(jobs)
+    return {t: written[t] for t in C.BOARD_TABLES}
 
 
 def read_board_tables(wh: Warehouse) -> DataFrame:
