@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from rookery.operators.joins import materialize
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 10_000) -> DataFrame:
     """(left, component): component is the smallest left id connected to it.
 
-    ``edges`` holds (left, right) pairs; repeats are harmless.  Raises if the
-    labels have not settled after ``max_rounds`` rounds.
+    ``edges`` holds (left, right) pairs; repeats are harmless.  Each round
+    costs the same bounded work, and the loop ends when no label changes;
+    ``max_rounds`` only guards against a runaway loop and raises rather than
+    return unsettled labels.
     """
     e = materialize(edges.select(left, right).distinct())
     labels = materialize(e.select(left).distinct().withColumn("label", F.col(left)))

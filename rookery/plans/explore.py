@@ -72,12 +72,12 @@ def json_type_name(v) -> F.Column:
             .otherwise("number"))
 
 
-def document_leaves(docs: DataFrame, max_depth: int = 64) -> DataFrame:
+def document_leaves(docs: DataFrame, max_depth: int = 1000) -> DataFrame:
     """(fetch_id, path, value, json_type) for every non-object value of each document.
 
     Objects are opened one level per round; a round's frontier is
     checkpointed and the loop stops when no object is left, so any depth is
-    handled.  Arrays stay whole.  A document in which two leaves share a path
+    handled up to the nesting the JSON parser itself accepts.  Arrays stay whole.  A document in which two leaves share a path
     gives one row with json_type ``collision`` instead.
     """
     from rookery.operators.joins import materialize
