@@ -305,7 +305,10 @@ def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
                     stored: DataFrame | None = None, with_batch_time: bool = False) -> DataFrame:
     """Stats rows not yet stored, with serial ids continuing from each table's maximum."""
     if stored is not None:
-        rows = rows.join(stored, ["target_table", "batch_id", "entity"], "left_anti")
+        # NULL-safe on entity: a stats row whose handle is missing is still one stored key.
+        cond = [rows.target_table == stored.target_table, rows.batch_id == stored.batch_id,
+                rows.entity.eqNullSafe(stored.entity)]
+        rows = rows.join(stored, cond, "left_anti")
     start = {t: maxima.get(t, 0) + 1 for t in C.STATS_TABLES.values()}
     with_ids = dense_ids(rows, "id", ["target_table"], ["batch_id", "entity"], start)
     extra = ["batch_time"] if with_batch_time else []

@@ -134,3 +134,15 @@ def test_incremental_run_adds_only_new_batches(spark, scratch):
     assert report.rows_written["daily_leaderboards"] == 1 and report.rows_written["kue_daily"] == 1
     ids = sorted(r["id"] for r in b.read_stats_tables(wh).where(F.col("target_table") == "kue_daily").collect())
     assert ids == [1, 2, 3]
+
+
+def test_stats_row_without_handle_is_not_loaded_twice(spark, scratch):
+    wh = Warehouse(spark, scratch, prefix="t6_")
+    st = stats_body({"chess_daily": mode_stats()})
+    rows = [payload(30, "b7", "leaderboards", board_body(daily=[record(1, 1)])),
+            payload(31, "b7", "player_stats", st, entity=None)]
+    p = payload_frame(spark, rows)
+    first = b.bronze_ingest(p, wh, AS_OF)
+    second = b.bronze_ingest(p, wh, AS_OF)
+    assert first.rows_written["kue_daily"] == 1
+    assert all(v == 0 for v in second.rows_written.values())
