@@ -37,3 +37,16 @@ def checked_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     if small.count() <= limit:
         return F.broadcast(small)
     return small
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once (from the left).
+
+    Spark plans ``<=>`` keys as a hash or sort-merge join like plain equality.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in keys])

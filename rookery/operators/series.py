@@ -6,7 +6,7 @@ window by (key, bucket) instead, where the bucket is a coarse slice of the
 order (a day, a block of sequence numbers).  A small table with one row per
 (key, bucket) carries what crosses bucket borders (the last row of a bucket, a
 bucket's count), and its own window per key only spans the number of buckets.
-The results equal those of the plain per-key window.
+The results equal those of the plain per-key window, with NULL a key of its own.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.operators.joins import null_safe_join
+
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                   bucket: Column, prefix: str = "prev_") -> DataFrame:
@@ -29,7 +31,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
         F.max_by(F.struct(*values), F.struct(*order)).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     carried = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_carry"))
-    out = inner.join(carried, keys + ["_bucket"], "left")
+    out = null_safe_join(inner, carried, keys + ["_bucket"], "left")
     for v in values:
         out = out.withColumn(prefix + v, F.when(F.col("_rn") == 1, F.col("_carry")[v])
                              .otherwise(F.col(f"_lag_{v}")))
@@ -46,7 +48,7 @@ def with_running_count(df: DataFrame, keys: list[str], order: list[str], flag: C
     per_bucket = b.groupBy(*keys, "_bucket").agg(F.sum("_flag").alias("_n"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
-    out = inner.join(before, keys + ["_bucket"], "left")
+    out = null_safe_join(inner, before, keys + ["_bucket"], "left")
     return out.withColumn(name, F.col("_before") + F.col("_within")).drop(
         "_bucket", "_flag", "_within", "_before")
 

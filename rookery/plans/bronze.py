@@ -27,7 +27,7 @@ from rookery.functions import json as jf
 from rookery.functions.time import ntz_literal
 from rookery.operators import leaderboards as lb
 from rookery.operators import payloads as pl
-from rookery.operators.joins import checked_broadcast, materialize
+from rookery.operators.joins import checked_broadcast, materialize, null_safe_join
 from rookery.operators.keys import dense_ids
 from rookery.sinks.warehouse import Warehouse, run_concurrently
 
@@ -305,10 +305,8 @@ def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
                     stored: DataFrame | None = None, with_batch_time: bool = False) -> DataFrame:
     """Stats rows not yet stored, with serial ids continuing from each table's maximum."""
     if stored is not None:
-        # NULL-safe on entity: a stats row whose handle is missing is still one stored key.
-        cond = [rows.target_table == stored.target_table, rows.batch_id == stored.batch_id,
-                rows.entity.eqNullSafe(stored.entity)]
-        rows = rows.join(stored, cond, "left_anti")
+        # NULL-safe: a stats row whose handle is missing is still one stored key.
+        rows = null_safe_join(rows, stored, ["target_table", "batch_id", "entity"], "left_anti")
     start = {t: maxima.get(t, 0) + 1 for t in C.STATS_TABLES.values()}
     with_ids = dense_ids(rows, "id", ["target_table"], ["batch_id", "entity"], start)
     extra = ["batch_time"] if with_batch_time else []

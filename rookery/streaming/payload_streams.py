@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rookery.operators import payloads as pl
-from rookery.operators.joins import materialize
+from rookery.operators.joins import materialize, null_safe_join
 
 DEDUP_WATERMARK = "1 hour"
 # Plain constants for the Python state function, which runs on executors.
@@ -79,8 +79,8 @@ def upsert_partitions(rows: DataFrame, path: str, keys: list[str], partition: di
     out = incoming
     if current is not None:
         parts = incoming.select(*partition).distinct()
-        kept = (current.join(parts, list(partition), "left_semi")
-                .join(incoming.select(*keys), keys, "left_anti"))
+        kept = null_safe_join(current.join(parts, list(partition), "left_semi"),
+                              incoming.select(*keys), keys, "left_anti")
         out = kept.unionByName(incoming.select(*kept.columns))
     _overwrite_partitions(materialize(out), path, list(partition))
 

@@ -34,7 +34,7 @@ def _series_rows(spark):
     rng = random.Random(5)
     rows = []
     for i in range(400):
-        key = "hot" if i % 3 else rng.choice(["x", "y", "z"])  # one key holds two thirds
+        key = "hot" if i % 3 else rng.choice(["x", "y", None])  # one key holds two thirds; NULL is a key
         rows.append((key, rng.randrange(40), i, rng.randrange(100), rng.random() < 0.3))
     return spark.createDataFrame(rows, "key string, day int, u int, v int, flag boolean")
 
