@@ -183,10 +183,24 @@ class BoardLoad:
         return board_rows(self.checked, self.as_of)
 
 
+def stored_in_batches(stored: DataFrame | None, batches: DataFrame) -> DataFrame | None:
+    """Stored keys of the given batches only.
+
+    Keys of other batches can never collide with this run's rows, so the
+    stored history is filtered map-side against the run's batch ids (a small
+    set, broadcast when counted small) before any shuffle.
+    """
+    if stored is None:
+        return None
+    ids = checked_broadcast(materialize(batches.select("batch_id").distinct()))
+    return stored.join(ids, "batch_id", "left_semi")
+
+
 def plan_board_load(payloads: DataFrame, meta: DataFrame, as_of: dt.datetime,
                     stored: DataFrame | None = None) -> BoardLoad:
     """Parse the chosen documents once, check every candidate, keep both for the writers."""
     cats = materialize(routed_categories(chosen_board_documents(payloads, meta)))
+    stored = stored_in_batches(stored, cats)
     checked = materialize(with_contract_checks(with_key_reason(board_candidates(cats), stored)))
     return BoardLoad(checked=checked, categories=cats, as_of=as_of)
 
@@ -305,6 +319,7 @@ def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
                     stored: DataFrame | None = None, with_batch_time: bool = False) -> DataFrame:
     """Stats rows not yet stored, with serial ids continuing from each table's maximum."""
     if stored is not None:
+        stored = stored_in_batches(stored, rows)
         # NULL-safe: a stats row whose handle is missing is still one stored key.
         rows = null_safe_join(rows, stored, ["target_table", "batch_id", "entity"], "left_anti")
     start = {t: maxima.get(t, 0) + 1 for t in C.STATS_TABLES.values()}
