@@ -23,11 +23,11 @@ from rookery.operators.keys import dense_ids
 from rookery.sources.tables import read_table
 
 
-
 def mode_of_table(table: F.Column) -> F.Column:
     """Rating mode (daily, rapid, blitz) of a stats table name."""
     return F.create_map(*[F.lit(x) for kv in C.STATS_MODE_OF_TABLE.items() for x in kv])[table]
 
+
 BOARD_OF_MODE = {"daily": "daily_leaderboards", "rapid": "live_rapid_leaderboards",
                  "blitz": "live_blitz_leaderboards"}
 
@@ -254,21 +254,32 @@ def player_batch_profiles(rows: DataFrame) -> DataFrame:
     ).select("player_id", "batch_id", "batch_time", *[F.col(f"_p.{c}").alias(c) for c in PROFILE_COLUMNS])
 
 
+def merge_player_dimension(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge dimension rows by player_id: latest profile, earliest first and latest last sighting.
+
+    Both sides hold the dimension's columns; merging the same rows again, or
+    in another order, gives the same table.
+    """
+    cols = ["player_id", *PROFILE_COLUMNS, "first_seen_at", "last_seen_at", "last_batch_id"]
+    rows = incoming.select(*cols)
+    if existing is not None:
+        rows = existing.select(*cols).unionByName(rows)
+    agg = rows.groupBy("player_id").agg(
+        F.max_by(F.struct("last_batch_id", *PROFILE_COLUMNS),
+                 F.struct("last_seen_at", "last_batch_id")).alias("_l"),
+        F.min("first_seen_at").alias("first_seen_at"), F.max("last_seen_at").alias("last_seen_at"))
+    return agg.select("player_id", *[F.col(f"_l.{c}").alias(c) for c in PROFILE_COLUMNS],
+                      "first_seen_at", "last_seen_at", F.col("_l.last_batch_id").alias("last_batch_id"))
+
+
 def player_dimension_upsert(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Current player dimension: latest profile per player id, with first and last sighting."""
     wh = scratch_warehouse(spark, "player_dim")
     profiles = player_batch_profiles(loaded_board_rows(spark, data_dir, as_of))
-    agg = profiles.groupBy("player_id").agg(
-        F.max_by(F.struct("batch_id", *PROFILE_COLUMNS), F.struct("batch_time", "batch_id")).alias("_l"),
-        F.min("batch_time").alias("first_seen_at"), F.max("batch_time").alias("last_seen_at"))
-    dim = agg.select("player_id", *[F.col(f"_l.{c}").alias(c) for c in PROFILE_COLUMNS],
-                     "first_seen_at", "last_seen_at", F.col("_l.batch_id").alias("last_batch_id"))
+    incoming = profiles.select("player_id", *PROFILE_COLUMNS, F.col("batch_time").alias("first_seen_at"),
+                               F.col("batch_time").alias("last_seen_at"), F.col("batch_id").alias("last_batch_id"))
     existing = wh.read("silver", "player_dim")
-    if existing is not None:
-        dim = merge_latest(existing.withColumnRenamed("last_batch_id", "batch_id"),
-                           dim.withColumnRenamed("last_batch_id", "batch_id"), ["player_id"],
-                           ["last_seen_at", "batch_id"], PROFILE_COLUMNS + ["first_seen_at"]
-                           ).withColumnRenamed("batch_id", "last_batch_id")
+    dim = merge_player_dimension(materialize(existing) if existing is not None else None, incoming)
     wh.replace(dim, "silver", "player_dim")
     return wh.read("silver", "player_dim").select(
         "player_id", "username", "player_name", "title", "country_api_url", "account_status",

@@ -76,3 +76,23 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "player_id long, handle string")
     got = {r["player_id"]: r["component"] for r in bipartite_components(df, "player_id", "handle").collect()}
     assert got == want
+
+
+def test_player_dimension_merge_keeps_first_and_latest(spark):
+    import datetime as dt
+
+    from rookery.jobs.analytics import merge_player_dimension
+
+    cols = "player_id long, username string, player_name string, title string, country_api_url string, " \
+           "account_status string, avatar_url string, flair_code string, first_seen_at timestamp_ntz, " \
+           "last_seen_at timestamp_ntz, last_batch_id string"
+    t = [dt.datetime(2026, 1, d) for d in range(1, 6)]
+    old = spark.createDataFrame([(1, "a", None, None, None, "premium", None, None, t[1], t[2], "b2")], cols)
+    new = spark.createDataFrame([(1, "A", None, "GM", None, "premium", None, None, t[0], t[0], "b1"),
+                                 (1, "Ab", None, None, None, "closed:abuse", None, None, t[4], t[4], "b5")], cols)
+    once = merge_player_dimension(old, new).collect()
+    twice = merge_player_dimension(merge_player_dimension(old, new), new).collect()
+    assert once == twice and len(once) == 1
+    r = once[0]
+    assert (r["username"], r["account_status"], r["first_seen_at"], r["last_seen_at"], r["last_batch_id"]) == \
+        ("Ab", "closed:abuse", t[0], t[4], "b5")
