@@ -69,3 +69,20 @@ def test_ranked_export_is_in_order(spark, sf_small):
     rows = bronze.ranked_board_export(spark, sf_small).orderBy("seq").collect()
     keys = [(r["batch_id"], r["target_table"], r["rank"], r["player_id"]) for r in rows]
     assert keys == sorted(keys) and [r["seq"] for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_quarantine_summary_agrees_with_the_checks(spark, data_root):
+    import os
+
+    sf = os.path.join(data_root, "sf0.01")
+    summary = {(r["target_table"], r["reason"]): r["rows"] for r in
+               bronze.board_quarantine_summary(spark, sf).collect()}
+
+    def total(prefix):
+        return sum(v for (_, reason), v in summary.items() if reason.startswith(prefix))
+
+    keys = Counter(r["reason"] for r in bronze.check_board_primary_key(spark, sf).collect())
+    for reason, n in keys.items():
+        assert total(reason) == n
+    assert total("too_long:") == bronze.check_varchar_lengths(spark, sf).count()
+    assert total("out_of_range:") == bronze.contract_cast_violations(spark, sf).count()
