@@ -86,3 +86,55 @@ def test_quarantine_summary_agrees_with_the_checks(spark, data_root):
         assert total(reason) == n
     assert total("too_long:") == bronze.check_varchar_lengths(spark, sf).count()
     assert total("out_of_range:") == bronze.contract_cast_violations(spark, sf).count()
+
+
+def _board_history(spark, sf_small):
+    rows = bronze.loaded_board_rows(spark, sf_small).select(
+        "target_table", "batch_id", "batch_time", "player_id", "rank", "score").collect()
+    boards = {}
+    for r in rows:
+        boards.setdefault(r["target_table"], {}).setdefault((r["batch_time"], r["batch_id"]), []).append(r)
+    return {t: [b[k] for k in sorted(b)] for t, b in boards.items()}
+
+
+def test_rank_movement_and_churn_match_python(spark, sf_small):
+    history = _board_history(spark, sf_small)
+    want_moves, want_churn = {}, {}
+    for table, snaps in history.items():
+        prev = None
+        for snap in snaps:
+            batch = snap[0]["batch_id"]
+            now = {r["player_id"]: r["rank"] for r in snap}
+            before = {} if prev is None else {r["player_id"]: r["rank"] for r in prev}
+            for pid, rank in now.items():
+                want_moves[(batch, table, pid)] = (before.get(pid), None if pid not in before else before[pid] - rank)
+            want_churn[(table, batch)] = (len(now.keys() - before.keys()), len(before.keys() - now.keys()),
+                                          len(now.keys() & before.keys()))
+            prev = snap
+    got_moves = {(r["batch_id"], r["target_table"], r["player_id"]): (r["prev_rank"], r["movement"])
+                 for r in analytics.rank_movement(spark, sf_small).collect()}
+    got_churn = {(r["target_table"], r["batch_id"]): (r["entered"], r["exited"], r["stayed"])
+                 for r in analytics.board_entries_exits(spark, sf_small).collect()}
+    assert got_moves == want_moves and got_churn == want_churn
+
+
+def test_top10_streaks_match_python(spark, sf_small):
+    history = _board_history(spark, sf_small)
+    want = {}
+    for table, snaps in history.items():
+        runs = {}
+        for seq, snap in enumerate(snaps, start=1):
+            top = sorted(snap, key=lambda r: (-r["score"], r["rank"], r["player_id"]))[:10]
+            for r in top:
+                runs.setdefault(r["player_id"], []).append((seq, r["batch_id"]))
+        for pid, seen in runs.items():
+            best, start, cur, cur_start, last = 0, None, 0, None, None
+            for seq, batch in seen:
+                cur, cur_start = (cur + 1, cur_start) if last is not None and seq == last + 1 else (1, batch)
+                if cur > best:
+                    best, start = cur, cur_start
+                last = seq
+            want[(table, pid)] = (len(seen), best, start)
+    got = {(r["target_table"], r["player_id"]): (r["appearances"], r["longest_streak"], r["streak_start"])
+           for r in analytics.top10_streaks(spark, sf_small).collect()}
+    assert got == want
