@@ -138,3 +138,42 @@ def test_top10_streaks_match_python(spark, sf_small):
     got = {(r["target_table"], r["player_id"]): (r["appearances"], r["longest_streak"], r["streak_start"])
            for r in analytics.top10_streaks(spark, sf_small).collect()}
     assert got == want
+
+
+def test_rating_history_matches_python(spark, sf_small):
+    rows = bronze.loaded_stats_rows(spark, sf_small).where(F.col("last_rating").isNotNull()).collect()
+    series = {}
+    for r in rows:
+        mode = r["target_table"].removeprefix("kue_")
+        series.setdefault((r["entity"], mode), []).append((r["batch_time"], r["batch_id"], r["last_rating"]))
+    want = {}
+    for (entity, mode), pts in series.items():
+        prev = None
+        for t, batch, rating in sorted(pts):
+            want[(entity, mode, batch)] = None if prev is None else rating - prev
+            prev = rating
+    got = {(r["entity"], r["mode"], r["batch_id"]): r["change"]
+           for r in analytics.rating_history(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_player_history_matches_python(spark, sf_small):
+    rows = bronze.loaded_board_rows(spark, sf_small).collect()
+    per_batch = {}
+    for r in sorted(rows, key=lambda r: r["target_table"], reverse=True):
+        per_batch[(r["player_id"], r["batch_time"], r["batch_id"])] = r  # first board name wins
+    versions = {}
+    for (pid, t, batch), r in sorted(per_batch.items()):
+        attrs = (r["username"], r["title"], r["account_status"], r["country_api_url"])
+        vs = versions.setdefault(pid, [])
+        if not vs or vs[-1][0] != attrs:
+            vs.append((attrs, t))
+    want = {}
+    for pid, vs in versions.items():
+        for i, (attrs, start) in enumerate(vs, start=1):
+            end = vs[i][1] if i < len(vs) else None
+            want[(pid, i)] = (*attrs, start, end, i == len(vs))
+    got = {(r["player_id"], r["version"]): (r["username"], r["title"], r["account_status"],
+                                           r["country_api_url"], r["valid_from"], r["valid_to"], r["is_current"])
+           for r in analytics.player_dimension_history(spark, sf_small).collect()}
+    assert got == want
