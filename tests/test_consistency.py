@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -177,3 +178,65 @@ def test_player_history_matches_python(spark, sf_small):
                                            r["country_api_url"], r["valid_from"], r["valid_to"], r["is_current"])
            for r in analytics.player_dimension_history(spark, sf_small).collect()}
     assert got == want
+
+
+INT_KEYS = ["player_id", "score", "rank", "country_id", "win_count", "loss_count", "draw_count"]
+STR_KEYS = ["@id", "url", "username", "country", "title", "name", "status", "avatar", "flair_code"]
+
+
+def _python_accepted_elements(data_dir):
+    """Elements of accepted categories of usable leaderboard bodies, copies once, in plain Python."""
+    import json
+
+    import pyarrow.parquet as pq
+
+    seen, out = set(), []
+    rows = pq.read_table(os.path.join(data_dir, "api_payloads.parquet"),
+                         columns=["fetch_id", "kind", "status", "body"]).to_pylist()
+    for r in rows:
+        if r["kind"] != "leaderboards" or r["status"] != 200 or r["body"] is None or r["fetch_id"] in seen:
+            continue
+        seen.add(r["fetch_id"])
+        dup = [False]
+
+        def hook(pairs):
+            if len({k for k, _ in pairs}) != len(pairs):
+                dup[0] = True
+            return dict(pairs)
+
+        try:
+            doc = json.loads(r["body"], object_pairs_hook=hook,
+                             parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            continue
+        if dup[0] or not isinstance(doc, dict) or not doc:
+            continue
+        for cat, value in doc.items():
+            if not isinstance(value, list) or not value:
+                continue
+            if not any(isinstance(e, dict) and "rank" in e for e in value):
+                continue
+
+            def bad(e):
+                if not isinstance(e, dict):
+                    return True
+                for k in INT_KEYS:
+                    v = e.get(k)
+                    if v is not None and (isinstance(v, bool) or not isinstance(v, int)):
+                        return True
+                return any(e.get(k) is not None and not isinstance(e.get(k), str) for k in STR_KEYS)
+
+            if any(bad(e) for e in value):
+                continue
+            out.extend((cat, e) for e in value)
+    return out
+
+
+def test_category_acceptance_matches_python_on_real_bodies(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    elems = _python_accepted_elements(data_dir)
+    want = Counter((cat, key) for cat, e in elems for key in e)
+    got = {(r["category"], r["json_key"]): r["records"]
+           for r in explore.schema_drift_report(spark, data_dir).collect()}
+    assert got == dict(want)
+    assert explore.explode_leaderboard_categories(spark, data_dir).count() == len(elems)
