@@ -240,3 +240,53 @@ def test_category_acceptance_matches_python_on_real_bodies(spark, data_root):
            for r in explore.schema_drift_report(spark, data_dir).collect()}
     assert got == dict(want)
     assert explore.explode_leaderboard_categories(spark, data_dir).count() == len(elems)
+
+
+def _python_usable(body, status):
+    import json
+
+    if status != 200 or body is None:
+        return False
+    dup = [False]
+
+    def hook(pairs):
+        if len({k for k, _ in pairs}) != len(pairs):
+            dup[0] = True
+        return dict(pairs)
+
+    try:
+        doc = json.loads(body, object_pairs_hook=hook,
+                         parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return False
+    return isinstance(doc, dict) and bool(doc) and not dup[0]
+
+
+def test_document_choice_and_gate_match_python(spark, data_root):
+    import pyarrow.parquet as pq
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    rows = pq.read_table(os.path.join(data_dir, "api_payloads.parquet")).to_pylist()
+    distinct = {r["fetch_id"]: r for r in rows}.values()
+    groups, gate = {}, {}
+    for r in distinct:
+        key = (r["batch_id"], r["kind"], None if r["entity"] is None else r["entity"].strip().lower())
+        usable = _python_usable(r["body"], r["status"])
+        groups.setdefault(key, []).append((usable, r["fetched_at"], r["fetch_id"]))
+        g = gate.setdefault(r["batch_id"], [0, 0, 0, 0])
+        i = 0 if r["kind"] == "leaderboards" else 2
+        g[i] += 1
+        g[i + 1] += usable
+    want_choice = {}
+    for key, cands in groups.items():
+        ok = [(t, f) for u, t, f in cands if u]
+        if ok:
+            t, f = max(ok)
+            want_choice[key] = (f, t, len(cands))
+    got_choice = {(r["batch_id"], r["kind"], r["entity_key"]): (r["fetch_id"], r["fetched_at"], r["candidates"])
+                  for r in landing.payload_dedup(spark, data_dir).collect()}
+    assert got_choice == want_choice
+    want_gate = {b: (*g, g[1] >= 1 and g[3] >= 1) for b, g in gate.items()}
+    got_gate = {r["batch_id"]: (r["lb_rows"], r["lb_usable"], r["stats_rows"], r["stats_usable"], r["admitted"])
+                for r in landing.batch_gate_report(spark, data_dir).collect()}
+    assert got_gate == want_gate
