@@ -35,6 +35,71 @@ def ids_as_bytes(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level BPE: printable ones for themselves, others from 256 on."""
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return {b: chr(b if b in own else next(others)) for b in range(0x100)}
+
+
+class _Pieces:
+    """Ids of short pieces of text by one tokenizer file.
+
+    Most pieces are a plain Latin word with white space before and punctuation
+    after it.  For those the places where the tokenizer cuts are known, and its
+    BPE model is asked directly, which takes half the time of a full call.
+    Which form of a word the model expects is found by trial when the file is
+    loaded; all other pieces, and all if no form fits, take the full call.
+    """
+
+    FORMS = {"spaced": lambda space, word: ([space + word] if space == " " else [*space, word]),
+             "lower": lambda space, word: [word.lower()]}
+    # Letters that lower-case and compose one by one; U+0130 does not.
+    WORD = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([.,;:!?|]*)")
+    TRIAL = [" Word", "\n\u00c9t\u00e9,", "stop...", " stra\u00dfe!", "\nin", " a|"]
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.letters = _byte_letters()
+        self.marks: dict[str, list[int]] = {"": []}
+        self.form = None
+        want = self.full(self.TRIAL)
+        for form in self.FORMS.values():
+            self.form = form
+            if [self.word(p) for p in self.TRIAL] == want:
+                return
+        self.form = None
+
+    def full(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def word(self, piece: str) -> list[int] | None:
+        found = self.WORD.fullmatch(piece)
+        if not found or len(piece) > 100:
+            return None
+        space, word, marks = found.groups()
+        if marks not in self.marks:
+            self.marks[marks] = self.full([marks])[0]
+        ids: list[int] = []
+        for part in self.form(space, word):
+            ids += [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
+        return ids + self.marks[marks]
+
+    def ids(self, pieces: list[str]) -> list[list[int]]:
+        if self.form is None:
+            return self.full(pieces)
+        out = [self.word(p) for p in pieces]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self.full([pieces[i] for i in rest])):
+            out[i] = ids
+        return out
+
+
 class _Memo:
     """Values of words by the library; words not met for a generation are forgotten."""
 
@@ -44,43 +109,44 @@ class _Memo:
         self.older: dict = {}
         self.size = 0
 
-    def learn(self, words: set[str]) -> None:
-        """Makes ``recent`` hold every given word."""
-        if self.size > CACHE_BYTES:
-            self.older, self.recent, self.size = self.recent, {}, 0
-        missing = [w for w in words if w not in self.recent]
-        new = []
-        for w in missing:
-            value = self.older.get(w)
+    def values(self, words: set[str]) -> dict:
+        """The value of every given word."""
+        found, new = {}, []
+        for w in words:
+            value = self.recent.get(w)
             if value is None:
-                new.append(w)
-            else:
+                value = self.older.get(w)
+                if value is None:
+                    new.append(w)
+                    continue
                 self.recent[w] = value
+                self.size += len(w) + _ENTRY_BYTES
+            found[w] = value
         if new:
-            self.recent.update(zip(new, self.encode([self.piece(w) for w in new])))
-        self.size += sum(map(len, missing)) + _ENTRY_BYTES * len(missing)
+            learnt = dict(zip(new, self.encode([self.piece(w) for w in new])))
+            found |= learnt
+            self.recent |= learnt
+            self.size += sum(map(len, new)) + _ENTRY_BYTES * len(new)
+        if self.size > CACHE_BYTES:
+            self.older, self.recent, self.size = self.recent, {}, 0
+        return found
 
 
 class WordEncoder:
     """Encodes texts with one tokenizer file; ``value`` turns a piece's ids into what is kept."""
 
     def __init__(self, path: str, value: Callable[[list[int]], object]):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        pieces = _Pieces(path)
 
-        def encode(pieces: list[str]) -> list:
-            return [value(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        def encode(new: list[str]) -> list:
+            return list(map(value, pieces.ids(new)))
 
         # Keys of ``spaced`` leave out the space before a word; a word that starts a line keeps its newline.
         self.spaced = _Memo(encode, lambda w: w if w[:1] == "\n" else " " + w)
         self.plain = _Memo(encode, lambda w: w)
 
     def values(self, texts: list[str]) -> Iterator[Iterable]:
-        """Per text, the kept values of its pieces in order; new words of all texts go to the library together."""
+        """Per text, the kept values of its pieces in order; new words of all texts are encoded together."""
         split, spaced, plain = [], set(), set()
         for text in texts:
             if not _RUN.search(text):
@@ -93,15 +159,14 @@ class WordEncoder:
                 pieces = _PIECE.findall(text)
                 plain.update(pieces)
                 split.append((None, pieces))
-        self.spaced.learn(spaced)
-        self.plain.learn(plain)
+        in_spaced, in_plain = self.spaced.values(spaced), self.plain.values(plain)
         for first, words in split:
             if first is None:
-                yield map(self.plain.recent.__getitem__, words)
+                yield map(in_plain.__getitem__, words)
             elif first:
-                yield [self.plain.recent[first], *map(self.spaced.recent.__getitem__, words)]
+                yield [in_plain[first], *map(in_spaced.__getitem__, words)]
             else:
-                yield map(self.spaced.recent.__getitem__, words)
+                yield map(in_spaced.__getitem__, words)
 
 
 @lru_cache(maxsize=4)
@@ -128,7 +193,7 @@ def cut_safely(text: str, limit: int) -> Iterator[str]:
     yield text[start:]
 
 
-def balanced(texts: Iterable[str | None], limit: int = 1_000_000) -> Iterator[tuple[list[int], list[str]]]:
+def balanced(texts: Iterable[str | None], limit: int = 100_000) -> Iterator[tuple[list[int], list[str]]]:
     """Groups of about ``limit`` characters: the row number of each piece, and the pieces.
 
     Null counts as the empty text.  A text over the limit is cut safely and may
