@@ -29,9 +29,13 @@ INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 def one_json_value(body: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 
-    Repeated member names are tolerated here; NULL text gives NULL.
+    The text is read as the only element of an array, and again with an element
+    after it: a text that closes the array itself passes the first reading
+    only.  Repeated member names are tolerated here; NULL text gives NULL.
     """
-    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return (alone == 1) & (followed == 2)
 
 
 def parse_document(body: Column) -> Column:

@@ -120,8 +120,8 @@ def _newest_batch_rows(rows: DataFrame) -> DataFrame:
 def win_rate_leaders(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
     """Top players by win rate on each board's newest snapshot."""
     rows = _newest_batch_rows(loaded_board_rows(spark, data_dir, as_of))
-    games = F.col("win_count") + F.col("loss_count") + F.col("draw_count")
-    rated = (rows.withColumn("games", games.cast("long"))
+    games = F.col("win_count").cast("long") + F.col("loss_count").cast("long") + F.col("draw_count").cast("long")
+    rated = (rows.withColumn("games", games)
              .where(F.col("games").isNotNull() & (F.col("games") > 0))
              .withColumn("win_rate", F.col("win_count") / F.col("games")))
     w = Window.partitionBy("target_table").orderBy(
@@ -220,6 +220,7 @@ def merge_latest(existing: DataFrame | None, incoming: DataFrame, keys: list[str
     gives the same table.  ``max_by`` aggregates partially, so a key present in
     many snapshots is combined on every executor before the shuffle.
     """
+    values = [v for v in values if v not in order]
     cols = keys + order + values
     rows = incoming.select(*cols)
     if existing is not None:
@@ -233,7 +234,7 @@ def board_latest_upsert(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     wh = scratch_warehouse(spark, "board_latest")
     rows = loaded_board_rows(spark, data_dir, as_of)
     latest = merge_latest(wh.read("silver", "board_latest"), rows, ["target_table", "player_id"],
-                          ["batch_time"], LATEST_BOARD_VALUES)
+                          ["batch_time", "batch_id"], LATEST_BOARD_VALUES)
     batches = rows.groupBy("target_table", "player_id").agg(F.count_distinct("batch_id").alias("batches"))
     table = latest.join(batches, ["target_table", "player_id"]).drop("batch_time")
     wh.replace(table, "silver", "board_latest")

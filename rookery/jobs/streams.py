@@ -26,14 +26,14 @@ def stream_payload_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land new responses with parse flags, once per fetch_id, resumable from its checkpoint."""
     run = run_folder(spark, "landing")
     ps.run_to_end(ps.land_payloads(_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.parquet(f"{run}/table").drop("epoch", "landed_day")
 
 
 def stream_dedup_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each response on once; state is bounded by a watermark on landed_at."""
+    """Pass each response on once; copies are looked for on their landing day only."""
     run = run_folder(spark, "dedup")
     ps.run_to_end(ps.dedup_payloads(_stream(spark, data_dir), f"{run}/table", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.parquet(f"{run}/table").drop("epoch", "landed_day")
 
 
 def stream_gate_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,6 @@ def stream_board_latest(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     run = run_folder(spark, "board_stream")
     as_of = as_timestamp(as_of) or default_as_of(payloads(spark, data_dir))
     ps.run_to_end(ps.board_latest(_stream(spark, data_dir), run, f"{run}/checkpoint", as_of))
-    return spark.read.parquet(f"{run}/board_latest").select(
+    return ps.read_board_latest(spark, run).select(
         "target_table", "player_id", "batch_id", "username", "score", "rank", "title",
         "account_status", "batches")

@@ -26,7 +26,8 @@ _BLANK = "^[\\s]+|[\\s]+$"
 
 def normalize_handle(c: Column) -> Column:
     """Handle key: surrounding white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(c, _BLANK, ""))
+    # Capital sigma and dotted capital I lower-case by context or to two characters; map them one by one.
+    return F.lower(F.translate(F.regexp_replace(c, _BLANK, ""), "\u03a3\u0130", "\u03c3i"))
 
 
 def strip_blank(c: Column) -> Column:

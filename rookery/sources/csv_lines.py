@@ -22,7 +22,8 @@ _QUOTED = '"(?:[^"]|"")*"'
 _PLAIN = '[^,"]*'
 _FIELD = f"[ \\t]*(?:{_QUOTED}|{_PLAIN})[ \\t]*"
 WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"
-FIELD_PATTERN = f'(?:^|,)[ \\t]*({_QUOTED}|{_PLAIN})'
+# Matched on a line with a comma put in front, so that an empty first field is a match too.
+FIELD_PATTERN = f',[ \\t]*({_QUOTED}|{_PLAIN})'
 _TRAILING = "[\\r ]+$"
 _BLANK = "^\\s+|\\s+$"
 
@@ -72,7 +73,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
 def split_fields(line: Column) -> Column:
     """The fields of a well-quoted line, unquoted and trimmed; NULL for a line that breaks quoting."""
     body = clean_line(line)
-    raw = F.regexp_extract_all(body, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         t = F.regexp_replace(f, _BLANK, "")

@@ -5,9 +5,9 @@ checkpoint folder, so a stopped job resumes where it left off: the file sink
 commits each micro-batch exactly once, and the ``foreachBatch`` upserts are
 idempotent (a re-run micro-batch rewrites the same keys with the same values).
 
-Deduplication state is bounded by a watermark on ``landed_at``: re-landed
-copies of a response share its fetch_id and landed_at, so keying the state on
-both lets Spark drop a key once the watermark has passed it.
+Re-landed copies of a response share its fetch_id and landed_at.  Landing tables
+are partitioned by landing day, so a micro-batch finds the copies of its rows in
+the few days that it touches, however late those rows arrive.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rookery.operators import payloads as pl
 from rookery.operators.joins import materialize, null_safe_join
 
-DEDUP_WATERMARK = "1 hour"
 # Plain constants for the Python state function, which runs on executors.
 _LEADERBOARDS = pl.LEADERBOARDS
 _PLAYER_STATS = pl.PLAYER_STATS
@@ -50,10 +50,30 @@ def event_time(df: DataFrame, column: str, name: str) -> DataFrame:
     return df.withColumn(name, F.col(column).cast("timestamp"))
 
 
-def drop_relanded_copies(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """One row per fetch_id; state is kept only until the watermark passes landed_at."""
-    timed = event_time(stream, "landed_at", "_landed_et").withWatermark("_landed_et", watermark)
-    return timed.dropDuplicates(["fetch_id", "_landed_et"]).drop("_landed_et")
+def land_new(batch: DataFrame, epoch: int, path: str) -> DataFrame:
+    """Adds the rows whose fetch_id has not landed before to the table at ``path``; returns them.
+
+    Each micro-batch has a folder of its own and looks only at those of earlier
+    ones, so a replayed micro-batch writes the same rows again.
+    """
+    spark = batch.sparkSession
+    new = materialize(batch.dropDuplicates(["fetch_id"]).withColumn("landed_day", F.to_date("landed_at")))
+    stored = _read_or_none(spark, path)
+    if stored is not None:
+        # One value per day that the micro-batch touches; literals let the scan skip all other days.
+        days = [r.landed_day for r in new.select("landed_day").distinct().collect()]
+        before = stored.where(F.col("landed_day").isin(days) & (F.col("epoch") < epoch))
+        new = materialize(new.join(before.select("fetch_id"), "fetch_id", "left_anti"))
+    new.write.mode("overwrite").partitionBy("landed_day").parquet(f"{path}/epoch={epoch}")
+    return new.drop("landed_day")
+
+
+def _land_in(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    def sink(batch: DataFrame, epoch: int) -> None:
+        land_new(batch, epoch, out_path)
+
+    w = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -92,10 +112,13 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
 
 
 def _read_or_none(spark, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; any other failure is raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def key_bucket(*cols: str, buckets: int = 64) -> F.Column:
@@ -110,20 +133,16 @@ def key_bucket(*cols: str, buckets: int = 64) -> F.Column:
 
 def land_payloads(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Land parsed responses, one row per fetch_id, into a Parquet folder (exactly once)."""
-    flags = pl.parse_flags(drop_relanded_copies(stream).select(
-        "fetch_id", "batch_id", "kind", "status", "body", "landed_at"))
+    flags = pl.parse_flags(stream.select("fetch_id", "batch_id", "kind", "status", "body", "landed_at"))
     out = flags.select("fetch_id", "batch_id", "kind", "is_json", "top_type", "top_keys",
                        "repeated_key", "usable", "landed_at")
-    w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w).start()
+    return _land_in(out, out_path, checkpoint, available_now)
 
 
 def dedup_payloads(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Pass each response on once, dropping re-landed copies, into a Parquet folder."""
-    out = drop_relanded_copies(stream).select(
-        "fetch_id", "batch_id", "kind", "entity", "status", "error", "landed_at")
-    return (out.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _land_in(stream.select("fetch_id", "batch_id", "kind", "entity", "status", "error", "landed_at"),
+                    out_path, checkpoint)
 
 
 def fetch_errors_windowed(stream: DataFrame, out_path: str, checkpoint: str,
@@ -242,68 +261,57 @@ def board_latest(stream: DataFrame, root: str, checkpoint: str, as_of) -> Stream
 
     Work per micro-batch follows what it touched, not everything landed so far:
 
-    * new responses (re-landed copies dropped with watermark-bounded state) go
-      to a folder of their own per micro-batch, so a re-run micro-batch
-      rewrites the same folder and nothing is landed twice;
-    * the load batches those responses belong to are reloaded from all their
+    * the load batches that new responses belong to are reloaded from all their
       landed rows, so a later re-fetch that becomes a batch's chosen row
-      replaces what it superseded; board rows are stored by batch day, and
-      only the days holding touched batches are rewritten;
-    * the silver rows of the players in touched batches are recomputed from
-      their board rows and written into (board, player bucket) partitions,
-      again rewriting only the partitions touched.
+      replaces what it superseded;
+    * their board rows are added as a new version, and a batch counts with its
+      newest version only; nothing stored is ever replaced, so a micro-batch
+      can be replayed from any point;
+    * the silver rows of all players in any version of the touched batches are
+      computed anew.  Players who are on no board any more stay as deleted
+      rows, so that every partition with a change is rewritten.
+
+    Read the result with :func:`read_board_latest`.
     """
     from rookery.jobs.analytics import LATEST_BOARD_VALUES, merge_latest
     from rookery.plans import bronze as b
 
-    landed_path, rows_path, silver_path = f"{root}/landed", f"{root}/board_rows", f"{root}/board_latest"
+    landed_path, rows_path, versions_path = f"{root}/landed", f"{root}/board_rows", f"{root}/versions"
+    silver_path = f"{root}/board_latest"
     keys = ["target_table", "player_id"]
 
     def sink(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{landed_path}/epoch={epoch}")
-        touched = materialize(batch.select("batch_id").distinct())
+        touched = materialize(land_new(batch, epoch, landed_path).select("batch_id").distinct())
         if touched.limit(1).count() == 0:
             return
-        landed = spark.read.parquet(landed_path).drop("epoch")
+        landed = spark.read.parquet(landed_path).where(F.col("epoch") <= epoch).drop("epoch", "landed_day")
         scope = landed.join(touched, "batch_id", "left_semi")
-        meta = b.load_meta(scope)
-        fresh_rows = b.board_rows(b.plan_board_load(scope, meta, as_of).checked, as_of,
-                                  with_batch_time=True).withColumn("batch_day", F.to_date("batch_time"))
-        fresh_rows = materialize(fresh_rows)
-        stored = _read_or_none(spark, rows_path)
-        # Days to rewrite: where touched batches live now and where they lived before.
-        days = fresh_rows.select("batch_day")
-        if stored is not None:
-            days = days.unionByName(stored.join(touched, "batch_id", "left_semi").select("batch_day"))
-        days = materialize(days.distinct())
-        rewritten = fresh_rows
-        if stored is not None:
-            kept = (stored.join(days, "batch_day", "left_semi").join(touched, "batch_id", "left_anti"))
-            rewritten = kept.unionByName(fresh_rows.select(*kept.columns))
-            affected_before = stored.join(touched, "batch_id", "left_semi").select(*keys)
-        else:
-            affected_before = None
-        _overwrite_partitions(materialize(rewritten), rows_path, ["batch_day"])
-
-        affected = fresh_rows.select(*keys)
-        if affected_before is not None:
-            affected = affected.unionByName(affected_before)
-        affected = materialize(affected.distinct().withColumn(
-            "bucket", key_bucket("player_id", buckets=SILVER_BUCKETS)))
-        all_rows = spark.read.parquet(rows_path)
-        scoped = all_rows.join(affected.select(*keys), keys, "left_semi")
-        latest = merge_latest(None, scoped, keys, ["batch_time"], LATEST_BOARD_VALUES)
+        fresh_rows = b.board_rows(b.plan_board_load(scope, b.load_meta(scope), as_of).checked, as_of, with_batch_time=True)
+        fresh_rows.write.mode("overwrite").parquet(f"{rows_path}/epoch={epoch}")
+        touched.write.mode("overwrite").parquet(f"{versions_path}/epoch={epoch}")
+
+        versions = spark.read.parquet(versions_path).where(F.col("epoch") <= epoch)
+        newest = versions.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+        rows = spark.read.schema(f"{_ddl(fresh_rows)}, epoch int").parquet(rows_path)
+        affected = materialize(rows.where(F.col("epoch") <= epoch).join(touched, "batch_id", "left_semi")
+                               .select(*keys).distinct())
+        scoped = rows.join(affected, keys, "left_semi").join(newest, ["batch_id", "epoch"], "left_semi")
+        latest = merge_latest(None, scoped, keys, ["batch_time", "batch_id"], LATEST_BOARD_VALUES)
         counts = scoped.groupBy(*keys).agg(F.count_distinct("batch_id").alias("batches"))
-        fresh = (latest.join(counts, keys).drop("batch_time")
-                 .withColumn("bucket", key_bucket("player_id", buckets=SILVER_BUCKETS)))
-        current = _read_or_none(spark, silver_path)
-        parts = affected.select("target_table", "bucket").distinct()
-        if current is not None:
-            kept_latest = (current.join(parts, ["target_table", "bucket"], "left_semi")
-                           .join(affected.select(*keys), keys, "left_anti"))
-            fresh = kept_latest.unionByName(fresh.select(*kept_latest.columns))
-        _overwrite_partitions(materialize(fresh), silver_path, ["target_table", "bucket"])
-
-    return (drop_relanded_copies(stream).writeStream.foreachBatch(sink)
+        fresh = (affected.join(latest.join(counts, keys).drop("batch_time"), keys, "left")
+                 .withColumn("deleted", F.col("batch_id").isNull()))
+        upsert_partitions(fresh, silver_path, keys, {"board": F.col("target_table"),
+                                                     "bucket": key_bucket("player_id", buckets=SILVER_BUCKETS)})
+
+    return (stream.writeStream.foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+
+
+def read_board_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The silver table that :func:`board_latest` keeps below ``root``."""
+    return spark.read.parquet(f"{root}/board_latest").where("not deleted").drop("deleted", "board", "bucket")

@@ -17,6 +17,8 @@ CASES = [
     ('{"a": 1', False, None, None, None),
     ('{"a": 1} trailing', False, None, None, None),
     ('{"a": 1} {"b": 2}', False, None, None, None),
+    ('{"a": 1}]', False, None, None, None),
+    ('{"a": 1},5]', False, None, None, None),
     ("{}", True, "object", 0, False),
     ("[1, 2]", True, "array", None, False),
     ('[{"a": 1, "a": 1}]', True, "array", None, True),

@@ -80,13 +80,54 @@ def test_board_latest_over_many_micro_batches_and_a_restart(spark, sf_small, scr
     rest = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
             .option("recursiveFileLookup", "true").parquet(f"{src}/part[012]"))
     ps.run_to_end(ps.board_latest(rest, root, ckpt, as_of))
-    got = spark.read.parquet(f"{root}/board_latest").drop("bucket")
+    got = ps.read_board_latest(spark, root)
     want = analytics.board_latest_upsert(spark, sf_small)
     cols = sorted(want.columns)
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in want.select(*cols).collect())
 
 
+def _latest(spark, root):
+    return {(r.target_table, r.player_id): (r.batch_id, r.score, r.batches) for r in ps.read_board_latest(spark, root).collect()}
+
+
+def test_board_latest_follows_batches_and_refetches_of_one_day(spark, scratch):
+    """Two batches of one day in separate micro-batches; then a re-fetch that removes a player; then an older file."""
+    import datetime as dt
+
+    src, root, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    b1, b2, b0 = "run_20260101T0000_aa", "run_20260101T0600_bb", "run_20251231T0000_cc"
+    st = stats_body({"chess_daily": mode_stats()})
+
+    def batch(name, first_id, players, minutes):
+        body = board_body(**{c: [record(p, i + 1, score) for i, (p, score) in enumerate(players)]
+                             for c in ("daily", "live_rapid", "live_blitz")})
+        return [payload(first_id, name, "leaderboards", body, minutes=minutes),
+                payload(first_id + 1, name, "player_stats", st, entity="a", minutes=minutes)]
+
+    steps = [(batch(b1, 1, [(1, 900), (2, 800)], 0), {1: (b1, 900, 1), 2: (b1, 800, 1)}),
+             (batch(b2, 3, [(1, 950)], 360), {1: (b2, 950, 2), 2: (b1, 800, 1)}),
+             (batch(b1, 5, [(1, 910)], 700), {1: (b2, 950, 2)}),
+             (batch(b0, 7, [(3, 700)], -1440), {1: (b2, 950, 2), 3: (b0, 700, 1)})]
+    schema = payload_frame(spark, steps[0][0]).schema
+    for i, (rows, want) in enumerate(steps):
+        _land(spark, rows, src, f"p{i}")
+        ps.run_to_end(ps.board_latest(_stream(spark, src, schema), root, ckpt, dt.datetime(2026, 2, 1)))
+        got = _latest(spark, root)
+        assert {p: v for (t, p), v in got.items()} == want and len(got) == 3 * len(want), i
+
+
+def test_landing_keeps_rows_that_arrive_long_after_newer_ones(spark, scratch):
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    rows = [payload(i, "b1", "leaderboards", "{}", minutes=m) for i, m in ((1, 5000), (2, 9000), (3, 0))]
+    for i, row in enumerate(rows):
+        _land(spark, [row, row], src, f"p{i}")
+        ps.run_to_end(ps.dedup_payloads(_stream(spark, src, payload_frame(spark, rows).schema), out, ckpt))
+    _land(spark, rows, src, "again")
+    ps.run_to_end(ps.dedup_payloads(_stream(spark, src, payload_frame(spark, rows).schema), out, ckpt))
+    assert sorted(r.fetch_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
 def test_upsert_partitions_touches_only_incoming_partitions(spark, scratch):
     from pyspark.sql import functions as F
 
