@@ -35,6 +35,10 @@ INC_COLUMNS: list[tuple[str, str]] = [
 INC_TABLE = "the2014inc"
 
 
+# Text that a number column accepts.
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def inspect_csv(spark: SparkSession, path: str, show: int = 5) -> DataFrame:
     """Show ``show`` records of the CSV files under ``path`` and count files and records."""
     flagged = cl.with_record_flag(cl.read_lines(spark, path))
@@ -61,7 +65,8 @@ def typed_records(records: DataFrame, columns: list[tuple[str, str]] = INC_COLUM
         raw = F.col("_f")[i]
         value = F.when(raw != "", raw)
         if kind != "string":
-            value = value.try_cast(kind)
+            # Only plain numbers count: a cast would also take words like NaN and suffixes like 12d.
+            value = F.when(value.rlike(PLAIN_NUMBER), value).try_cast(kind)
         typed.append(F.when(F.col("reason").isNull(), value).alias(name))
     return df.select("file_name", "line_no", "line", "reason", *typed)
 

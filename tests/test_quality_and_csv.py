@@ -95,3 +95,11 @@ def test_epoch_text_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2023-11-14 22:13:20", "1969-12-31 23:59:59", "1970-01-01 00:00:05", None, None, None]
+
+
+def test_empty_first_field_and_words_that_cast_to_numbers(spark):
+    lines = [",Acme,City,S,I,NaN,12d,3,2001,M", "4,Bolt,City,S,I,Infinity,-1.5e1,3,2001,M"]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no int, line string")
+    a, b = wj.typed_records(df).orderBy("line_no").collect()
+    assert (a["rank"], a["name"], a["revenue"], a["growth"], a["reason"]) == (None, "Acme", None, None, None)
+    assert (b["rank"], b["revenue"], b["growth"]) == (4, None, -15.0)
