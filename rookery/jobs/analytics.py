@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from rookery import contracts as C
 from rookery.functions import json as jf
-from rookery.jobs.bronze import loaded_board_rows, loaded_stats_rows
+from rookery.jobs.bronze import loaded_board_rows, loaded_rows, loaded_stats_rows
 from rookery.jobs.common import scratch_warehouse
 from rookery.operators import payloads as pl
 from rookery.operators import series
 from rookery.operators.joins import checked_broadcast, materialize
 from rookery.operators.keys import dense_ids
+from rookery.plans.bronze import append_once
+from rookery.sinks.warehouse import Warehouse
 from rookery.sources.tables import read_table
 
 
@@ -229,15 +231,20 @@ def merge_latest(existing: DataFrame | None, incoming: DataFrame, keys: list[str
     return agg.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in order + values])
 
 
-def board_latest_upsert(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Silver table of every player's latest row per board, merged snapshot by snapshot."""
-    wh = scratch_warehouse(spark, "board_latest")
+def board_latest_upsert(spark: SparkSession, data_dir: str, as_of=None,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the loaded snapshots into the silver table of every player's latest row per board.
+
+    ``warehouse`` holds the table between runs; batches may come in any order
+    and more than once.  ``board_sightings`` keeps which batches a player was in.
+    """
+    wh = warehouse or scratch_warehouse(spark, "board_latest")
+    keys = ["target_table", "player_id"]
     rows = loaded_board_rows(spark, data_dir, as_of)
-    latest = merge_latest(wh.read("silver", "board_latest"), rows, ["target_table", "player_id"],
-                          ["batch_time", "batch_id"], LATEST_BOARD_VALUES)
-    batches = rows.groupBy("target_table", "player_id").agg(F.count_distinct("batch_id").alias("batches"))
-    table = latest.join(batches, ["target_table", "player_id"]).drop("batch_time")
-    wh.replace(table, "silver", "board_latest")
+    append_once(rows.select(*keys, "batch_id"), wh, "silver", "board_sightings", [*keys, "batch_id"])
+    latest = merge_latest(wh.read("silver", "board_latest"), rows, keys, ["batch_time", "batch_id"], LATEST_BOARD_VALUES)
+    batches = wh.read("silver", "board_sightings").groupBy(*keys).agg(F.count(F.lit(1)).alias("batches"))
+    wh.publish(latest.join(batches, keys), "silver", "board_latest")
     return wh.read("silver", "board_latest").select(
         "target_table", "player_id", "batch_id", "username", "score", "rank", "title",
         "account_status", "batches")
@@ -273,15 +280,22 @@ def merge_player_dimension(existing: DataFrame | None, incoming: DataFrame) -> D
                       "first_seen_at", "last_seen_at", F.col("_l.last_batch_id").alias("last_batch_id"))
 
 
-def player_dimension_upsert(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Current player dimension: latest profile per player id, with first and last sighting."""
-    wh = scratch_warehouse(spark, "player_dim")
-    profiles = player_batch_profiles(loaded_board_rows(spark, data_dir, as_of))
-    incoming = profiles.select("player_id", *PROFILE_COLUMNS, F.col("batch_time").alias("first_seen_at"),
-                               F.col("batch_time").alias("last_seen_at"), F.col("batch_id").alias("last_batch_id"))
-    existing = wh.read("silver", "player_dim")
-    dim = merge_player_dimension(materialize(existing) if existing is not None else None, incoming)
-    wh.replace(dim, "silver", "player_dim")
+def player_sightings(rows: DataFrame) -> DataFrame:
+    """Loaded board rows as dimension rows, one per player and batch."""
+    return player_batch_profiles(rows).select(
+        "player_id", *PROFILE_COLUMNS, F.col("batch_time").alias("first_seen_at"),
+        F.col("batch_time").alias("last_seen_at"), F.col("batch_id").alias("last_batch_id"))
+
+
+def player_dimension_upsert(spark: SparkSession, data_dir: str, as_of=None,
+                            warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the loaded players into the dimension: latest profile per id, first and last sighting.
+
+    ``warehouse`` holds the dimension between runs.
+    """
+    wh = warehouse or scratch_warehouse(spark, "player_dim")
+    incoming = player_sightings(loaded_board_rows(spark, data_dir, as_of))
+    wh.publish(merge_player_dimension(wh.read("silver", "player_dim"), incoming), "silver", "player_dim")
     return wh.read("silver", "player_dim").select(
         "player_id", "username", "player_name", "title", "country_api_url", "account_status",
         "avatar_url", "flair_code", "first_seen_at", "last_seen_at", "last_batch_id")
@@ -290,10 +304,8 @@ def player_dimension_upsert(spark: SparkSession, data_dir: str, as_of=None) -> D
 HISTORY_ATTRS = ["username", "title", "account_status", "country_api_url"]
 
 
-def player_dimension_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Validity intervals of each player's handle, title, status and country (type-2 history)."""
-    wh = scratch_warehouse(spark, "player_hist")
-    profiles = materialize(player_batch_profiles(loaded_board_rows(spark, data_dir, as_of)))
+def profile_versions(profiles: DataFrame) -> DataFrame:
+    """Validity intervals from one profile per player and batch; a change back opens a version too."""
     keys, order = ["player_id"], ["batch_time", "batch_id"]
     bucket = series.day_bucket(F.col("batch_time"))
     with_prev = series.with_previous(profiles, keys, order, HISTORY_ATTRS + ["batch_id"], bucket)
@@ -306,9 +318,29 @@ def player_dimension_history(spark: SparkSession, data_dir: str, as_of=None) ->
                                               F.col("batch_time").alias("valid_from"))
     nxt = starts.select("player_id", (F.col("version") - 1).alias("version"),
                         F.col("valid_from").alias("valid_to"))
-    hist = starts.join(nxt, ["player_id", "version"], "left").withColumn(
+    return starts.join(nxt, ["player_id", "version"], "left").withColumn(
         "is_current", F.col("valid_to").isNull())
-    wh.replace(hist, "silver", "player_history")
+
+
+def player_dimension_history(spark: SparkSession, data_dir: str, as_of=None,
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the loaded players into the type-2 history of handle, title, status and country.
+
+    ``warehouse`` holds the history between runs, and in ``player_profiles`` the
+    profile of each batch.  Only players of the incoming batches get their
+    intervals anew, from all their profiles, so a batch that comes late splits
+    an interval where it belongs.
+    """
+    wh = warehouse or scratch_warehouse(spark, "player_hist")
+    incoming = materialize(player_batch_profiles(loaded_board_rows(spark, data_dir, as_of))
+                           .select("player_id", "batch_id", "batch_time", *HISTORY_ATTRS))
+    append_once(incoming, wh, "silver", "player_profiles", ["player_id", "batch_id"])
+    touched = incoming.select("player_id").distinct()
+    versions = profile_versions(materialize(wh.read("silver", "player_profiles").join(touched, "player_id", "left_semi")))
+    stored = wh.read("silver", "player_history")
+    if stored is not None:
+        versions = versions.unionByName(stored.join(touched, "player_id", "left_anti"))
+    wh.publish(versions, "silver", "player_history")
     return wh.read("silver", "player_history").select(
         "player_id", "version", *HISTORY_ATTRS, "valid_from", "valid_to", "is_current")
 
@@ -363,12 +395,40 @@ def rating_daily_gold(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def board_stats_join(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Each loaded board row beside the same player's stats of the same batch and mode."""
-    boards = loaded_board_rows(spark, data_dir, as_of).select(
-        "batch_id", "target_table", "player_id", "score",
-        pl.normalize_handle(F.col("username")).alias("entity"))
-    stats = _mode(loaded_stats_rows(spark, data_dir, as_of)).select("batch_id", "entity", "mode", "last_rating")
+    boards, stats = loaded_rows(spark, data_dir, as_of)
+    boards = boards.select("batch_id", "target_table", "player_id", "score",
+                           pl.normalize_handle(F.col("username")).alias("entity"))
+    stats = _mode(stats).select("batch_id", "entity", "mode", "last_rating")
     board_of = F.create_map(*[F.lit(x) for kv in BOARD_OF_MODE.items() for x in kv])
     stats = stats.withColumn("target_table", board_of[F.col("mode")])
     out = boards.join(stats, ["batch_id", "target_table", "entity"])
     return out.select("batch_id", "target_table", "player_id", "entity", "score", "last_rating",
                       (F.col("score") - F.col("last_rating")).alias("gap"))
+
+
+def gold_player_profile(spark: SparkSession, data_dir: str, as_of=None,
+                        warehouse: Warehouse | None = None) -> DataFrame:
+    """Gold table with one row per leaderboard player: identity, country, places and own ratings.
+
+    A place is the player's latest on that board and a rating the latest of the
+    handle's stats; both are NULL where there is none.
+    """
+    wh = warehouse or scratch_warehouse(spark, "player_profile")
+    boards, stats = loaded_rows(spark, data_dir, as_of)
+    players = merge_player_dimension(None, player_sightings(boards))
+    latest = merge_latest(None, boards, ["target_table", "player_id"], ["batch_time", "batch_id"], ["rank"])
+    ranks = latest.groupBy("player_id").agg(
+        *[F.max(F.when(F.col("target_table") == t, F.col("rank"))).alias(f"{m}_rank") for m, t in BOARD_OF_MODE.items()])
+    newest = F.struct("batch_time", "batch_id")
+    ratings = _mode(stats).where("last_rating is not null").groupBy("entity").agg(
+        *[F.max_by("last_rating", F.when(F.col("mode") == m, newest)).alias(f"{m}_rating") for m in BOARD_OF_MODE])
+    countries = read_table(spark, data_dir, "countries").groupBy(F.col("code").alias("country_code")).agg(
+        F.min_by("name", "country_id").alias("country_name"))
+    out = (players.withColumns({"country_code": country_code(F.col("country_api_url")),
+                                "entity": pl.normalize_handle(F.col("username"))})
+           .join(checked_broadcast(countries), "country_code", "left")
+           .join(ranks, "player_id", "left").join(ratings, "entity", "left"))
+    wh.publish(out.select("player_id", "username", "title", "account_status", "country_name",
+                          *[f"{m}_rank" for m in BOARD_OF_MODE], *[f"{m}_rating" for m in BOARD_OF_MODE]),
+               "gold", "player_profile")
+    return wh.read("gold", "player_profile")

@@ -40,9 +40,16 @@ def loaded_board_rows(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 
 def loaded_stats_rows(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Rows a player-stats load on empty targets writes, with the batch time of each row."""
+    """Rows a player-stats load on empty targets writes, with their batch time and without serial ids."""
+    p, meta, _ = _inputs(spark, data_dir, as_of)
+    return b.chosen_stats_rows(p, meta)
+
+
+def loaded_rows(spark: SparkSession, data_dir: str, as_of=None) -> tuple[DataFrame, DataFrame]:
+    """The rows of both loads, leaderboards and player stats, from one pass over the metadata."""
     p, meta, as_of = _inputs(spark, data_dir, as_of)
-    return b.plan_stats_load(b.chosen_stats_rows(p, meta), as_of, {}, with_batch_time=True)
+    boards = b.board_rows(b.plan_board_load(p, meta, as_of).checked, as_of, with_batch_time=True)
+    return boards, b.chosen_stats_rows(p, meta)
 
 
 def leaderboard_bronze_load(spark: SparkSession, data_dir: str, as_of=None,

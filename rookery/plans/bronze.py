@@ -196,6 +196,17 @@ def stored_in_batches(stored: DataFrame | None, batches: DataFrame) -> DataFrame
     return stored.join(ids, "batch_id", "left_semi")
 
 
+def append_once(df: DataFrame, wh: Warehouse, layer: str, table: str, keys: list[str]) -> int:
+    """Append the rows whose ``keys`` (batch_id among them) the table does not hold yet.
+
+    NULL keys match NULL.  Running it again with the same rows adds nothing.
+    """
+    stored = stored_in_batches(wh.read(layer, table), df)
+    if stored is not None:
+        df = null_safe_join(df, stored.select(*keys), keys, "left_anti")
+    return wh.append(df, layer, table)
+
+
 def plan_board_load(payloads: DataFrame, meta: DataFrame, as_of: dt.datetime,
                     stored: DataFrame | None = None) -> BoardLoad:
     """Parse the chosen documents once, check every candidate, keep both for the writers."""
@@ -208,7 +219,9 @@ def plan_board_load(payloads: DataFrame, meta: DataFrame, as_of: dt.datetime,
 def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
     """Append loaded rows to the three board tables; quarantine and rejected categories aside.
 
-    The five writes read the same materialized frames and run as concurrent jobs.
+    Rows that an earlier run stored are neither loaded nor held back again, and
+    a finding is written once however often the load runs.  The five writes
+    read the same materialized frames and run as concurrent jobs.
     """
     rows = load.rows
 
@@ -219,14 +232,17 @@ def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
         # Partitioned by load date: time-bounded reads prune, history grows in new folders.
         return wh.append(part, BRONZE, table, partition_by=[d])
 
-    quarantine = load.checked.where("quarantined").select(
+    held_back = load.checked.where("quarantined and not key_reason <=> 'already_stored'")
+    quarantine = held_back.select(
         "fetch_id", "batch_id", "category", "target_table", "position", "player_id",
-        quarantine_reasons(load.checked).alias("reasons"), "elem_json")
+        quarantine_reasons(held_back).alias("reasons"), "elem_json")
     rejected = load.categories.where(F.col("reason").isNotNull()).select(
-        "fetch_id", "batch_id", "category", "reason")
+        "fetch_id", "batch_id", "category", "reason").dropDuplicates(["fetch_id", "category"])
     jobs = {t: (lambda t=t: write(t)) for t in C.BOARD_TABLES}
-    jobs["board_quarantine"] = lambda: wh.append(quarantine, BRONZE, "board_quarantine")
-    jobs["board_rejected_categories"] = lambda: wh.append(rejected, BRONZE, "board_rejected_categories")
+    jobs["board_quarantine"] = lambda: append_once(
+        quarantine, wh, BRONZE, "board_quarantine", ["batch_id", "fetch_id", "category", "position"])
+    jobs["board_rejected_categories"] = lambda: append_once(
+        rejected, wh, BRONZE, "board_rejected_categories", ["batch_id", "fetch_id", "category"])
     written = run_concurrently(jobs)
     return {t: written[t] for t in C.BOARD_TABLES}
 
@@ -316,7 +332,7 @@ def stored_stats(wh: Warehouse | None) -> tuple[dict[str, int], DataFrame | None
 
 
 def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
-                    stored: DataFrame | None = None, with_batch_time: bool = False) -> DataFrame:
+                    stored: DataFrame | None = None) -> DataFrame:
     """Stats rows not yet stored, with serial ids continuing from each table's maximum."""
     if stored is not None:
         stored = stored_in_batches(stored, rows)
@@ -324,9 +340,8 @@ def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
         rows = null_safe_join(rows, stored, ["target_table", "batch_id", "entity"], "left_anti")
     start = {t: maxima.get(t, 0) + 1 for t in C.STATS_TABLES.values()}
     with_ids = dense_ids(rows, "id", ["target_table"], ["batch_id", "entity"], start)
-    extra = ["batch_time"] if with_batch_time else []
     return with_ids.select("target_table", "id", "batch_id", "entity", *STATS_VALUE_COLUMNS,
-                           *as_of_columns(as_of), *extra)
+                           *as_of_columns(as_of))
 
 
 def write_stats_tables(loaded: DataFrame, wh: Warehouse, extra: list[str] = ()) -> dict[str, int]:
@@ -398,7 +413,7 @@ def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime,
     counts = gate.agg(F.count_if("admitted").alias("a"), F.count_if(~F.col("admitted")).alias("w")).first()
     if not counts["a"]:
         raise NoBatchAdmitted("no load batch has both document kinds usable")
-    wh.append(gate.where(~F.col("admitted")), BRONZE, "withheld_batches")
+    append_once(gate.where(~F.col("admitted")), wh, BRONZE, "withheld_batches", ["batch_id"])
 
     report = IngestReport(withheld_batches=int(counts["w"]))
 

@@ -9,6 +9,7 @@ query.  A ``prefix`` keeps the databases of independent runs apart.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -100,6 +101,18 @@ class Warehouse:
         counted.write.insertInto(name, overwrite=True)
         return int(obs.get.get("rows", 0))
 
+    def publish(self, df: DataFrame, layer: str, table: str) -> int:
+        """Write a new version of a table in whole, then point the view named ``table`` at it.
+
+        ``df`` may read the version before.  A run that fails leaves that one in
+        place, and readers never see a half-written table.  Earlier versions
+        stay stored until the owner of the warehouse drops them.
+        """
+        version = f"{table}_{uuid.uuid4().hex[:12]}"
+        written = self.replace(df, layer, version)
+        self.create_view(layer, table, f"SELECT * FROM {self.qualified(layer, version)}")
+        return written
+
     def create_view(self, layer: str, view: str, select_sql: str) -> str:
         """Create or replace a catalog view; it follows later changes of the tables it reads."""
         self.ensure_layer(layer)
