@@ -180,9 +180,16 @@ def contract_cast_violations(spark: SparkSession, data_dir: str, as_of=None) ->
     return checked.select("fetch_id", "category", "position", F.inline("cast_violations"))
 
 
-def required_nulls_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Missing values per board and NOT NULL column over all candidates (15 rows, zeros listed)."""
+def required_nulls_report(spark: SparkSession, data_dir: str, as_of=None,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Missing values per board and NOT NULL column over all candidates (15 rows, zeros listed).
+
+    The offending rows go to the table ``board_missing_values``, each once.
+    """
+    wh = warehouse or scratch_warehouse(spark, "required")
     checked = board_load(spark, data_dir, as_of).checked
+    b.append_once(required_null_rows(checked), wh, b.BRONZE, "board_missing_values",
+                  ["batch_id", "fetch_id", "category", "position"])
     missing = (checked.select("target_table", F.explode("required_missing").alias("column_name"))
                .groupBy("target_table", "column_name").agg(F.count(F.lit(1)).alias("null_rows")))
     grid = spark.createDataFrame(

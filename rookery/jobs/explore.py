@@ -29,8 +29,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_leaf_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player-stats document flattened to (dotted path, JSON value, JSON type)."""
-    docs = ex.usable_documents(payloads(spark, data_dir), pl.PLAYER_STATS).dropDuplicates(["fetch_id"])
-    return ex.document_leaves(docs.select("fetch_id", "doc"))
+    docs = ex.usable_documents(payloads(spark, data_dir), pl.PLAYER_STATS, keep_body=True).dropDuplicates(["fetch_id"])
+    return ex.document_leaves(docs.select("fetch_id", "doc", "body"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

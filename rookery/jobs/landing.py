@@ -131,22 +131,26 @@ def sample_payload_audit(spark: SparkSession, data_dir: str, fraction: float = 0
     return q.hash_sample(p, "fetch_id", fraction, seed).dropDuplicates(["fetch_id"])
 
 
+SKETCH_ITEMS = 10_000
+
+
 def approx_hot_entities(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
     """Players whose stats are fetched most often: the keys that make joins and writes skewed.
 
-    Counts per handle use partial aggregation, so the hottest key is combined
-    on every executor before the shuffle; only keys above ``min_share`` return.
+    After re-landed copies are dropped, one top-k sketch of fixed size counts
+    the handles.  It follows SKETCH_ITEMS of them at a time, which keeps the
+    counts of returned keys within 1%; it never counts a key too low, so every
+    key with at least ``min_share`` of the fetches returns.
     """
     stats = payloads(spark, data_dir).where(F.col("kind") == pl.PLAYER_STATS)
-    keyed = stats.select("fetch_id", pl.normalize_handle(F.col("entity")).alias("entity_key"))
-    counts = keyed.groupBy("entity_key").agg(F.count_distinct("fetch_id").alias("est_rows"))
-    total = counts.agg(F.sum("est_rows")).first()[0] or 0
-    if total == 0:
-        return counts.limit(0).select("entity_key", F.col("est_rows").cast("double"),
-                                      F.lit(0.0).alias("share"))
-    hot = counts.where(F.col("est_rows") >= F.lit(min_share * total))
-    return hot.select("entity_key", F.col("est_rows").cast("double").alias("est_rows"),
-                      (F.col("est_rows") / F.lit(float(total))).alias("share"))
+    # The sketch skips NULL: a missing handle becomes the empty text, every other one starts with a mark.
+    item = F.coalesce(F.concat(F.lit("="), pl.normalize_handle(F.col("entity"))), F.lit(""))
+    once = stats.select("fetch_id", item.alias("item")).dropDuplicates(["fetch_id"])
+    top = once.agg(F.expr(f"approx_top_k(item, {int(1 / min_share) + 1}, {SKETCH_ITEMS})").alias("top"),
+                   F.count(F.lit(1)).alias("total"))
+    rows = top.select("total", F.inline("top")).where(F.col("count") >= min_share * F.col("total"))
+    return rows.select(F.when(F.col("item") != "", F.expr("substr(item, 2)")).alias("entity_key"),
+                       F.col("count").cast("double").alias("est_rows"), (F.col("count") / F.col("total")).alias("share"))
 
 
 # ---------------------------------------------------------------------------

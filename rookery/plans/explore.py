@@ -16,7 +16,7 @@ from rookery.operators import leaderboards as lb
 from rookery.operators import payloads as pl
 
 
-def usable_documents(payloads: DataFrame, kind: str) -> DataFrame:
+def usable_documents(payloads: DataFrame, kind: str, keep_body: bool = False) -> DataFrame:
     """Responses of one kind with their parsed document, NULL unless usable.
 
     No filter on the parse result: a filter on a computed column would be
@@ -25,7 +25,7 @@ def usable_documents(payloads: DataFrame, kind: str) -> DataFrame:
     """
     df = payloads.where(F.col("kind") == kind).select(
         "fetch_id", "batch_id", "requested_at", "status", "body")
-    return pl.with_document(df).drop("body", "status", "usable")
+    return pl.with_document(df).drop("status", "usable", *([] if keep_body else ["body"]))
 
 
 def board_elements(payloads: DataFrame, categories: list[str] | None = None) -> DataFrame:
@@ -77,24 +77,28 @@ def document_leaves(docs: DataFrame, max_depth: int = 1000) -> DataFrame:
 
     Objects are opened one level per round; a round's frontier is
     checkpointed and the loop stops when no object is left, so any depth is
-    handled up to the nesting the JSON parser itself accepts.  Arrays stay whole.  A document in which two leaves share a path
-    gives one row with json_type ``collision`` instead.
+    handled up to the nesting the JSON parser itself accepts.  Arrays stay whole.
+    A number keeps the text it has in ``body`` (1200.0 stays 1200.0).  A document
+    in which two leaves share a path gives one row with json_type ``collision``
+    instead.
     """
     from rookery.operators.joins import materialize
 
-    frontier = docs.select("fetch_id", F.lit(None).cast("string").alias("path"), F.col("doc").alias("v"))
+    frontier = docs.select("fetch_id", F.lit(None).cast("string").alias("path"), F.col("doc").alias("v"),
+                           F.col("body").alias("text"))
     leaves = []
     for _ in range(max_depth):
         as_map = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-        step = materialize(frontier.select("fetch_id", "path", "v", as_map.alias("_m")))
+        step = materialize(frontier.select("fetch_id", "path", "v", "text", as_map.alias("_m")))
+        kind = json_type_name(F.col("v"))
+        value = F.when(kind == "number", F.coalesce("text", F.to_json("v"))).otherwise(F.to_json("v"))
         leaves.append(step.where(F.col("_m").isNull() & F.col("path").isNotNull())
-                      .select("fetch_id", "path", F.to_json("v").alias("value"),
-                              json_type_name(F.col("v")).alias("json_type")))
+                      .select("fetch_id", "path", value.alias("value"), kind.alias("json_type")))
         frontier = step.where(F.col("_m").isNotNull()).select(
-            "fetch_id", "path", F.explode("_m").alias("_k", "v"))
+            "fetch_id", "path", F.from_json("text", "map<string,string>").alias("_texts"), F.explode("_m").alias("_k", "v"))
         frontier = frontier.select(
             "fetch_id", F.when(F.col("path").isNull(), F.col("_k"))
-            .otherwise(F.concat_ws(".", "path", "_k")).alias("path"), "v")
+            .otherwise(F.concat_ws(".", "path", "_k")).alias("path"), "v", F.try_element_at("_texts", "_k").alias("text"))
         if frontier.limit(1).count() == 0:
             break
     else:

@@ -169,55 +169,36 @@ def fetch_errors_windowed(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 GATE_OUT = "batch_id string, lb_landed_at timestamp_ntz, stats_landed_at timestamp_ntz, admitted_at timestamp_ntz"
-GATE_STATE = "lb_first timestamp_ntz, stats_first timestamp_ntz, emitted boolean, last_seen timestamp_ntz"
-# How long a batch's state outlives its latest landing: re-fetches arrive hours to days later,
-# and an admitted batch must not be emitted again when one of them lands.
-GATE_RETENTION_MS = 30 * 24 * 3600 * 1000
+GATE_STATE = "lb_first timestamp_ntz, stats_first timestamp_ntz, emitted boolean"
 
 
 def _gate_state_fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    lb_first = stats_first = last_seen = None
-    emitted = False
+    first, emitted = {_LEADERBOARDS: None, _PLAYER_STATS: None}, False
     if state.exists:
-        lb_first, stats_first, emitted, last_seen = state.get
+        first[_LEADERBOARDS], first[_PLAYER_STATS], emitted = state.get
     for pdf in batches:
-        newest = pdf["landed_at"].max()
-        last_seen = newest if last_seen is None or newest > last_seen else last_seen
-        use = pdf[pdf["usable"]]
-        lb = use.loc[use["kind"] == _LEADERBOARDS, "landed_at"]
-        st = use.loc[use["kind"] == _PLAYER_STATS, "landed_at"]
-        if len(lb):
-            m = lb.min()
-            lb_first = m if lb_first is None or m < lb_first else lb_first
-        if len(st):
-            m = st.min()
-            stats_first = m if stats_first is None or m < stats_first else stats_first
+        for kind, landed_at in pdf[pdf["usable"]].groupby("kind")["landed_at"].min().items():
+            if kind in first and (first[kind] is None or landed_at < first[kind]):
+                first[kind] = landed_at
+    lb_first, stats_first = first[_LEADERBOARDS], first[_PLAYER_STATS]
     if not emitted and lb_first is not None and stats_first is not None:
         emitted = True
         yield pd.DataFrame([{"batch_id": key[0], "lb_landed_at": lb_first,
                              "stats_landed_at": stats_first,
                              "admitted_at": max(lb_first, stats_first)}])
-    state.update((lb_first, stats_first, emitted, last_seen))
-    # Event-time expiry, counted from the batch's own latest landing (never before the watermark).
-    last_ms = int(pd.Timestamp(last_seen).value // 1_000_000)
-    state.setTimeoutTimestamp(max(last_ms + GATE_RETENTION_MS, state.getCurrentWatermarkMs() + 1))
+    state.update((lb_first, stats_first, emitted))
 
 
-def gate_admission(stream: DataFrame, out_path: str, checkpoint: str,
-                   watermark: str = "1 day") -> StreamingQuery:
+def gate_admission(stream: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each batch once, as soon as both document kinds have landed usable.
 
-    A batch's state is kept until the watermark passes its latest landing by
-    the retention period, so later re-fetches of an admitted batch never emit
-    it again.
+    The state of a batch, two times and a flag, never expires: the second kind
+    may land months after the first, and a re-fetch of an admitted batch must
+    not emit it again.
     """
     rows = pl.with_usable(stream.select("batch_id", "kind", "status", "body", "landed_at")).drop("body")
-    rows = event_time(rows, "landed_at", "_landed_et").withWatermark("_landed_et", watermark)
     admitted = rows.groupBy("batch_id").applyInPandasWithState(
-        _gate_state_fn, GATE_OUT, GATE_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _gate_state_fn, GATE_OUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
     return (admitted.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
