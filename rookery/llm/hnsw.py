@@ -38,7 +38,8 @@ class Layer:
 
     def __init__(self, vectors: np.ndarray, stored: list[np.ndarray] | None = None):
         """Builds the graph, or takes the links of each layer that :meth:`stored` gave."""
-        self.vectors, self.size = vectors, min(len(vectors), TOP_LAYER)
+        # Searches enter through the layer above, so all of its vectors are linked first.
+        self.vectors, self.size = vectors, min(len(vectors), max(TOP_LAYER, len(vectors) // FAN_OUT))
         large = len(vectors) > TOP_LAYER
         self.above = Layer(vectors[:len(vectors) // FAN_OUT], stored and stored[1:]) if large else None
         if self.above is None:
@@ -82,7 +83,8 @@ class Layer:
 
     def connect(self, points: np.ndarray, ids: np.ndarray, cosines: np.ndarray) -> None:
         """Links the points to their best candidates, and those back to the points."""
-        out = self.choose(points, ids, cosines)
+        parts = np.array_split(np.arange(len(points)), len(points) // 512 + 1)
+        out = np.vstack([self.choose(points[p], ids[p], cosines[p]) for p in parts])
         self.links[points, :out.shape[1]] = out
         source, target = np.repeat(points, out.shape[1]), out.ravel()
         source, target = source[target >= 0], target[target >= 0]

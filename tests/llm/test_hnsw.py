@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from rookery.llm.hnsw import Layer, near_duplicate_vectors
 
@@ -30,10 +31,11 @@ def agreement(df, want):
     return found / true if true else 1.0, np.mean([got[i][1] == want[i][1] for i in want])
 
 
-def test_graph_search_finds_nearest():
+@pytest.mark.parametrize("each", [40, 100])  # 4,000 vectors enter through a scanned layer, 10,000 through a graph
+def test_graph_search_finds_nearest(each):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(100, 32))
-    v = np.repeat(centres, 40, axis=0) + 0.1 * rng.normal(size=(4000, 32))
+    v = np.repeat(centres, each, axis=0) + 0.1 * rng.normal(size=(100 * each, 32))
     v = rng.permutation((v / np.linalg.norm(v, axis=1, keepdims=True)).astype(np.float32))
     ids, _ = Layer(v).search(v[:300], 48)
     true = np.argsort(-(v[:300] @ v.T), axis=1)[:, :10]
