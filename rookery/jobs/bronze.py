@@ -110,10 +110,10 @@ def bronze_rerun_idempotent(spark: SparkSession, data_dir: str, as_of=None) -> D
 def incremental_batch_replay(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Load admitted batches one at a time, in batch order, each run appending to the last.
 
-    Batch order is earliest requested_at, then batch_id.  Ids are numbered in
-    one distributed pass in (batch order, entity) order, so each batch's ids
-    start one above what the earlier appends left; the rows are staged
-    partitioned by batch position and every append reads only its partition.
+    Batch order is earliest requested_at, then batch_id.  The rows are numbered
+    within their batch in one distributed pass and staged by batch position;
+    every append reads only its own partition and continues from the highest
+    id that its target tables hold by then.
     """
     wh = scratch_warehouse(spark, "replay")
     p, meta, as_of = _inputs(spark, data_dir, as_of)
@@ -121,13 +121,16 @@ def incremental_batch_replay(spark: SparkSession, data_dir: str, as_of=None) ->
     batches = rows.select("batch_id", "batch_time").distinct()
     batches = dense_ids(batches, "batch_seq", [], ["batch_time", "batch_id"])
     rows = rows.join(batches.select("batch_id", "batch_seq"), "batch_id")
-    numbered = dense_ids(rows, "id", ["target_table"], ["batch_seq", "entity"])
+    numbered = dense_ids(rows, "id", ["target_table", "batch_seq"], ["entity"])
     staged = numbered.select("target_table", "id", "batch_id", "entity", *b.STATS_VALUE_COLUMNS,
                              *b.as_of_columns(as_of), "batch_seq")
     wh.replace(staged, "staging", "stats_replay_input", partition_by=["batch_seq"])
     staged = wh.read("staging", "stats_replay_input")
-    for (seq,) in batches.select("batch_seq").orderBy("batch_seq").collect():
-        b.write_stats_tables(staged.where(F.col("batch_seq") == seq), wh, extra=["batch_seq"])
+    for (seq,) in batches.select("batch_seq").orderBy("batch_seq").toLocalIterator():
+        highest, _ = b.stored_stats(wh)
+        before = F.coalesce(*[F.when(F.col("target_table") == t, n) for t, n in highest.items()], F.lit(0))
+        batch = staged.where(F.col("batch_seq") == seq).withColumn("id", F.col("id") + before)
+        b.write_stats_tables(batch, wh, extra=["batch_seq"])
     out = b.read_stats_tables(wh, extra=["batch_seq"])
     return out.select("target_table", "id", "batch_seq", "batch_id", "entity", "last_rating",
                       "best_rating", "record_win", "record_loss", "record_draw")

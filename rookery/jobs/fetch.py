@@ -1,16 +1,22 @@
-"""Extraction job: issue the queued requests and return the landed rows."""
+"""Extraction job: issue the queued requests and land the responses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.session import run_folder
 from rookery.sources import http
-from rookery.sources.tables import read_table
+from rookery.sources.tables import read_table, table_path
 
 
-def fetch_payloads(spark: SparkSession, data_dir: str, partitions: int | None = None,
-                   transport: http.Transport = http.requests_transport) -> DataFrame:
-    """GET every queued request with the client header and a 10 s timeout; never raises."""
-    queued = read_table(spark, data_dir, "fetch_requests")
-    n = partitions or spark.sparkContext.defaultParallelism
-    return http.fetch_payloads(queued, partitions=n, transport=transport)
+def fetch_payloads(spark: SparkSession, data_dir: str, landing_dir: str | None = None,
+                   partitions: int | None = None, **options) -> DataFrame:
+    """GET every queued request once with the client header and a 10 s timeout; never raises.
+
+    The responses are added to the table ``api_payloads`` of ``landing_dir``, a
+    data folder that the load jobs read (by default a new one), and returned.
+    ``options`` go to :func:`rookery.sources.http.fetch_payloads`.
+    """
+    landing = table_path(landing_dir or run_folder(spark, "landing"), "api_payloads")
+    return http.land_responses(read_table(spark, data_dir, "fetch_requests"), landing,
+                               partitions=partitions or spark.sparkContext.defaultParallelism, **options)

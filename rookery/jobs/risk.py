@@ -1,12 +1,12 @@
 """Account-closure risk from leaderboard trajectories (Spark ML).
 
-Label: a player is *closed* when any of their leaderboard records shows a
-status starting with ``closed``.  Features describe the trajectory before
-that moment (or the whole history of players never closed), so the model
-cannot see the closure itself: snapshot count, span, score and rank trends
-(least-squares slopes per day), score volatility, mean rank and the number of
-boards.  All features are plain aggregations per player, so a player present
-in every snapshot is combined partially on every executor.
+Every two weeks, each player's last 30 days on the boards are described by
+snapshot count, span, score and rank trends (least-squares slopes per day),
+score volatility, mean rank and score, and the number of boards.  The label says
+whether a status starting with ``closed`` first shows in the two weeks that
+follow.  Windows are equally long for all players, so the length of a history
+tells nothing about the label.  All features are plain aggregations, combined
+partially on every executor.
 
 Players are split by a hash of their id: one in five is held out from
 training, and ``score_closure_risk`` returns the held-out flag with the scores
@@ -29,31 +29,42 @@ from rookery.sources.tables import payloads
 FEATURES = ["snapshots", "span_days", "score_slope", "rank_slope", "score_std", "mean_rank",
             "mean_score", "boards"]
 HOLDOUT_BUCKETS = 5
+WINDOW_DAYS, HORIZON_DAYS = 30, 14
 
 
 def closure_features(records: DataFrame) -> DataFrame:
-    """One row per player: trajectory features before any closure and the closure label."""
-    rec = records.where(F.col("player_id").isNotNull()).select(
-        "player_id", "category", "requested_at", "score", "rank",
-        F.coalesce(F.col("status").startswith("closed"), F.lit(False)).alias("is_closed"))
-    firsts = rec.groupBy("player_id").agg(
-        F.min(F.when(F.col("is_closed"), F.col("requested_at"))).alias("closed_at"))
-    before = (rec.join(firsts, "player_id")
-              .where(F.col("closed_at").isNull() | (F.col("requested_at") < F.col("closed_at"))))
-    days = days_since_epoch(F.col("requested_at"))
-    before = before.withColumn("day", days)
-    feats = before.groupBy("player_id").agg(
-        F.count_distinct("requested_at").cast("double").alias("snapshots"),
-        (F.max("day") - F.min("day")).alias("span_days"),
-        F.regr_slope(F.col("score").cast("double"), "day").alias("score_slope"),
-        F.regr_slope(F.col("rank").cast("double"), "day").alias("rank_slope"),
-        F.stddev_pop(F.col("score").cast("double")).alias("score_std"),
-        F.avg("rank").alias("mean_rank"),
-        F.avg("score").alias("mean_score"),
-        F.count_distinct("category").cast("double").alias("boards"))
-    labels = firsts.select("player_id", F.col("closed_at").isNotNull().cast("double").alias("label"))
-    out = feats.join(labels, "player_id")
-    return out.fillna(0.0, subset=FEATURES)
+    """One row per player and cutoff: FEATURES of the WINDOW_DAYS up to it, and the label.
+
+    Cutoffs lie HORIZON_DAYS apart.  ``label`` is 1 if the account is first
+    seen closed in the HORIZON_DAYS after the cutoff.  Players closed by then
+    and cutoffs whose horizon the records don't cover are left out.  Slopes are
+    taken per board, then averaged, so boards of different levels don't mix.
+    """
+    seen = materialize(records.where(F.col("player_id").isNotNull()).select(
+        "player_id", "category", days_since_epoch(F.col("requested_at")).alias("day"),
+        F.col("score").cast("double").alias("score"), F.col("rank").cast("double").alias("rank"),
+        F.coalesce(F.col("status").startswith("closed"), F.lit(False)).alias("is_closed")))
+    last_day = seen.agg(F.max("day")).first()[0]
+    # A record counts for each cutoff from its own day to WINDOW_DAYS later, three at most.
+    steps = F.sequence(F.ceil(F.col("day") / HORIZON_DAYS), F.ceil((F.col("day") + WINDOW_DAYS) / HORIZON_DAYS) - 1)
+    in_windows = (seen.select("*", F.explode(steps).alias("_step"))
+                  .withColumn("cutoff", (F.col("_step") * HORIZON_DAYS).cast("int"))
+                  .where(F.col("cutoff") + HORIZON_DAYS <= F.lit(last_day)))
+    boards = in_windows.groupBy("player_id", "cutoff", "category").agg(
+        F.count_distinct("day").alias("n"), F.min("day").alias("first"), F.max("day").alias("last"),
+        F.regr_slope("score", "day").alias("score_slope"), F.regr_slope("rank", "day").alias("rank_slope"),
+        F.stddev_pop("score").alias("score_std"), F.avg("rank").alias("rank"), F.avg("score").alias("score"))
+    features = boards.groupBy("player_id", "cutoff").agg(
+        F.max("n").cast("double").alias("snapshots"), (F.max("last") - F.min("first")).alias("span_days"),
+        F.avg("score_slope").alias("score_slope"), F.avg("rank_slope").alias("rank_slope"),
+        F.avg("score_std").alias("score_std"), F.avg("rank").alias("mean_rank"), F.avg("score").alias("mean_score"),
+        F.count(F.lit(1)).cast("double").alias("boards"))
+    closed = seen.where("is_closed").groupBy("player_id").agg(F.min("day").alias("closed_day"))
+    label = F.coalesce(F.col("closed_day") <= F.col("cutoff") + HORIZON_DAYS, F.lit(False)).cast("double")
+    return (features.join(closed, "player_id", "left")
+            .where(F.col("closed_day").isNull() | (F.col("closed_day") > F.col("cutoff")))
+            .select("player_id", F.date_from_unix_date("cutoff").alias("cutoff"), *FEATURES, label.alias("label"))
+            .fillna(0.0, subset=FEATURES))
 
 
 def logistic_score(coefficients: list[float], intercept: float) -> Column:
@@ -98,9 +109,12 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
 
 
 def closure_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closure risk per leaderboard player, with the features, label and held-out flag."""
-    # One row per player: small, and read by every training iteration, so materialized once.
+    """Closure risk per leaderboard player and cutoff, with features, label and held-out flag.
+
+    ``holdout_auc`` is the ROC AUC over the held-out players, NULL where they hold one class only.
+    """
+    # One small row per player and cutoff, read by every training iteration, so materialized once.
     feats = materialize(closure_features(ex.exploded_records(payloads(spark, data_dir))))
-    scored, _auc = score_closure_risk(feats)
-    return scored.select("player_id", *FEATURES, F.col("label").cast("boolean").alias("closed"),
-                         "holdout", "risk")
+    scored, auc = score_closure_risk(feats)
+    return scored.select("player_id", "cutoff", *FEATURES, F.col("label").cast("boolean").alias("closed"),
+                         "holdout", "risk", F.lit(auc).cast("double").alias("holdout_auc"))

@@ -40,10 +40,10 @@ PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def inspect_csv(spark: SparkSession, path: str, show: int = 5) -> DataFrame:
-    """Show ``show`` records of the CSV files under ``path`` and count files and records."""
-    flagged = cl.with_record_flag(cl.read_lines(spark, path))
+    """Show ``show`` records of the CSV files under ``path``, with inferred types, and count files and records."""
     if show:
-        flagged.where("is_record").select("file_name", "line_no", "line").show(show, truncate=False)
+        cl.csv_scan(spark, path).show(show, truncate=False)
+    flagged = cl.with_record_flag(cl.read_lines(spark, path))
     return flagged.agg(F.count_distinct("file_name").alias("files"),
                        F.count_if("is_record").alias("total_rows"))
 

@@ -1,10 +1,9 @@
 """CSV files read line by line, with their file names and line numbers kept.
 
-A landed company-list file holds about a thousand records; each file is read
-as one unit (``wholetext``) so every physical line keeps its number, which the
-quarantine needs.  Files are the unit of parallelism.  A line never joins the
-next: a quote left open makes that one line malformed instead of swallowing
-the rest of the file.
+Files are read in blocks, so a large one is read by many tasks; a line's number,
+which the quarantine needs, is its place in its block plus the lines of the
+blocks before.  A line never joins the next: a quote left open makes that one
+line malformed instead of swallowing the rest of the file.
 
 Quoting follows the usual CSV rules: fields are split on commas outside double
 quotes, a doubled quote inside quotes is one quote, and white space around a
@@ -14,9 +13,11 @@ or a quote inside an unquoted field breaks the quoting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rookery.operators.joins import checked_broadcast, materialize
+
 # One field: a quoted string (doubled quotes inside) or text without commas or quotes.
 _QUOTED = '"(?:[^"]|"")*"'
 _PLAIN = '[^,"]*'
@@ -35,13 +36,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     file name comes from a ``file_name`` partition folder when the files are
     laid out that way, else from the file itself.
     """
-    raw = spark.read.text(path, wholetext=True)
+    raw = spark.read.text(path, lineSep="\n")
     name = F.col("file_name") if "file_name" in raw.columns else F.col("_metadata.file_name")
-    files = raw.select(name.alias("file_name"), F.col("value"))
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    # A final newline leaves an empty piece after it; being blank, it is never a record.
-    lines = lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    return lines
+    lines = materialize(raw.select(
+        name.alias("file_name"), F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_at")))
+    # One row per block of a file: how many lines lie before it, and where its own begin.
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    line_no = (F.col("_at") + F.col("_shift") + 1).cast("int")
+    return lines.join(checked_broadcast(blocks), ["_file", "_block"]).select("file_name", line_no.alias("line_no"), "line")
 
 
 def clean_line(line: Column) -> Column:

@@ -18,14 +18,19 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rookery.operators.keys import dense_ids
+from rookery.sources.tables import stored_or_none
 
 # Client identification sent with every request; the API refuses anonymous clients.
 DEFAULT_HEADERS = {"User-Agent": "rookery-loader (data engineering; contact: data-team@example.org)"}
 DEFAULT_TIMEOUT_S = 10.0
 
 FETCH_SCHEMA = (
-    "request_id bigint, batch_id string, kind string, entity string, url string, "
-    "status int, body string, error string, requested_at timestamp_ntz, fetched_at timestamp_ntz"
+    "fetch_id bigint, request_id bigint, batch_id string, kind string, entity string, url string, "
+    "status int, body string, error string, requested_at timestamp_ntz, fetched_at timestamp_ntz, "
+    "landed_at timestamp_ntz"
 )
 
 # A transport answers one GET: (session, url, headers, timeout) -> (status, body, error).
@@ -49,6 +54,10 @@ def requests_transport(session, url: str, headers: dict, timeout: float) -> tupl
     return resp.status_code, None, "http"
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _new_session():
     import requests
 
@@ -65,12 +74,13 @@ def fetch_partitions(transport: Transport, headers: dict, timeout: float,
                 for row in pdf.itertuples(index=False):
                     status, body, error = transport(session, row.url, headers, timeout)
                     out.append({
-                        "request_id": row.request_id, "batch_id": row.batch_id, "kind": row.kind,
+                        "fetch_id": row.fetch_id, "request_id": row.request_id, "batch_id": row.batch_id, "kind": row.kind,
                         "entity": row.entity, "url": row.url, "status": status, "body": body,
                         "error": error, "requested_at": row.requested_at,
-                        "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                        "fetched_at": _now(),
                     })
                 frame = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+                frame["landed_at"] = pd.Timestamp(_now())  # when the batch is handed to the writer
                 frame["status"] = frame["status"].astype("Int32")
                 yield frame
         finally:
@@ -83,13 +93,30 @@ def fetch_partitions(transport: Transport, headers: dict, timeout: float,
 def fetch_payloads(requests_df: DataFrame, partitions: int | None = None,
                    headers: dict | None = None, timeout: float = DEFAULT_TIMEOUT_S,
                    transport: Transport = requests_transport,
-                   session_factory: Callable[[], object] = _new_session) -> DataFrame:
-    """Issue every queued request once and return one landed row per request.
+                   session_factory: Callable[[], object] = _new_session, first_id: int = 1) -> DataFrame:
+    """One response row per queued request, numbered from ``first_id`` in request order.
 
-    ``partitions`` bounds the number of concurrent HTTP sessions.
+    ``partitions`` bounds the number of concurrent HTTP sessions.  Every action
+    on the result sends the requests; :func:`land_responses` does so once.
     """
     cols = requests_df.select("request_id", "batch_id", "kind", "entity", "url", "requested_at")
+    cols = dense_ids(cols, "fetch_id", [], ["requested_at", "request_id"])
+    cols = cols.withColumn("fetch_id", F.col("fetch_id") + F.lit(first_id - 1))
     if partitions:
         cols = cols.repartition(partitions)
     fn = fetch_partitions(transport, headers or DEFAULT_HEADERS, timeout, session_factory)
     return cols.mapInPandas(fn, FETCH_SCHEMA)
+
+
+def land_responses(requests_df: DataFrame, path: str, **options) -> DataFrame:
+    """Send every queued request, add the responses to the landing table at ``path`` and return them from there.
+
+    ``options`` are those of :func:`fetch_payloads`.  Ids continue from the
+    highest one landed before.  Only a task that fails and is run again repeats
+    its requests, and even then each lands once.
+    """
+    spark = requests_df.sparkSession
+    landed = stored_or_none(spark, path)
+    first_id = 1 + ((landed.agg(F.max("fetch_id")).first()[0] or 0) if landed is not None else 0)
+    fetch_payloads(requests_df, first_id=first_id, **options).write.mode("append").parquet(path)
+    return spark.read.parquet(path).where(F.col("fetch_id") >= first_id)

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rookery.operators import payloads as pl
 from rookery.operators.joins import materialize, null_safe_join
+from rookery.sources.tables import stored_or_none
 
 # Plain constants for the Python state function, which runs on executors.
 _LEADERBOARDS = pl.LEADERBOARDS
@@ -58,7 +58,7 @@ def land_new(batch: DataFrame, epoch: int, path: str) -> DataFrame:
     """
     spark = batch.sparkSession
     new = materialize(batch.dropDuplicates(["fetch_id"]).withColumn("landed_day", F.to_date("landed_at")))
-    stored = _read_or_none(spark, path)
+    stored = stored_or_none(spark, path)
     if stored is not None:
         # One value per day that the micro-batch touches; literals let the scan skip all other days.
         days = [r.landed_day for r in new.select("landed_day").distinct().collect()]
@@ -95,7 +95,7 @@ def upsert_partitions(rows: DataFrame, path: str, keys: list[str], partition: di
     spark = rows.sparkSession
     incoming = rows.select("*", *[e.alias(n) for n, e in partition.items()])
     incoming = materialize(incoming)
-    current = _read_or_none(spark, path)
+    current = stored_or_none(spark, path)
     out = incoming
     if current is not None:
         parts = incoming.select(*partition).distinct()
@@ -111,16 +111,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
-def _read_or_none(spark, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet; any other failure is raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def key_bucket(*cols: str, buckets: int = 64) -> F.Column:
     """Hash bucket of a key, for partitioning tables that are upserted by key."""
     return F.pmod(F.xxhash64(*cols), F.lit(buckets))
@@ -149,11 +139,14 @@ def fetch_errors_windowed(stream: DataFrame, out_path: str, checkpoint: str,
                           window: str = "1 hour", watermark: str = "2 hours") -> StreamingQuery:
     """Hourly error counts by type on fetch time; rows behind the watermark are dropped.
 
+    A response that landed several times counts once.  Its copies share the
+    fetch time, so they are remembered only until the watermark passes it.
     Windows are upserted as they change into a Parquet folder partitioned by
     day, rewriting only the days a micro-batch touched.
     """
     errors = (event_time(stream.where(F.col("error").isNotNull()), "fetched_at", "_fetched_et")
               .withWatermark("_fetched_et", watermark)
+              .dropDuplicates(["fetch_id", "_fetched_et"])
               .groupBy(F.window("_fetched_et", window).alias("w"), "error")
               .agg(F.count(F.lit(1)).alias("responses")))
     rows = errors.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import sys
+import uuid
 
+from helpers import board_body, mode_stats, record, stats_body
 from pyspark import cloudpickle
 
+from rookery import contracts as C
+from rookery.jobs import bronze
+from rookery.jobs.fetch import fetch_payloads
 from rookery.sources import http
 
 # The fake transport runs on executors, which cannot import this test module.
@@ -46,3 +52,31 @@ def test_requests_transport_maps_connection_failures():
     with requests.Session() as s:
         status, body, error = http.requests_transport(s, "http://127.0.0.1:9/none", {}, 2.0)
     assert (status, body, error) == (None, None, "connection")
+
+
+def test_fetched_responses_land_once_and_load(spark, scratch):
+    sent = f"{scratch}/sent"
+    os.makedirs(sent)
+    bodies = {"leaderboards": board_body(**{next(iter(C.BOARD_ROUTES)): [record(1, 1), record(2, 2)]}),
+              "stats": stats_body({"chess_daily": mode_stats()})}
+
+    def answer(session, url, headers, timeout):
+        name = url.rsplit("/", 1)[1]
+        open(f"{sent}/{name}-{uuid.uuid4().hex}", "w").close()
+        return 200, bodies[name], None
+
+    rows = [(7, "b1", "leaderboards", None, "https://api.example.test/leaderboards", T),
+            (8, "b1", "player_stats", "p1", "https://api.example.test/stats", T)]
+    (spark.createDataFrame(rows, "request_id bigint, batch_id string, kind string, entity string, url string, "
+                                 "requested_at timestamp_ntz").write.parquet(f"{scratch}/fetch_requests.parquet"))
+    landed = fetch_payloads(spark, str(scratch), f"{scratch}/landing", transport=answer, session_factory=list)
+    got = landed.orderBy("fetch_id").collect()
+    assert [(r.fetch_id, r.request_id) for r in got] == [(1, 7), (2, 8)]
+    assert all(r.requested_at < r.fetched_at <= r.landed_at for r in got)
+
+    written = {r.table_name: r.rows_written for r in bronze.bronze_ingest(spark, f"{scratch}/landing").collect()}
+    assert sum(written[t] for t in C.BOARD_TABLES) == 2 and written["kue_daily"] == 1
+    assert len(os.listdir(sent)) == 2
+
+    again = fetch_payloads(spark, str(scratch), f"{scratch}/landing", transport=answer, session_factory=list)
+    assert sorted(r.fetch_id for r in again.collect()) == [3, 4]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
-from rookery.jobs.risk import FEATURES, score_closure_risk
+from rookery.jobs.risk import FEATURES, closure_features, score_closure_risk
 
 
 def test_model_separates_planted_closures_on_held_out_players(spark):
@@ -24,3 +25,26 @@ def test_model_separates_planted_closures_on_held_out_players(spark):
     r = scored.first()["risk"]
     assert 0.0 <= r <= 1.0 and not math.isnan(r)
     assert scored.where("holdout").count() > 0
+
+
+def test_windows_and_labels_of_closures(spark):
+    # Made-up players, seen weekly on two boards of different levels; every third closes at some time.
+    start = dt.datetime(2026, 1, 1)
+    closing = {p: 30 + 7 * (p % 10) for p in range(0, 60, 3)}
+    rows = [(p, board, start + dt.timedelta(days=d), level + 2 * d, 100 - d,
+             "closed:abuse" if d >= closing.get(p, 1000) else "basic")
+            for p in range(60) for board, level in (("daily", 1000), ("live_blitz", 2000)) for d in range(0, 140, 7)]
+    records = spark.createDataFrame(
+        rows, "player_id bigint, category string, requested_at timestamp_ntz, score int, rank int, status string")
+    got = closure_features(records).collect()
+    last = start.date() + dt.timedelta(days=133)
+    closed_on = {p: min(r[2] for r in rows if r[0] == p and r[5] != "basic").date() for p in closing}
+    for r in got:
+        ahead = (closed_on[r.player_id] - r.cutoff).days if r.player_id in closed_on else 1000
+        assert ahead > 0 and r.label == (ahead <= 14) and (last - r.cutoff).days >= 14
+        if r.snapshots > 1:
+            assert abs(r.score_slope - 2) < 1e-9 and abs(r.rank_slope + 1) < 1e-9
+    assert sum(r.label for r in got) == len(closing)
+    # At any cutoff, players about to close have histories as long as all others.
+    for cutoff in {r.cutoff for r in got}:
+        assert len({(r.snapshots, r.span_days) for r in got if r.cutoff == cutoff}) == 1

@@ -157,3 +157,14 @@ def test_gate_never_emits_a_batch_twice_after_restarts(spark, scratch):
                   payload(5, "b1", "player_stats", st, entity="a", minutes=3 * 24 * 60 + 5)], src, "p3")
     ps.run_to_end(ps.gate_admission(_stream(spark, src, schema), out, ckpt))
     assert [r["batch_id"] for r in spark.read.parquet(out).collect()] == ["b1"]
+
+
+def test_error_windows_count_each_response_once(spark, scratch):
+    rows = [payload(i, "b1", "player_stats", None, entity="p", status=None, error=error, minutes=minutes)
+            for i, error, minutes in [(1, "timeout", 5), (2, "timeout", 20), (3, "http", 20), (4, "timeout", 70)]]
+    for n, part in enumerate([rows[:3], rows[:2] + rows[3:] * 2]):  # copies land in the same file and in a later one
+        payload_frame(spark, part).coalesce(1).write.parquet(f"{scratch}/in/{n}")
+    stream = ps.payload_stream(spark, f"{scratch}/in/*", schema=payload_frame(spark, rows).schema, max_files_per_trigger=1)
+    ps.run_to_end(ps.fetch_errors_windowed(stream, f"{scratch}/out", f"{scratch}/cp"))
+    got = {(r.window_start.hour, r.error): r.responses for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert got == {(0, "timeout"): 2, (0, "http"): 1, (1, "timeout"): 1}
