@@ -20,6 +20,9 @@ from rookery.operators.joins import checked_broadcast
 from rookery.session import run_folder
 from rookery.sources.tables import read_table
 
+# Documents with so much of their shingles in common count as near-duplicates.
+PERCENT_ALIKE = 80
+
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows of these ids; rows without an id stay."""
@@ -34,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, and one row of each id."""
-    single = without(docs, near_duplicates(docs).where("not kept").select("doc_id").distinct())
+    single = without(docs, near_duplicates(docs, PERCENT_ALIKE).where("not kept").select("doc_id").distinct())
     repeated = single.groupBy("doc_id").count().where("count > 1").select("doc_id")
     one_each = single.join(checked_broadcast(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return without(single, repeated).unionByName(one_each)

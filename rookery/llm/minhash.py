@@ -28,8 +28,9 @@ from rookery.operators.joins import checked_broadcast, materialize
 from rookery.sources.tables import read_table
 
 WORDS = 5
-BANDS, ROWS = 16, 6
-# Two documents are linked if PERCENT_LINKED of their union is common.
+# Of the pairs with 80 % in common, one in 3,000 agrees on no band.
+BANDS, ROWS = 20, 5
+# Two documents are linked if so much of their union is common, unless the caller says otherwise.
 PERCENT_LINKED = 85
 # Candidates of one hub that are compared in one block.
 BLOCK = 2_000
@@ -111,7 +112,7 @@ def _differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["hub", "doc_id", "hub_size", "size", "removed", "differ"])
 
 
-def clusters(hub_size: int, size: np.ndarray, removed: np.ndarray, differ: list[np.ndarray]) -> np.ndarray:
+def clusters(hub_size: int, size: np.ndarray, removed: np.ndarray, differ: list[np.ndarray], percent: int) -> np.ndarray:
     """Cluster number of each set, linked directly or through others; sets are given by their difference from a hub."""
     owner = np.repeat(np.arange(len(size)), [len(d) for d in differ])
     element, number = np.unique(np.concatenate(differ), return_inverse=True)
@@ -128,19 +129,19 @@ def clusters(hub_size: int, size: np.ndarray, removed: np.ndarray, differ: list[
             own = number[first[i]:first[i + 1]]
             shared = np.concatenate([owner_by[starts[e]:starts[e + 1]] for e in own] or [np.zeros(0, dtype=np.int64)])
             common = hub_size - removed[i] - removed + np.bincount(shared, minlength=len(size))
-            linked = np.flatnonzero(open_ & ((100 + PERCENT_LINKED) * common >= PERCENT_LINKED * (size[i] + size)))
+            linked = np.flatnonzero(open_ & ((100 + percent) * common >= percent * (size[i] + size)))
             open_[linked], label[linked] = False, root
             todo += linked.tolist()
     return label
 
 
-def _cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cluster(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Clusters of each run of rows with one hub and block; the hub takes part."""
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for (hub, one, two), group in groupby(rows, key=lambda r: r[:3]):
         _, _, _, ids, hub_size, size, removed, differ = zip(*group)
         label = clusters(hub_size[0], np.array([hub_size[0], *size]), np.array([0, *removed]),
-                         [np.zeros(0, dtype=np.uint64), *(np.frombuffer(d, dtype=np.uint64) for d in differ)])
+                         [np.zeros(0, dtype=np.uint64), *(np.frombuffer(d, dtype=np.uint64) for d in differ)], percent)
         several = np.bincount(label)[label] > 1
         if several.any():
             ids = np.array([hub, *ids])[several]
@@ -148,11 +149,12 @@ def _cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["doc_id", "cluster"])
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT_LINKED) -> DataFrame:
     """doc_id, n_shingles, component_id (smallest id reachable by links) and kept, for every row of ``docs``.
 
-    Needs doc_id and text; other columns are left out.  Null texts and texts
-    without words have no shingles and link with nothing.  Rows with equal sets
+    Two documents are linked if at least ``percent`` of their shingles' union is
+    common; from 80 on, hardly any link is missed.  Needs doc_id and text; other
+    columns are left out.  Null texts and texts without words have no shingles and link with nothing.  Rows with equal sets
     are linked, repeated rows too.  A row without id takes part in no link and
     is kept.
     """
@@ -178,7 +180,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     dealt = dealt.select("hub", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
                          "doc_id", "hub_size", "size", "removed", "differ")
     key = ["hub", "one", "two"]
-    linked = dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(_cluster, "doc_id long, cluster string")
+    linked = dealt.repartition(*key).sortWithinPartitions(*key).mapInArrow(
+        lambda batches: _cluster(batches, percent), "doc_id long, cluster string")
     components = bipartite_components(linked, "doc_id", "cluster").withColumnRenamed("doc_id", "first")
 
     labels = sets.select("set_key", "first").join(components, "first", "left").select(
@@ -190,4 +193,4 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents; one document of each is kept."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents"), PERCENT_LINKED)

@@ -6,12 +6,13 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 import rookery.llm.minhash as minhash
 from rookery.llm.minhash import near_duplicates, shingle_set, signature
 
 
-def true_components(texts: dict) -> tuple[dict, dict]:
+def true_components(texts: dict, percent: int = 85) -> tuple[dict, dict]:
     sets = {}
     for i, text in texts.items():
         words = (text or "").encode().lower().split()
@@ -24,7 +25,7 @@ def true_components(texts: dict) -> tuple[dict, dict]:
             if i not in label:
                 label[i] = root
                 todo += [j for j in ids if j not in label and sets[i]
-                         and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+                         and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
     return label, {i: len(s) for i, s in sets.items()}
 
 
@@ -67,7 +68,8 @@ def test_signatures_estimate_the_overlap():
     assert abs((signature(a) == signature(b)).mean() - true) < 0.2
 
 
-def test_real_documents(spark, data_root):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_real_documents(spark, data_root, percent):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
-    want, _ = true_components({r.doc_id: r.text for r in docs.collect()})
-    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == want
+    want, _ = true_components({r.doc_id: r.text for r in docs.collect()}, percent)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, percent).collect()} == want
