@@ -71,9 +71,6 @@ def fingerprint_of(text: str) -> str:
     hashes, places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     for start in range(0, max(1, len(codes) - K + 1), CHUNK):
         h, p = anchors(codes[start:start + CHUNK + K - 1])
-        if len(h) > 8 * SKETCH:  # only the smallest can stay; keep all equal ones for the first place
-            near = h <= np.partition(h, 8 * SKETCH)[8 * SKETCH]
-            h, p = h[near], p[near]
         hashes, places = np.concatenate([hashes, h]), np.concatenate([places, p + start])
         kept, first = np.unique(hashes, return_index=True)
         hashes, places = kept[:SKETCH], places[first[:SKETCH]]
