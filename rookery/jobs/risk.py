@@ -36,9 +36,9 @@ def closure_features(records: DataFrame) -> DataFrame:
     """One row per player and cutoff: FEATURES of the WINDOW_DAYS up to it, and the label.
 
     Cutoffs lie HORIZON_DAYS apart.  ``label`` is 1 if the account is first
-    seen closed in the HORIZON_DAYS after the cutoff.  Players closed by then
-    and cutoffs whose horizon the records don't cover are left out.  Slopes are
-    taken per board, then averaged, so boards of different levels don't mix.
+    seen closed in the HORIZON_DAYS after the cutoff, and null while the records
+    don't cover these days; the last cutoff takes in the newest records.  Players
+    closed by a cutoff are left out there.  Slopes are taken per board, then averaged, so boards of different levels don't mix.
     """
     seen = materialize(records.where(F.col("player_id").isNotNull()).select(
         "player_id", "category", days_since_epoch(F.col("requested_at")).alias("day"),
@@ -49,7 +49,7 @@ def closure_features(records: DataFrame) -> DataFrame:
     steps = F.sequence(F.ceil(F.col("day") / HORIZON_DAYS), F.ceil((F.col("day") + WINDOW_DAYS) / HORIZON_DAYS) - 1)
     in_windows = (seen.select("*", F.explode(steps).alias("_step"))
                   .withColumn("cutoff", (F.col("_step") * HORIZON_DAYS).cast("int"))
-                  .where(F.col("cutoff") + HORIZON_DAYS <= F.lit(last_day)))
+                  .where(F.col("cutoff") < F.lit(last_day) + HORIZON_DAYS))
     boards = in_windows.groupBy("player_id", "cutoff", "category").agg(
         F.count_distinct("day").alias("n"), F.min("day").alias("first"), F.max("day").alias("last"),
         F.regr_slope("score", "day").alias("score_slope"), F.regr_slope("rank", "day").alias("rank_slope"),
@@ -60,7 +60,8 @@ def closure_features(records: DataFrame) -> DataFrame:
         F.avg("score_std").alias("score_std"), F.avg("rank").alias("mean_rank"), F.avg("score").alias("mean_score"),
         F.count(F.lit(1)).cast("double").alias("boards"))
     closed = seen.where("is_closed").groupBy("player_id").agg(F.min("day").alias("closed_day"))
-    label = F.coalesce(F.col("closed_day") <= F.col("cutoff") + HORIZON_DAYS, F.lit(False)).cast("double")
+    label = F.when(F.col("cutoff") + HORIZON_DAYS <= F.lit(last_day),
+                   F.coalesce(F.col("closed_day") <= F.col("cutoff") + HORIZON_DAYS, F.lit(False)).cast("double"))
     return (features.join(closed, "player_id", "left")
             .where(F.col("closed_day").isNull() | (F.col("closed_day") > F.col("cutoff")))
             .select("player_id", F.date_from_unix_date("cutoff").alias("cutoff"), *FEATURES, label.alias("label"))
@@ -81,10 +82,13 @@ def logistic_score(coefficients: list[float], intercept: float) -> Column:
 
 
 def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, float | None]:
-    """Train on four in five players, score everyone; returns (scores, held-out ROC AUC)."""
+    """Train on four in five players, score everyone; returns (scores, held-out ROC AUC).
+
+    Rows without a label are scored only.
+    """
     holdout = F.pmod(F.xxhash64("player_id", F.lit(seed)), F.lit(HOLDOUT_BUCKETS)) == 0
     data = materialize(features.withColumn("holdout", holdout))
-    train = data.where(~F.col("holdout"))
+    train = data.where(~F.col("holdout") & F.col("label").isNotNull())
     counts = train.groupBy("label").count().collect()
     by_label = {r["label"]: r["count"] for r in counts}
     positives, negatives = by_label.get(1.0, 0), by_label.get(0.0, 0)
@@ -100,7 +104,7 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
     model = lr.fit(assembler.transform(train.withColumn("weight", weight)))
     risk = logistic_score(model.coefficients.toArray().tolist(), model.intercept)
     scored = materialize(data.withColumn("risk", risk))
-    held = scored.where("holdout")
+    held = scored.where("holdout and label is not null")
     auc = None
     if held.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label",
@@ -111,6 +115,7 @@ def score_closure_risk(features: DataFrame, seed: int = 7) -> tuple[DataFrame, f
 def closure_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closure risk per leaderboard player and cutoff, with features, label and held-out flag.
 
+    ``closed`` is NULL where the two weeks after the cutoff aren't over.
     ``holdout_auc`` is the ROC AUC over the held-out players, NULL where they hold one class only.
     """
     # One small row per player and cutoff, read by every training iteration, so materialized once.
