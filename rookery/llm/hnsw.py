@@ -3,7 +3,7 @@
 The vectors are dealt into shards, and each shard gets a graph.  All vectors
 are looked up in every shard by beam search, block by block.  Each block checks
 a sample of its lookups against a full scan and widens its beams until the
-sample's recall is right; lookups with more neighbours than a beam holds scan
+sample's recall is right, or scans the shard if no beam gets there; lookups with more neighbours than a beam holds scan
 the shard.  Links are confirmed by cosine in double precision and leave a task
 only as counts and clusters, never as pairs.
 """
@@ -28,6 +28,8 @@ SHARDS, SHARD = 4, 50_000
 QUERIES = 2_048
 LINKS, BUILD_BEAM, BEAM, WIDEST_BEAM = 24, 48, 24, 192
 RECALL = 0.99
+# Queries of a block that are scanned at a time, and queries with links that an audit needs.
+SCANNED, AUDITED = 64, 8
 # Vectors of a layer for each one in the layer above; a layer this small is scanned.
 FAN_OUT, TOP_LAYER = 16, 256
 _SLACK = 1e-4  # single-precision cosines are looked at again from COSINE - _SLACK on
@@ -156,14 +158,37 @@ def linked(layer: Layer, exact: np.ndarray, queries: np.ndarray, beam: int) -> l
     return [found[exact[found] @ query >= COSINE] for found, query in zip(out, queries)]
 
 
-def audited(layer: Layer, exact: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
-    """:func:`linked` with a beam wide enough that a sample of the queries finds RECALL of its true links."""
-    sample = np.arange(0, len(queries), max(1, len(queries) // 64))
-    true = (queries[sample] @ exact.T >= COSINE).sum()
+def audited(layer: Layer, exact: np.ndarray, queries: np.ndarray, itself: np.ndarray) -> list[np.ndarray]:
+    """:func:`linked` with a beam wide enough that sampled queries find RECALL of their true links on average.
+
+    ``itself`` is each query's own place in the layer, or -1; finding that says
+    nothing.  Each query with links counts alike, however many it has.  If no
+    beam is wide enough, or links are too rare for a sample, all are exact.
+    """
+    step = -(-len(queries) // SCANNED)
+    true: dict[int, np.ndarray] = {}
+
+    def scan(start: int) -> list[int]:
+        """Scans the layer for every ``step``-th query; those with links to others."""
+        sample = np.arange(start, len(queries), step)
+        true.update(zip(sample.tolist(), map(np.flatnonzero, queries[sample] @ exact.T >= COSINE)))
+        return [q for q in sample.tolist() if (true[q] != itself[q]).any()]
+
+    telling: list[int] = []
+    scanned = 0
+    while scanned < step and len(telling) < AUDITED:
+        telling += scan(scanned)
+        scanned += 1
+    others = [true[q][true[q] != itself[q]] for q in telling]
     beam = BEAM
-    while beam < WIDEST_BEAM and sum(map(len, linked(layer, exact, queries[sample], beam))) < RECALL * true:
+    while scanned < step and beam <= WIDEST_BEAM:
+        found = linked(layer, exact, queries[telling], beam)
+        if np.mean([np.isin(o, f).mean() for o, f in zip(others, found)]) >= RECALL:
+            return linked(layer, exact, queries, beam)
         beam *= 2
-    return linked(layer, exact, queries, beam)
+    for start in range(scanned, step):
+        scan(start)
+    return [true[q] for q in range(len(queries))]
 
 
 def _pack(name: str, with_graph: bool):
@@ -187,7 +212,9 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             exact = unit(raw.astype(np.float64))
             layer = Layer(exact.astype(np.float32), stored)
             own, _, query_raw = pickle.loads(queries.as_py())
-            found = audited(layer, exact, unit(query_raw.astype(np.float64)))
+            place = {v: i for i, v in enumerate(ids.tolist())}
+            itself = np.array([place.get(v, -1) for v in own.tolist()])
+            found = audited(layer, exact, unit(query_raw.astype(np.float64)), itself)
             label, n_links = np.arange(len(ids) + len(own)), np.zeros(len(own), dtype=np.int64)
             for q, near in enumerate(found):
                 near = near[ids[near] != own[q]]

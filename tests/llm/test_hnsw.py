@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from rookery.llm.hnsw import Layer, near_duplicate_vectors
+from rookery.llm.hnsw import Layer, audited, near_duplicate_vectors, unit
 
 
 def true_links(ids, vectors):
@@ -42,6 +42,26 @@ def test_graph_search_finds_nearest(each):
     assert np.mean([len(set(a) & set(b)) / 10 for a, b in zip(ids, true)]) > 0.97
 
 
+@pytest.mark.parametrize("reached", [0, 2000])
+def test_links_of_small_groups_count_beside_a_large_one(reached):
+    # Made-up vectors: a third in one group, the others in pairs; the graph's search reaches the large group only.
+    rng = np.random.default_rng(4)
+    pairs = np.repeat(rng.normal(size=(2000, 32)), 2, axis=0)
+    v = unit(np.vstack([np.tile(rng.normal(size=32), (2000, 1)), pairs]) + 0.01 * rng.normal(size=(6000, 32)))
+
+    class Partly(Layer):
+        def search(self, queries, beam):
+            cosines = queries @ self.vectors[:reached].T
+            ids = np.argsort(-cosines, axis=1)[:, :beam]
+            return ids, np.take_along_axis(cosines, ids, 1)
+
+    layer = Partly.__new__(Partly)
+    layer.vectors, layer.size = v.astype(np.float32), len(v)
+    asked = np.arange(0, 6000, 10)
+    found = audited(layer, v, v[asked], asked)
+    assert all(set(f) == set(np.flatnonzero(v @ v[q] >= 0.95)) for q, f in zip(asked, found))
+
+
 def test_real_vectors(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
     rows = df.collect()
