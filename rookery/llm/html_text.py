@@ -3,7 +3,8 @@
 Markup is stripped so that each block becomes a line, and what is known not to
 be article text leaves empty lines behind.  The text lengths of neighbouring
 lines are summed in a sliding window: article text shows as a surge of these
-sums, and a dive ends it.  The lines between are the main text.
+sums, and a dive ends it.  The lines between the first surge and the last dive
+are the main text.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql.types import StringType
 from rookery.sources.tables import read_table
 
 WINDOW = 3
-# Of the highest sum, what a surge must reach where no element marks the article.
-SURGE = 0.2
+# Of the highest sum, what a surge must reach where no element marks the article.  A line counts there as
+# PARAGRAPH characters at most, so that no long one hides the others.
+SURGE, PARAGRAPH = 0.2, 250
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = set("address article blockquote body br center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
              "hr li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 NEVER_TEXT = set("head script style template title".split())
@@ -35,14 +38,14 @@ _NAMES = re.compile(r"[a-z]+")
 
 
 class _Lines(HTMLParser):
-    """The page's blocks as lines: text, characters outside links, and whether it lies in an article element."""
+    """The page's blocks as lines: text, characters outside links or in a heading, and whether it lies in an article element."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.plain = self.links = self.articles = 0
-        self.skipped, self.depth = "", 0
+        self.skipped, self.depth, self.heading = "", 0, False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -72,6 +75,7 @@ class _Lines(HTMLParser):
             return
         if tag in BLOCKS:
             self.end_line()
+            self.heading = tag in HEADINGS
         self.articles += opens_article
         self.links += tag == "a"
 
@@ -83,6 +87,7 @@ class _Lines(HTMLParser):
             return
         if tag in BLOCKS:
             self.end_line()
+            self.heading = False
         if tag in ("article", "main"):
             self.articles = max(0, self.articles - 1)
         if tag == "a":
@@ -91,7 +96,7 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipped:
             self.parts.append(data)
-            if not self.links:
+            if self.heading or not self.links:
                 self.plain += len(data)
 
 
@@ -125,12 +130,15 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if any(inside and text for text, _, inside in lines):
         # All text in the article counts, links too, and any of it is a surge.
-        lengths, least = [len(text) if inside else 0 for text, _, inside in lines], 0.0
-    else:
-        lengths = [plain for _, plain, _ in lines]
-        sums = [sum(lengths[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(lengths))]
-        least = SURGE * max(sums, default=0)
-    return "\n".join(lines[i][0] for a, b in surges(lengths, least) for i in range(a, b) if lengths[i])
+        lengths = [len(text) if inside else 0 for text, _, inside in lines]
+        return "\n".join(lines[i][0] for a, b in surges(lengths, 0) for i in range(a, b) if lengths[i])
+    lengths = [plain for _, plain, _ in lines]
+    bounded = [min(n, PARAGRAPH) for n in lengths]
+    sums = [sum(bounded[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(lines))]
+    # A surge lasts until nothing but links or gaps is near, so short lines at its ends stay.
+    runs = [(a, b) for a, b in surges(lengths, 0) if max(sums[a:b]) > SURGE * max(sums)]
+    # Lines between surges belong to the text, such as a list of links in its midst.
+    return "\n".join(text for text, _, _ in lines[runs[0][0]:runs[-1][1]] if text) if runs else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ def test_pages_without_an_article_element():
     assert main_text(page) == f"{long.strip()}\nYes.\n{long.strip()}"
 
 
+def test_a_huge_paragraph_hides_no_others():
+    huge, short = "word " * 4000, "An ordinary paragraph of this made-up page, with some words. " * 5
+    links = "".join(f"<li><a href=/{i}>Link {i}</a></li>" for i in range(9))
+    title, see = "<h1><a href=/t>The title</a></h1>", "<p><a href=/s>See the other part</a></p>"
+    parts = [f"<p>{huge}</p>", *[f"<p>{short}</p>"] * 4, see, "<h2>More</h2>", *[f"<p>{short}</p>"] * 3]
+    page = f"<body><ul>{links}</ul>{title}{''.join(parts)}<ul>{links}</ul><p>Imprint</p></body>"
+    want = ["The title", huge.strip(), *[short.strip()] * 4, "See the other part", "More", *[short.strip()] * 3]
+    assert main_text(page).split("\n") == want
+
+
 def test_surges_end_at_dives():
     assert surges([0, 5, 0, 9, 0, 0, 0, 2, 0], 0) == [(1, 4), (7, 8)] and surges([], 0) == []
 
