@@ -26,10 +26,11 @@ from rookery.sources.tables import read_table
 
 # Labelled documents that the terms are chosen from and that serve as examples, at most.
 EXAMPLES = 20_000
-TERMS = 2_000
 OPENINGS = (4, 5, 6)
-# A term must be in this share of the toxic examples, and this many times as frequent there as in the others.
-LEAST_SHARE, LEAST_LIFT = 0.02, 4
+# A term must be in so many toxic examples, and this many times as frequent there as in the others.
+LEAST_FOUND, LEAST_LIFT = 3, 4
+# Terms found in so many toxic examples weigh half of what certain ones do: rare ones count, but don't outweigh others.
+HALF_SURE = 40
 NEIGHBOURS = 15
 BLOCK = 64
 THRESHOLD = 0.3
@@ -47,8 +48,8 @@ def _copy_key(tokens: list[str]) -> int:
     return min((hash(t) for t in zip(tokens, tokens[1:], tokens[2:], tokens[3:])), default=hash(tuple(tokens)))
 
 
-def choose_terms(examples: DataFrame) -> dict[str, int]:
-    """The terms, at most TERMS, that are far more frequent in toxic examples; each with a number.
+def choose_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """All terms that are far more frequent in toxic examples, rare ones too, numbered, and how sure each is (0 to 1).
 
     ``examples`` holds text and toxic.  Documents that look like copies of one
     another count once, or the chance words of a much-copied text would pass.
@@ -71,11 +72,12 @@ def choose_terms(examples: DataFrame) -> dict[str, int]:
     counts = materialize(counts)
     total = counts.where("term = ''").first()
     if total is None or not total.toxic:
-        return {}
+        return {}, np.zeros(0)
     lift = (F.col("toxic") / total.toxic) / ((F.col("clean") + 1) / (total.clean + 1))
-    best = (counts.where((F.col("term") != "") & (F.col("toxic") >= max(2, LEAST_SHARE * total.toxic)) & (lift >= LEAST_LIFT))
-            .orderBy(F.desc("toxic"), "term").limit(TERMS).collect())
-    return {r.term: i for i, r in enumerate(best)}
+    best = (counts.where((F.col("term") != "") & (F.col("toxic") >= LEAST_FOUND) & (lift >= LEAST_LIFT))
+            .orderBy(F.desc("toxic"), "term").collect())  # bounded by the examples' words
+    found = np.array([r.toxic for r in best], dtype=float)
+    return {r.term: i for i, r in enumerate(best)}, found / (found + HALF_SURE)
 
 
 def term_counts(docs: DataFrame, terms: dict[str, int]) -> DataFrame:
@@ -112,22 +114,29 @@ class BlockMaxIndex:
         term = np.concatenate([vectors[i][0] for i in self.order] or [np.zeros(0, np.int64)]).astype(np.int64)
         weight = np.concatenate([vectors[i][1] for i in self.order] or [np.zeros(0)])
         by = np.lexsort((place, term))
-        self.place, self.weight = place[by], weight[by]
+        self.place, self.weight, term = place[by], weight[by], term[by]
         self.blocks = len(vectors) // BLOCK + 1
-        self.starts = np.searchsorted(term[by] * self.blocks + self.place // BLOCK, np.arange(n_terms * self.blocks + 1))
-        self.most = np.zeros((n_terms, self.blocks))
-        np.maximum.at(self.most, (term[by], self.place // BLOCK), self.weight)
+        # A cell is a term's entries in one block; most terms are in few blocks.
+        cells, starts = np.unique(term * self.blocks + self.place // BLOCK, return_index=True)
+        self.block, self.starts = cells % self.blocks, np.append(starts, len(term))
+        self.most = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
+        self.first = np.searchsorted(cells, np.arange(n_terms + 1) * self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors with the highest cosine above 0, exactly, and their cosines; ties go to the first."""
-        bounds = weights @ self.most[terms]
+        cells = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms] or [np.zeros(0, np.int64)])
+        weights = np.repeat(weights, self.first[terms + 1] - self.first[terms])
+        by = np.argsort(self.block[cells], kind="stable")
+        cells, weights = cells[by], weights[by]
+        bounds = np.bincount(self.block[cells], weights * self.most[cells], minlength=self.blocks)
+        edges = np.searchsorted(self.block[cells], np.arange(self.blocks + 1))
         ids, scores = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(scores) == k and bounds[block] < scores[-1] - 1e-12:
                 break
             score = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                a, b = self.starts[t * self.blocks + block], self.starts[t * self.blocks + block + 1]
+            for c, w in zip(cells[edges[block]:edges[block + 1]], weights[edges[block]:edges[block + 1]]):
+                a, b = self.starts[c], self.starts[c + 1]
                 score[self.place[a:b] - block * BLOCK] += w * self.weight[a:b]
             hit = np.flatnonzero(score)
             hit = hit[self.order[block * BLOCK + hit] != without]
@@ -202,16 +211,17 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     chosen = materialize(chosen.select("doc_id", (F.col("toxic") > 0).alias("toxic")))  # bounded by ``examples``
     texts = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).join(F.broadcast(chosen), "doc_id")
-    terms = choose_terms(texts.select("text", "toxic"))
+    terms, sure = choose_terms(texts.select("text", "toxic"))
 
     counts = materialize(term_counts(docs, terms))
     n_docs = counts.count()
     idf = np.full(len(terms), np.log(1 + n_docs))
-    for r in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # at most TERMS rows
+    for r in counts.select(F.explode("terms").alias("term")).groupBy("term").count().collect():  # a row per chosen term
         idf[r.term] = np.log(1 + n_docs / r["count"])
+    weights = idf * sure
     known = counts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
     votes = spark.sparkContext.broadcast(
-        NeighbourVotes([r.doc_id for r in known], [r.toxic for r in known], [(r.terms, r.counts) for r in known], idf))
+        NeighbourVotes([r.doc_id for r in known], [r.toxic for r in known], [(r.terms, r.counts) for r in known], weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.bool_()), ("cosine", pa.float64())]))

@@ -34,6 +34,16 @@ def test_held_out_labels_are_predicted(spark, data_root):
     assert np.mean([(t > clean).mean() + (t == clean).mean() / 2 for t in toxic]) > 0.94
 
 
+def test_a_rare_insult_counts(spark):
+    # Made-up texts: 300 toxic examples share one insult, three others have a rare one of their own.
+    texts = [f"you vile person{i}" for i in range(300)] + [f"what a snollygoster said{i}" for i in range(4)] + [f"a fine day{i}" for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 304)) for i in range(len(texts)) if i != 303], "doc_id long, toxic int")
+    got = toxicity_scores(docs, labels).where("doc_id in (303, 1000)").orderBy("doc_id").collect()
+    assert got[0].predicted == 1 and {e.doc_id for e in got[0].evidence} <= {300, 301, 302} and got[0].evidence
+    assert got[1].predicted == 0
+
+
 def test_odd_rows_get_scores(spark):
     texts = [t for n in range(20) for t in (f"you vile rotter number{n}", f"a fine day number{n}", None, "", "vile vile")]
     docs = spark.createDataFrame([(i, t, 9.0) for i, t in enumerate(texts)], "doc_id long, text string, score double")
