@@ -20,8 +20,8 @@ WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _CUT = re.compile(f"(?<=[^{WHITE}])[{WHITE}]")
 _RUN = re.compile(f"[{WHITE}][ \n]")
-# Bytes of remembered words per generation; the generation before is kept too.
-CACHE_BYTES = 80_000_000
+# Bytes of words that a worker remembers.
+CACHE_BYTES = 160_000_000
 _ENTRY_BYTES = 200
 
 
@@ -52,8 +52,6 @@ class _Pieces:
     loaded; all other pieces, and all if no form fits, take the full call.
     """
 
-    FORMS = {"spaced": lambda space, word: ([space + word] if space == " " else [*space, word]),
-             "lower": lambda space, word: [word.lower()]}
     # Letters that lower-case and compose one by one; U+0130 does not.
     WORD = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([.,;:!?|]*)")
     TRIAL = [" Word", "\n\u00c9t\u00e9,", "stop...", " stra\u00dfe!", "\nin", " a|"]
@@ -65,15 +63,14 @@ class _Pieces:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.letters = _byte_letters()
-        self.marks: dict[str, list[int]] = {"": []}
-        self.form = None
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.around: dict[str, list[int]] = {"": []}
         want = self.full(self.TRIAL)
-        for form in self.FORMS.values():
-            self.form = form
-            if [self.word(p) for p in self.TRIAL] == want:
-                return
-        self.form = None
+        # The model expects words with the blank before them, or in small letters and without it.
+        for self.lower in (False, True):
+            self.direct = [self.word(p) for p in self.TRIAL] == want
+            if self.direct:
+                break
 
     def full(self, pieces: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -83,15 +80,18 @@ class _Pieces:
         if not found or len(piece) > 100:
             return None
         space, word, marks = found.groups()
-        if marks not in self.marks:
-            self.marks[marks] = self.full([marks])[0]
-        ids: list[int] = []
-        for part in self.form(space, word):
-            ids += [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-        return ids + self.marks[marks]
+        for part in (space, marks):
+            if part not in self.around and part != " ":
+                self.around[part] = self.full([part])[0]
+        word = word.lower() if self.lower else space.strip("\n") + word
+        word = word.replace(" ", self.letters[32]) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        ids = [t.id for t in self.model.tokenize(word)]
+        if space == "\n":
+            ids = self.around[space] + ids
+        return ids + self.around[marks] if marks else ids
 
     def ids(self, pieces: list[str]) -> list[list[int]]:
-        if self.form is None:
+        if not self.direct:
             return self.full(pieces)
         out = [self.word(p) for p in pieces]
         rest = [i for i, ids in enumerate(out) if ids is None]
@@ -101,34 +101,24 @@ class _Pieces:
 
 
 class _Memo:
-    """Values of words by the library; words not met for a generation are forgotten."""
+    """Values of words by the library, forgotten once they fill CACHE_BYTES."""
 
     def __init__(self, encode: Callable[[list[str]], list], piece: Callable[[str], str]):
         self.encode, self.piece = encode, piece
-        self.recent: dict = {}
-        self.older: dict = {}
+        self.known: dict = {}
         self.size = 0
 
     def values(self, words: set[str]) -> dict:
         """The value of every given word."""
-        found, new = {}, []
-        for w in words:
-            value = self.recent.get(w)
-            if value is None:
-                value = self.older.get(w)
-                if value is None:
-                    new.append(w)
-                    continue
-                self.recent[w] = value
-                self.size += len(w) + _ENTRY_BYTES
-            found[w] = value
+        found = dict(zip(words, map(self.known.get, words)))
+        new = [w for w, value in found.items() if value is None]
         if new:
             learnt = dict(zip(new, self.encode([self.piece(w) for w in new])))
             found |= learnt
-            self.recent |= learnt
             self.size += sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        if self.size > CACHE_BYTES:
-            self.older, self.recent, self.size = self.recent, {}, 0
+            if self.size > CACHE_BYTES:
+                self.known, self.size = {}, 0
+            self.known |= learnt
         return found
 
 
