@@ -17,6 +17,7 @@ broadcast only when their count is under a limit.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -216,9 +217,35 @@ def plan_board_load(payloads: DataFrame, meta: DataFrame, as_of: dt.datetime,
     return BoardLoad(checked=checked, categories=cats, as_of=as_of)
 
 
-def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
+def finding_writes(load: BoardLoad, wh: Warehouse) -> dict[str, Callable[[], int]]:
+    """The jobs that add what a load held back and rejected to the two side tables, each finding once."""
+    held_back = load.checked.where("quarantined and not key_reason <=> 'already_stored'")
+    quarantine = held_back.select(
+        "fetch_id", "batch_id", "category", "target_table", "position", "player_id",
+        quarantine_reasons(held_back).alias("reasons"), "elem_json")
+    rejected = load.categories.where(F.col("reason").isNotNull()).select(
+        "fetch_id", "batch_id", "category", "reason").dropDuplicates(["fetch_id", "category"])
+    return {
+        "board_quarantine": lambda: append_once(
+            quarantine, wh, BRONZE, "board_quarantine", ["batch_id", "fetch_id", "category", "position"]),
+        "board_rejected_categories": lambda: append_once(
+            rejected, wh, BRONZE, "board_rejected_categories", ["batch_id", "fetch_id", "category"]),
+    }
+
+
+def board_part(rows: DataFrame, table: str) -> DataFrame:
+    """The rows of one board table, with its own stamp names."""
+    d, t = C.board_stamp_names(table)
+    return (rows.where(F.col("target_table") == table).drop("target_table")
+            .withColumnRenamed("created_date", d).withColumnRenamed("created_time", t))
+
+
+def write_board_tables(load: BoardLoad, wh: Warehouse, partition_by: str | None = None) -> dict[str, int]:
     """Append loaded rows to the three board tables; quarantine and rejected categories aside.
 
+    The tables are partitioned by load date, so time-bounded reads prune and
+    history grows in new folders, or by the column ``partition_by``.
+
     Rows that an earlier run stored are neither loaded nor held back again, and
     a finding is written once however often the load runs.  The five writes
     read the same materialized frames and run as concurrent jobs.
@@ -226,24 +253,9 @@ def write_board_tables(load: BoardLoad, wh: Warehouse) -> dict[str, int]:
     rows = load.rows
 
     def write(table: str) -> int:
-        d, t = C.board_stamp_names(table)
-        part = (rows.where(F.col("target_table") == table).drop("target_table")
-                .withColumnRenamed("created_date", d).withColumnRenamed("created_time", t))
-        # Partitioned by load date: time-bounded reads prune, history grows in new folders.
-        return wh.append(part, BRONZE, table, partition_by=[d])
+        return wh.append(board_part(rows, table), BRONZE, table, partition_by=[partition_by or C.board_stamp_names(table)[0]])
 
-    held_back = load.checked.where("quarantined and not key_reason <=> 'already_stored'")
-    quarantine = held_back.select(
-        "fetch_id", "batch_id", "category", "target_table", "position", "player_id",
-        quarantine_reasons(held_back).alias("reasons"), "elem_json")
-    rejected = load.categories.where(F.col("reason").isNotNull()).select(
-        "fetch_id", "batch_id", "category", "reason").dropDuplicates(["fetch_id", "category"])
-    jobs = {t: (lambda t=t: write(t)) for t in C.BOARD_TABLES}
-    jobs["board_quarantine"] = lambda: append_once(
-        quarantine, wh, BRONZE, "board_quarantine", ["batch_id", "fetch_id", "category", "position"])
-    jobs["board_rejected_categories"] = lambda: append_once(
-        rejected, wh, BRONZE, "board_rejected_categories", ["batch_id", "fetch_id", "category"])
-    written = run_concurrently(jobs)
+    written = run_concurrently({t: (lambda t=t: write(t)) for t in C.BOARD_TABLES} | finding_writes(load, wh))
     return {t: written[t] for t in C.BOARD_TABLES}
 
 
@@ -344,14 +356,18 @@ def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
                            *as_of_columns(as_of))
 
 
-def write_stats_tables(loaded: DataFrame, wh: Warehouse, extra: list[str] = ()) -> dict[str, int]:
-    """Append to kue_<mode>; contract columns carry the mode prefix."""
+def stats_part(loaded: DataFrame, mode: str, extra: list[str] = ()) -> DataFrame:
+    """The rows of one stats table; contract columns carry the mode prefix."""
+    return loaded.where(F.col("target_table") == C.STATS_TABLES[mode]).select(
+        "batch_id", "entity", *extra,
+        *[F.col(c).alias(f"{mode}_{c}") for c in ["id"] + STATS_VALUE_COLUMNS + ["created_date", "created_time"]])
+
+
+def write_stats_tables(loaded: DataFrame, wh: Warehouse, extra: list[str] = (),
+                       partition_by: str | None = None) -> dict[str, int]:
+    """Append to kue_<mode>, partitioned by load date or by ``partition_by``."""
     def write(mode: str, table: str) -> int:
-        part = loaded.where(F.col("target_table") == table)
-        renamed = part.select("batch_id", "entity", *extra,
-                              *[F.col(c).alias(f"{mode}_{c}") for c in
-                                ["id"] + STATS_VALUE_COLUMNS + ["created_date", "created_time"]])
-        return wh.append(renamed, BRONZE, table, partition_by=[f"{mode}_created_date"])
+        return wh.append(stats_part(loaded, mode, extra), BRONZE, table, partition_by=[partition_by or f"{mode}_created_date"])
 
     return run_concurrently({t: (lambda m=m, t=t: write(m, t)) for m, t in C.STATS_TABLES.items()})
 
@@ -398,9 +414,12 @@ def touched_batches(payloads: DataFrame, since: dt.datetime) -> DataFrame:
 
 
 def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime,
-                  since: dt.datetime | None = None) -> IngestReport:
+                  since: dt.datetime | None = None, partition_by: str | None = None) -> IngestReport:
     """One load run: gate, shape, check and append all six bronze tables.
 
+    ``partition_by`` names the column that new tables are partitioned by
+    instead of the load date; with ``batch_id`` a batch can be corrected alone.
+
     Rows whose key is already stored are skipped, so rerunning after a partial
     or complete run only adds what is missing.  With ``since``, only batches
     with landings after that time are processed (an incremental run).  Raises
@@ -420,11 +439,11 @@ def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime,
     def load_stats() -> dict[str, int]:
         maxima, stored_keys = stored_stats(wh)
         stats = plan_stats_load(chosen_stats_rows(payloads, meta), as_of, maxima, stored_keys)
-        return write_stats_tables(stats, wh)
+        return write_stats_tables(stats, wh, partition_by=partition_by)
 
     def load_boards() -> dict[str, int]:
         board = plan_board_load(payloads, meta, as_of, stored_board_keys(wh))
-        return write_board_tables(board, wh)
+        return write_board_tables(board, wh, partition_by)
 
     # The two loads share only the metadata; they run as concurrent Spark jobs.
     for written in run_concurrently({"stats": load_stats, "boards": load_boards}).values():

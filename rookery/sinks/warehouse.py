@@ -90,6 +90,23 @@ class Warehouse:
         writer.saveAsTable(self.qualified(layer, table))
         return int(obs.get.get("rows", 0))
 
+    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, column: str, values: list[str]) -> int:
+        """Replace the partitions of ``values`` in ``column`` with the rows of ``df``; returns rows written.
+
+        Files of other partitions are not touched.  A partition without a row
+        in ``df`` is dropped.  ``df`` must not read the table.
+        """
+        name = self.qualified(layer, table)
+        counted, obs = self._counted(df.select(*self.spark.table(name).columns))
+        (counted.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+         .save(f"{self.root}/{self.database(layer)}.db/{table}"))
+        self.spark.sql(f"MSCK REPAIR TABLE {name} ADD PARTITIONS")
+        kept = {r[0] for r in df.select(column).distinct().collect()}  # at most ``values``
+        for value in set(values) - kept:
+            quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = '{quoted}')")
+        return int(obs.get.get("rows", 0))
+
     def overwrite_rows(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's rows but keep its definition (created on first use)."""
         self.ensure_layer(layer)
