@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rookery.jobs.common import as_timestamp, scratch_warehouse
+from rookery.plans import bronze as b
 from rookery.session import run_folder
+from rookery.sinks.warehouse import Warehouse
 from rookery.sources import http
 from rookery.sources.tables import read_table, table_path
 
@@ -20,3 +23,22 @@ def fetch_payloads(spark: SparkSession, data_dir: str, landing_dir: str | None =
     landing = table_path(landing_dir or run_folder(spark, "landing"), "api_payloads")
     return http.land_responses(read_table(spark, data_dir, "fetch_requests"), landing,
                                partitions=partitions or spark.sparkContext.defaultParallelism, **options)
+
+
+def fetch_land_load(spark: SparkSession, data_dir: str, as_of=None, warehouse: Warehouse | None = None, **options) -> DataFrame:
+    """The whole extraction run, from queued requests to six bronze tables; returns batches and rows written per table.
+
+    Requests are sent once, by :func:`fetch_payloads` with ``options``; the load
+    reads the landed rows alone.  A request that fails lands without a body and
+    stops nothing; if no batch has both document kinds, nothing is loaded.
+    """
+    wh = warehouse or scratch_warehouse(spark, "extraction")
+    landed = fetch_payloads(spark, data_dir, **options)
+    try:
+        written = b.bronze_ingest(landed, wh, as_timestamp(as_of) or b.default_as_of(landed), partition_by="batch_id").rows_written
+    except b.NoBatchAdmitted:
+        written = {}
+    run = landed.select("batch_id").distinct()
+    rows = [(t, wh.read(b.BRONZE, t).select("batch_id").distinct().join(run, "batch_id", "left_semi").count() if written.get(t) else 0,
+             written.get(t, 0)) for t in b.ALL_TABLES]
+    return spark.createDataFrame(rows, "table_name string, batches long, rows_written long")

@@ -7,8 +7,9 @@ raise: an HTTP error status, a refused connection or a timeout becomes a row
 with a NULL body and the error kind.  There is no retry here; retries are new
 queued requests.
 
-The transport is a parameter, so tests and replays can answer requests
-without a network.
+The transport is a parameter, so tests can answer requests without a network.
+A replay answers them from responses that were recorded before: each request is
+joined with its own recording, so nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from rookery.sources.tables import stored_or_none
 # Client identification sent with every request; the API refuses anonymous clients.
 DEFAULT_HEADERS = {"User-Agent": "rookery-loader (data engineering; contact: data-team@example.org)"}
 DEFAULT_TIMEOUT_S = 10.0
+# Characters of bodies that a task gathers before it hands them to the writer.
+HANDED_OVER = 32_000_000
 
 FETCH_SCHEMA = (
     "fetch_id bigint, request_id bigint, batch_id string, kind string, entity string, url string, "
@@ -54,6 +57,21 @@ def requests_transport(session, url: str, headers: dict, timeout: float) -> tupl
     return resp.status_code, None, "http"
 
 
+def replay_transport(recording, url: str, headers: dict, timeout: float) -> tuple:
+    """Answers a GET from its recording (status, body, error); without one it times out."""
+    if "User-Agent" not in headers:
+        return 403, None, "http"  # as the API does
+    if recording is None:
+        return None, None, "timeout"
+    return recording["status"], recording["body"], recording["error"]
+
+
+def recordings(responses: DataFrame) -> DataFrame:
+    """request_id and recording: the newest landed response to each request; copies count once."""
+    return responses.where("request_id is not null").groupBy("request_id").agg(
+        F.max_by(F.struct("status", "body", "error", "fetched_at"), F.struct("fetched_at", "fetch_id")).alias("recording"))
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -68,21 +86,31 @@ def fetch_partitions(transport: Transport, headers: dict, timeout: float,
                      session_factory: Callable[[], object]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         session = session_factory()
+
+        def landed(out: list[dict]) -> pd.DataFrame:
+            frame = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+            frame["landed_at"] = pd.Timestamp(_now())  # when the rows are handed to the writer
+            return frame.astype({"status": "Int32"})
+
         try:
             for pdf in batches:
-                out = []
+                out, size = [], 0
                 for row in pdf.itertuples(index=False):
-                    status, body, error = transport(session, row.url, headers, timeout)
+                    recording = getattr(row, "recording", None)
+                    through = recording if hasattr(row, "recording") else session
+                    status, body, error = transport(through, row.url, headers, timeout)
+                    size += len(body or "")
                     out.append({
                         "fetch_id": row.fetch_id, "request_id": row.request_id, "batch_id": row.batch_id, "kind": row.kind,
                         "entity": row.entity, "url": row.url, "status": status, "body": body,
                         "error": error, "requested_at": row.requested_at,
-                        "fetched_at": _now(),
+                        "fetched_at": recording["fetched_at"] if recording else _now(),
                     })
-                frame = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
-                frame["landed_at"] = pd.Timestamp(_now())  # when the batch is handed to the writer
-                frame["status"] = frame["status"].astype("Int32")
-                yield frame
+                    if size >= HANDED_OVER:
+                        yield landed(out)
+                        out, size = [], 0
+                if out:
+                    yield landed(out)
         finally:
             close = getattr(session, "close", None)
             if close:
@@ -93,15 +121,22 @@ def fetch_partitions(transport: Transport, headers: dict, timeout: float,
 def fetch_payloads(requests_df: DataFrame, partitions: int | None = None,
                    headers: dict | None = None, timeout: float = DEFAULT_TIMEOUT_S,
                    transport: Transport = requests_transport,
-                   session_factory: Callable[[], object] = _new_session, first_id: int = 1) -> DataFrame:
+                   session_factory: Callable[[], object] = _new_session, first_id: int = 1,
+                   recorded: DataFrame | None = None) -> DataFrame:
     """One response row per queued request, numbered from ``first_id`` in request order.
 
+    With ``recorded``, landed responses of an earlier run, a ``transport`` such
+    as :func:`replay_transport` gets the recording of each request instead of a
+    session, and answers keep the time at which they first came.
+
     ``partitions`` bounds the number of concurrent HTTP sessions.  Every action
     on the result sends the requests; :func:`land_responses` does so once.
     """
     cols = requests_df.select("request_id", "batch_id", "kind", "entity", "url", "requested_at")
     cols = dense_ids(cols, "fetch_id", [], ["requested_at", "request_id"])
     cols = cols.withColumn("fetch_id", F.col("fetch_id") + F.lit(first_id - 1))
+    if recorded is not None:
+        cols = cols.join(recordings(recorded), "request_id", "left")
     if partitions:
         cols = cols.repartition(partitions)
     fn = fetch_partitions(transport, headers or DEFAULT_HEADERS, timeout, session_factory)

@@ -12,7 +12,9 @@ from pyspark import cloudpickle
 
 from rookery import contracts as C
 from rookery.jobs import bronze
-from rookery.jobs.fetch import fetch_payloads
+from rookery.jobs.common import scratch_warehouse
+from rookery.jobs.fetch import fetch_land_load, fetch_payloads
+from rookery.plans import bronze as plans
 from rookery.sources import http
 
 # The fake transport runs on executors, which cannot import this test module.
@@ -80,3 +82,26 @@ def test_fetched_responses_land_once_and_load(spark, scratch):
 
     again = fetch_payloads(spark, str(scratch), f"{scratch}/landing", transport=answer, session_factory=list)
     assert sorted(r.fetch_id for r in again.collect()) == [3, 4]
+
+
+def test_extraction_from_recorded_responses(spark, data_root):
+    """The tables equal a load of the same responses, whatever the order of requests and answers."""
+    folder = os.path.join(data_root, "sf0.01")
+    recorded = spark.read.parquet(f"{folder}/api_payloads.parquet")
+    direct, wh = scratch_warehouse(spark, "direct"), scratch_warehouse(spark, "extraction")
+    as_of = dt.datetime(2026, 7, 2)
+    plans.bronze_ingest(recorded.where("request_id is not null"), direct, as_of)
+    report = fetch_land_load(spark, folder, as_of=as_of, warehouse=wh, recorded=recorded.orderBy("body"), partitions=3,
+                             transport=http.replay_transport).collect()
+    for read in (plans.read_board_tables, plans.read_stats_tables):
+        want = sorted(map(str, read(direct).drop("id").collect()))
+        assert want and sorted(map(str, read(wh).drop("id").collect())) == want
+    counts = {t: direct.read(plans.BRONZE, t).selectExpr("count(distinct batch_id)", "count(*)").first() for t in plans.ALL_TABLES}
+    assert {r.table_name: (r.batches, r.rows_written) for r in report} == {t: tuple(c) for t, c in counts.items()}
+
+
+def test_extraction_without_answers_loads_nothing(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    none = spark.read.parquet(f"{folder}/api_payloads.parquet").limit(0)
+    report = fetch_land_load(spark, folder, recorded=none, transport=http.replay_transport).collect()
+    assert len(report) == 6 and not any(r.batches or r.rows_written for r in report)
