@@ -385,7 +385,12 @@ def rating_history(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def rating_daily_gold(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Gold: per mode and day, the players fetched and their ratings (latest snapshot of the day)."""
-    hist = rating_series(spark, data_dir, as_of).withColumn("day", F.to_date("batch_time"))
+    return daily_ratings(loaded_stats_rows(spark, data_dir, as_of))
+
+
+def daily_ratings(stats: DataFrame) -> DataFrame:
+    """Per mode and day, the players of loaded stats rows and the extremes and mean of their latest ratings that day."""
+    hist = _mode(stats).where("last_rating is not null").withColumn("day", F.to_date("batch_time"))
     latest = hist.groupBy("entity", "mode", "day").agg(
         F.max_by("last_rating", F.struct("batch_time", "batch_id")).alias("last_rating"))
     return latest.groupBy("mode", "day").agg(

@@ -34,6 +34,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.fmt = fmt
+        self._versions: dict[tuple[str, str], list[str]] = {}  # written by this object, oldest first
 
     # -- names -------------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -122,12 +123,17 @@ class Warehouse:
         """Write a new version of a table in whole, then point the view named ``table`` at it.
 
         ``df`` may read the version before.  A run that fails leaves that one in
-        place, and readers never see a half-written table.  Earlier versions
-        stay stored until the owner of the warehouse drops them.
+        place, and readers never see a half-written table.  The version before
+        stays for readers that have opened it; older ones are dropped if this
+        warehouse object wrote them, else they are left to their owner.
         """
         version = f"{table}_{uuid.uuid4().hex[:12]}"
         written = self.replace(df, layer, version)
         self.create_view(layer, table, f"SELECT * FROM {self.qualified(layer, version)}")
+        versions = self._versions.setdefault((layer, table), [])
+        versions.append(version)
+        while len(versions) > 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, versions.pop(0))}")
         return written
 
     def create_view(self, layer: str, view: str, select_sql: str) -> str:
