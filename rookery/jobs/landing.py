@@ -121,6 +121,15 @@ def orders_source_freshness(spark: SparkSession, data_dir: str, as_of: dt.dateti
         "max_loaded_at", "age_seconds", "status")
 
 
+def source_freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which the staged orders or the landed responses were older than the 12/24 hour rule allows."""
+    orders = read_table(spark, data_dir, "staged_orders").select(
+        F.lit("orders").alias("source"), F.col("order_date").alias("event"), F.col("loaded_at").alias("loaded"))
+    responses = read_table(spark, data_dir, "api_payloads").where("status = 200").select(
+        F.col("kind").alias("source"), F.col("fetched_at").alias("event"), F.col("landed_at").alias("loaded"))
+    return q.stale_periods(orders.unionByName(responses), "event", "loaded", default_sources().get("orders").freshness)
+
+
 def sample_payload_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible random sample of landed responses for manual review.
 
@@ -203,3 +212,16 @@ SELECT k.kind, m.max_fetched_at,
             ELSE 'error' END AS status
 FROM k LEFT JOIN m ON k.kind = m.kind CROSS JOIN a
 """
+
+SOURCE_FRESHNESS_HISTORY_SQL = """
+WITH r AS (SELECT 'orders' AS source, order_date AS event, loaded_at AS ts FROM staged_orders
+           UNION ALL SELECT kind, fetched_at, landed_at FROM api_payloads WHERE status = 200),
+     l AS (SELECT source, ts, max(event) AS event FROM r WHERE event IS NOT NULL GROUP BY source, ts),
+     n AS (SELECT source, ts, lead(ts) OVER w AS until, max(event) OVER w AS newest FROM l WINDOW w AS (PARTITION BY source ORDER BY ts)),
+     p AS (SELECT source, 'warn' AS status, greatest(ts, newest + INTERVAL 12 HOUR) AS a, least(until, newest + INTERVAL 24 HOUR) AS b FROM n
+           WHERE until IS NOT NULL
+           UNION ALL SELECT source, 'error', greatest(ts, newest + INTERVAL 24 HOUR), until FROM n WHERE until IS NOT NULL),
+     s AS (SELECT *, CASE WHEN lag(b) OVER (PARTITION BY source, status ORDER BY a) = a THEN 0 ELSE 1 END AS starts FROM p WHERE a < b),
+     g AS (SELECT *, sum(starts) OVER (PARTITION BY source, status ORDER BY a) AS period FROM s)
+SELECT source, status, min(a) AS started_at, max(b) AS ended_at FROM g GROUP BY source, status, period
+"""

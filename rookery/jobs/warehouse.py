@@ -71,6 +71,37 @@ def typed_records(records: DataFrame, columns: list[tuple[str, str]] = INC_COLUM
     return df.select("file_name", "line_no", "line", "reason", *typed)
 
 
+def profile_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Type and fill of every column of the CSV files under ``path``, before table types are declared.
+
+    Columns are those of the first file's header; malformed records don't
+    count.  The type is the first of INT, BIGINT, DOUBLE and STRING that fits
+    all values.  Equal values of a column are counted first, so each is looked
+    at once and a column with few values moves few rows.
+    """
+    lines = cl.read_lines(spark, path)
+    first = lines.where("line_no = 1").orderBy("file_name").select(cl.split_fields(F.col("line")).alias("names")).first()
+    names = (first.names if first else None) or []
+    fields = cl.csv_records(lines).select(cl.split_fields(F.col("line")).alias("fields")).where(F.size("fields") == len(names))
+    values = (fields.select(F.posexplode("fields").alias("at", "text")).withColumn("text", F.when(F.col("text") != "", F.col("text")))
+              .groupBy("at", "text").agg(F.count(F.lit(1)).alias("n")))
+    text, held = F.col("text"), F.col("text").isNotNull()
+    whole = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))
+    kinds = values.select("*", held.alias("held"), text.rlike(PLAIN_NUMBER).alias("is_number"), whole.isNotNull().alias("is_long"),
+                          F.coalesce(whole.between(-2**31, 2**31 - 1), F.lit(False)).alias("is_int"))
+    found = kinds.groupBy("at").agg(
+        (F.when(F.count_if("held") == 0, "STRING").when(F.every(~F.col("held") | F.col("is_int")), "INT")
+         .when(F.every(~F.col("held") | F.col("is_long")), "BIGINT").when(F.every(~F.col("held") | F.col("is_number")), "DOUBLE")
+         .otherwise("STRING")).alias("inferred_type"),
+        F.sum(F.when(held, F.col("n")).otherwise(0)).alias("filled"), F.sum(F.when(held, 0).otherwise(F.col("n"))).alias("nulls"),
+        F.sum(F.when(held & ~F.col("is_number"), F.col("n")).otherwise(0)).alias("not_numeric"), F.count_if("held").alias("distinct_values"))
+    header = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "at int, column_name string")
+    counts = ["filled", "nulls", "not_numeric", "distinct_values"]
+    return header.join(found, "at", "left").select(
+        (F.col("at") + 1).alias("position"), "column_name", F.coalesce("inferred_type", F.lit("STRING")).alias("inferred_type"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
 def seed_load(spark: SparkSession, path: str, wh: Warehouse, table: str = INC_TABLE,
               layer: str = "staging") -> DataFrame:
     """Replace the staging table from the CSV files; malformed lines go to ``<table>_quarantine``."""

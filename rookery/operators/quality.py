@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rookery.contracts import Freshness
 from rookery.functions.time import ntz_literal
+from rookery.operators import series
 
 
 def check_unique(df: DataFrame, col: str, table_name: str | None = None) -> DataFrame:
@@ -65,3 +66,29 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     buckets = 1 << 30
     h = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(buckets))
     return df.where(h < F.lit(int(fraction * buckets)))
+
+
+def stale_periods(rows: DataFrame, event: str, loaded: str, rule: Freshness) -> DataFrame:
+    """source, status, started_at and ended_at: each unbroken period in which a source was too old.
+
+    At any moment a source's age is the time since its newest ``event`` loaded
+    by then.  Past ``rule.warn_after_s`` it is warn, past ``rule.error_after_s``
+    error.  ``rows`` holds source and the two times; rows without an event
+    don't count.  A source is followed from its first load to its last.
+    """
+    key, at = ["source"], ["loaded_at"]
+    loads = rows.where(F.col(event).isNotNull()).groupBy("source", F.col(loaded).alias("loaded_at")).agg(F.max(event).alias("event"))
+    newest = series.with_running_max(loads, key, at, "event", series.day_bucket(F.col("loaded_at")), "newest")
+    # Between two loads nothing changes but the age.
+    spans = series.with_previous(newest, key, at, ["loaded_at", "newest"], series.day_bucket(F.col("loaded_at"))).where("prev_loaded_at is not null")
+    warn, error = (F.timestamp_add("SECOND", F.lit(s), F.col("prev_newest")) for s in (rule.warn_after_s, rule.error_after_s))
+    since, until = F.col("prev_loaded_at"), F.col("loaded_at")
+    parts = spans.select("source", F.inline(F.array(
+        F.struct(F.lit("warn").alias("status"), F.greatest(since, warn).alias("started_at"), F.least(until, error).alias("ended_at")),
+        F.struct(F.lit("error").alias("status"), F.greatest(since, error).alias("started_at"), until.alias("ended_at"))))).where("started_at < ended_at")
+    # A load that leaves the status as it was doesn't end the period.
+    key, at, day = ["source", "status"], ["started_at"], series.day_bucket(F.col("started_at"))
+    joined = series.with_previous(parts, key, at, ["ended_at"], day)
+    new = ~F.col("prev_ended_at").eqNullSafe(F.col("started_at"))
+    return (series.with_running_count(joined, key, at, new, day, "period").groupBy("source", "status", "period")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")).drop("period"))

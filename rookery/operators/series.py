@@ -53,6 +53,18 @@ def with_running_count(df: DataFrame, keys: list[str], order: list[str], flag: C
         "_bucket", "_flag", "_within", "_before")
 
 
+def with_running_max(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` of the key up to and including this row."""
+    b = df.withColumn("_bucket", bucket)
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (b.groupBy(*keys, "_bucket").agg(F.max(value).alias("_most"))
+              .select(*keys, "_bucket", F.max("_most").over(wb).alias("_before")))
+    out = null_safe_join(b.withColumn("_within", F.max(value).over(w)), before, keys + ["_bucket"], "left")
+    return out.withColumn(name, F.greatest("_before", "_within")).drop("_bucket", "_within", "_before")
+
+
 def day_bucket(ts: Column) -> Column:
     """Bucket of a timestamp: its day."""
     return F.to_date(ts)

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from rookery.operators.joins import checked_broadcast, materialize
 
 # One field: a quoted string (doubled quotes inside) or text without commas or quotes.
-_QUOTED = '"(?:[^"]|"")*"'
-_PLAIN = '[^,"]*'
-_FIELD = f"[ \\t]*(?:{_QUOTED}|{_PLAIN})[ \\t]*"
-WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive quantifiers never go back, so fields of any length pass without recursion.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_PLAIN = '[^,"]*+'
+_FIELD = f"[ \\t]*+(?:{_QUOTED}|{_PLAIN})[ \\t]*+"
+WELL_QUOTED = f"^{_FIELD}(?:,{_FIELD})*+$"
 # Matched on a line with a comma put in front, so that an empty first field is a match too.
-FIELD_PATTERN = f',[ \\t]*({_QUOTED}|{_PLAIN})'
+FIELD_PATTERN = f',[ \\t]*+({_QUOTED}|{_PLAIN})'
 _TRAILING = "[\\r ]+$"
 _BLANK = "^\\s+|\\s+$"
 
