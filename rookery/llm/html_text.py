@@ -10,6 +10,7 @@ are the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -34,9 +35,37 @@ BESIDE_NAMES = set("ad ads advert advertisement adverts alert banner breadcrumb
                    "pagination popup promo recommended related replies search share sidebar signup social sponsor sponsored "
                    "subscribe toolbar widget".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Words that go with them in names such as "share-buttons"; a name with any other word may be a topic.
+PLACE_WORDS = set("area bar block bottom box btn button buttons col column container content feed form frame group header icons inner "
+                  "item items left link links list main mobile outer panel post posts right row section site slot small stories sticky "
+                  "text top unit wrap wrapper".split())
+# Elements with an optional end tag, and what ends them by opening beside them.
+_CELLS, _ROWS = set("td th".split()), set("tr tbody tfoot thead".split())
+ENDED_BY = {"p": (BLOCKS | set("aside dialog footer form header menu nav".split())) - _CELLS - _ROWS - {"br"},
+            "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"}, "optgroup": {"optgroup"},
+            **{t: _CELLS | _ROWS for t in _CELLS}, **{t: _ROWS for t in _ROWS}}
+# Elements whose own parts don't end those around them.
+HOLDERS = set("dl menu ol select table ul".split())
 _NAMES = re.compile(r"[a-z]+")
 
 
+def names_part_beside(names: str) -> bool:
+    """Whether a class, id or role names a part beside the article."""
+    words = [set(_NAMES.findall(name)) for name in names.lower().split()]
+    return any(w & BESIDE_NAMES and w <= BESIDE_NAMES | PLACE_WORDS for w in words)
+
+
+def end_implied(elements: list[str], tag: str) -> None:
+    """Drops those of the open ``elements`` that end because ``tag`` opens."""
+    ended = len(elements)
+    for i in range(len(elements) - 1, -1, -1):
+        if tag in ENDED_BY.get(elements[i], ()):
+            ended = i
+        if elements[i] in HOLDERS:
+            break
+    del elements[ended:]
+
+
 class _Lines(HTMLParser):
     """The page's blocks as lines: text, characters outside links or in a heading, and whether it lies in an article element."""
 
@@ -45,7 +74,9 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.plain = self.links = self.articles = 0
-        self.skipped, self.depth, self.heading = "", 0, False
+        self.heading = False
+        self.skipped: list[str] = []  # the open elements from one beside the article on
+        self.open: Counter[str] = Counter()  # those around them
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -57,22 +88,26 @@ class _Lines(HTMLParser):
         if tag in NEVER_TEXT or tag in BESIDE or tag == "header" and not self.articles:
             return True
         named = dict(attrs)
-        words = _NAMES.findall(" ".join(named.get(a) or "" for a in ("class", "id", "role")).lower())
+        names = " ".join(named.get(a) or "" for a in ("class", "id", "role"))
         return ("hidden" in named or named.get("aria-hidden") == "true" or tag not in ("html", "body", "article", "main")
-                and not BESIDE_NAMES.isdisjoint(words))
+                and names_part_beside(names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         opens_article = tag in ("article", "main")
         if self.skipped:
-            if not (opens_article or tag == "body"):  # these end a part that was never closed
-                self.depth += tag == self.skipped
+            end_implied(self.skipped, tag)
+            if opens_article or tag == "body":  # these end a part that was never closed
+                self.skipped = []
+            if self.skipped:
+                if tag not in VOID:
+                    self.skipped.append(tag)
                 return
-            self.skipped = ""
         if tag not in VOID and self.beside(tag, attrs):
             self.end_line()
             self.lines += [("", 0, False)] * WINDOW
-            self.skipped, self.depth = tag, 1
+            self.skipped = [tag]
             return
+        self.open[tag] += tag not in VOID
         if tag in BLOCKS:
             self.end_line()
             self.heading = tag in HEADINGS
@@ -81,10 +116,14 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                return
+            if tag in ENDED_BY or not self.open[tag]:
+                return
+            self.skipped = []  # the end of an element around it
+        self.open[tag] = max(0, self.open[tag] - 1)
         if tag in BLOCKS:
             self.end_line()
             self.heading = False

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+
+import pyarrow.parquet as pq
 
 from rookery.llm.html_text import extract_text, main_text, page_texts, surges
 
@@ -36,6 +39,26 @@ def test_a_huge_paragraph_hides_no_others():
     assert main_text(page).split("\n") == want
 
 
+def test_a_part_without_end_tag_hides_only_itself():
+    assert main_text('<article><p class="share">Share this<p>First paragraph.<p>Second paragraph.</article>') == "First paragraph.\nSecond paragraph."
+    assert main_text('<article><p class=share><b>Share<p>First.<div class=ad><p>Buy</article><p>Beside') == "First."
+    page = '<article><ul><li class="ad">Buy<ul><li>now</ul><li>Real item</ul><p>Text<table><tr><td class=ad>Buy<td>One<tr class=ad><td>Buy<tr><td>Two</table></article>'
+    assert main_text(page) == "Real item\nText\nOne\nTwo"
+    assert main_text('<article><ol><li class=ad>Buy</ol><p>After</article>') == "After"
+
+
+def test_names_of_topics_are_no_parts_beside():
+    page = '<article><section class="search-engine-history"><p>Kept.</p></section><div class="share-buttons">Share</div><div id=related_posts>More</div></article>'
+    assert main_text(page) == "Kept."
+
+
+def test_optional_end_tags_make_no_difference(data_root):
+    pages = pq.read_table(os.path.join(data_root, "sf0.01", "pages.parquet"))["html"].to_pylist()
+    optional = re.compile("</(p|li|dt|dd|td|th|tr|option)>", re.I)
+    assert sum(bool(optional.search(html)) for html in pages if html) > 100
+    assert all(main_text(optional.sub("", html)) == main_text(html) for html in pages if html)
+
+
 def test_surges_end_at_dives():
     assert surges([0, 5, 0, 9, 0, 0, 0, 2, 0], 0) == [(1, 4), (7, 8)] and surges([], 0) == []
 
