@@ -16,7 +16,7 @@ from rookery.llm.minhash import near_duplicates
 from rookery.llm.mixing import mix_documents
 from rookery.llm.packing import pack_documents
 from rookery.llm.toxicity import held_out, toxicity_scores
-from rookery.operators.joins import checked_broadcast
+from rookery.operators.joins import checked_broadcast, materialize
 from rookery.session import run_folder
 from rookery.sources.tables import read_table
 
@@ -26,12 +26,17 @@ PERCENT_ALIKE = 80
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows of these ids; rows without an id stay."""
-    return docs.join(checked_broadcast(ids), "doc_id", "left_anti")
+    return docs.join(checked_broadcast(materialize(ids)), "doc_id", "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the nearest labelled examples don't call toxic."""
+    """Documents that the nearest labelled examples don't call toxic.
+
+    All of them, unless there are examples of both kinds to tell them apart by.
+    """
     labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id"))
+    if labels.where("toxic is not null").select(F.col("toxic") > 0).distinct().count() < 2:
+        return docs
     return without(docs, toxicity_scores(docs, labels).where("predicted = 1").select("doc_id").distinct())
 
 
