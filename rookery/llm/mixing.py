@@ -33,10 +33,10 @@ PRIMES = [1_000_000_007, 998_244_353, 1_000_000_009, 999_999_937, 1_000_000_021]
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size (words; a null text has none) and a number of its own per row, stored."""
+    """doc_id, source, size (words; a null text has none) and _row, a number of its own per row unless given, stored."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "source").alias("_at"))
-                       .withColumn("_row", F.monotonically_increasing_id()))
+    row = "_row" if "_row" in docs.columns else F.monotonically_increasing_id().alias("_row")
+    return materialize(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "source").alias("_at"), row))
 
 
 def source_targets(sized: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3) -> DataFrame:
@@ -114,39 +114,41 @@ def mix_pieces(sized: DataFrame, sources: DataFrame, seed: int = 0, block: int =
 
 
 def mix_report(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document: doc_id, size, source_size, target of its source, and taken, the words that the mix takes.
+    """Per document: doc_id, size, source_size, target of its source, taken, the words that the mix takes, and shards.
 
     Needs doc_id, source and text; other columns are left out.  Null and empty
     texts have size 0 and are never taken; repeated rows count each; a null
-    source is a source.  The same rows and seed give the same mix.
+    source is a source.  The same rows and seed give the same mix.  ``shards``
+    are the output shards that the words go to, in order.
     """
-    sized = word_sizes(docs)
+    sized = word_sizes(docs.select("doc_id", "source", "text"))
     sources = materialize(source_targets(sized))
-    taken = mix_pieces(sized, sources, seed).groupBy("_row").agg(F.sum("words").alias("taken"))
+    taken = mix_pieces(sized, sources, seed).groupBy("_row").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards"))
     return (null_safe_join(sized.join(taken, "_row", "left"), checked_broadcast(sources), ["source"])
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+                    F.coalesce("shards", F.array().cast("array<long>")).alias("shards")))
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: a row per document and pass that takes any of its words.
 
     A pass that takes only some words of a document keeps those, with the white
-    space in front of each.  Needs one row per doc_id, which may be null once;
-    n_chars, if there, is counted anew.
+    space in front of each.  Every row of ``docs`` is a document of its own, also
+    with a repeated or null doc_id; columns may have any names.  n_chars, if
+    there, is counted anew.
     """
-    sized = word_sizes(docs)
+    numbered = materialize(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")))
+    sized = word_sizes(numbered.select("_doc.doc_id", "_doc.source", "_doc.text", "_row"))
     pieces = mix_pieces(sized, materialize(source_targets(sized)), seed)
     copies = pieces.groupBy("_row", "turn").agg(
-        F.first("doc_id").alias("doc_id"), F.sum("words").alias("_words"),
-        F.array_sort(F.collect_list(F.struct("first", "words"))).alias("_pieces"))
-    copies = copies.join(sized.select("_row", "size"), "_row").select("doc_id", "_words", "_pieces", "size")
-    words = F.split("text", WORD_END)
+        F.sum("words").alias("_words"), F.array_sort(F.collect_list(F.struct("first", "words"))).alias("_pieces"))
+    words = F.split("_doc.text", WORD_END)
     part = F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(words, p["first"].cast("int") + 1, p["words"].cast("int")))), "")
-    text = F.when(F.col("_words") == F.col("size"), F.col("text")).otherwise(part)
-    out = null_safe_join(docs, copies, ["doc_id"]).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast("long"))
-    return out.select(*docs.columns)
+    text = F.when(F.col("_words") == F.col("_size"), F.col("_doc.text")).otherwise(part).alias("_text")
+    out = (numbered.join(copies, "_row").join(sized.select("_row", F.col("size").alias("_size")), "_row").select("_doc", text))
+    new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
+    return out.select(*[new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,18 @@ def test_mixed_texts_hold_the_words_taken(docs):
     assert words == {i: r.taken for i, r in report.items() if r.taken}
 
 
+def test_rows_without_id_and_columns_of_any_name(spark):
+    # Made-up rows: two documents without id, one id twice, and columns named like those used inside.
+    texts = [(None, "a1 a2 a3"), (None, "b1 b2 b3 b4"), (7, "c1 c2"), (7, "d1 d2 d3")]
+    df = spark.createDataFrame([(i, t, "s", 0, n, "w", "x") for n, (i, t) in enumerate(texts)],
+                               "doc_id long, text string, source string, n_chars int, size int, words string, _row string")
+    mixed = mix_documents(df)
+    assert mixed.columns == df.columns
+    assert sorted((r.text, r["size"], r.n_chars) for r in mixed.collect()) == sorted((t, n, len(t)) for n, (_, t) in enumerate(texts))
+    report = mix_report(df).collect()
+    assert sum(r.taken for r in report) == 12 and all(r.shards == [0] for r in report)
+
+
 def test_shards_get_all_sources_and_nothing_comes_of_nothing(docs):
     sized = word_sizes(docs)
     shards = mix_pieces(sized, source_targets(sized), block=8).groupBy("shard").agg({"source": "count", "words": "sum"}).collect()
