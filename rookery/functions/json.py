@@ -213,3 +213,20 @@ def json_shape_udf(texts: pd.Series) -> pd.DataFrame:
         out.iat[i, 2] = top_keys
         out.iat[i, 3] = repeated
     return out
+
+
+# Starts a string that stands for a number, so that parsing keeps the number's text; U+FFFF is no character.
+NUMBER_MARK = '"\uffff'
+# What comes before a number: anything but digits, minus signs and quotes, and whole strings.  Nothing is tried twice.
+_PLAIN_TEXT = '[^"0-9-]*+'
+_BEFORE_NUMBER = f'{_PLAIN_TEXT}(?:"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"{_PLAIN_TEXT})*+'
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with each number, as written, in a string that starts with the mark."""
+    return F.regexp_replace(text, f"(?s)\\G({_BEFORE_NUMBER})(-?[0-9][0-9.eE+-]*+)", f'$1{NUMBER_MARK}$2"')
+
+
+def unmark_numbers(text: Column) -> Column:
+    """JSON text with the marked numbers as they were."""
+    return F.regexp_replace(text, f'{NUMBER_MARK}([^"]*+)"', "$1")

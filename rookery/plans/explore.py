@@ -78,27 +78,27 @@ def document_leaves(docs: DataFrame, max_depth: int = 1000) -> DataFrame:
     Objects are opened one level per round; a round's frontier is
     checkpointed and the loop stops when no object is left, so any depth is
     handled up to the nesting the JSON parser itself accepts.  Arrays stay whole.
-    A number keeps the text it has in ``body`` (1200.0 stays 1200.0).  A document
+    A number keeps the text it has in ``body`` (1.50 stays 1.50, 1e2 stays 1e2).  A document
     in which two leaves share a path gives one row with json_type ``collision``
     instead.
     """
     from rookery.operators.joins import materialize
 
-    frontier = docs.select("fetch_id", F.lit(None).cast("string").alias("path"), F.col("doc").alias("v"),
-                           F.col("body").alias("text"))
+    marked = F.when(F.col("doc").isNotNull(), jf.parse_document(jf.mark_numbers(F.col("body"))))
+    frontier = docs.select("fetch_id", F.lit(None).cast("string").alias("path"), marked.alias("v"))
     leaves = []
     for _ in range(max_depth):
         as_map = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-        step = materialize(frontier.select("fetch_id", "path", "v", "text", as_map.alias("_m")))
-        kind = json_type_name(F.col("v"))
-        value = F.when(kind == "number", F.coalesce("text", F.to_json("v"))).otherwise(F.to_json("v"))
+        step = materialize(frontier.select("fetch_id", "path", "v", as_map.alias("_m")))
+        text = F.to_json("v")
+        kind = F.when(text.startswith(jf.NUMBER_MARK), "number").otherwise(json_type_name(F.col("v")))
+        value = jf.unmark_numbers(text)
         leaves.append(step.where(F.col("_m").isNull() & F.col("path").isNotNull())
                       .select("fetch_id", "path", value.alias("value"), kind.alias("json_type")))
-        frontier = step.where(F.col("_m").isNotNull()).select(
-            "fetch_id", "path", F.from_json("text", "map<string,string>").alias("_texts"), F.explode("_m").alias("_k", "v"))
+        frontier = step.where(F.col("_m").isNotNull()).select("fetch_id", "path", F.explode("_m").alias("_k", "v"))
         frontier = frontier.select(
             "fetch_id", F.when(F.col("path").isNull(), F.col("_k"))
-            .otherwise(F.concat_ws(".", "path", "_k")).alias("path"), "v", F.try_element_at("_texts", "_k").alias("text"))
+            .otherwise(F.concat_ws(".", "path", "_k")).alias("path"), "v")
         if frontier.limit(1).count() == 0:
             break
     else:

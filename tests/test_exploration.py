@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from helpers import board_body, payload, payload_frame, record
+from pyspark.sql import functions as F
 
 from rookery.jobs import bronze, explore, landing
+from rookery.plans.explore import document_leaves
 from rookery.sinks.warehouse import Warehouse
 
 
@@ -43,3 +45,13 @@ def test_rows_without_required_values_are_listed_once(spark, scratch):
         ("daily_leaderboards", "rank"), ("daily_leaderboards", "score")}
     listed = wh.read("bronze", "board_missing_values").collect()
     assert sorted((r.player_id, r.required_missing) for r in listed) == [(2, ["rank"]), (3, ["score"])]
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up bodies: numbers in many forms, at every level, beside strings that look like them.
+    long = 'x\\" 1.0, \\\\' * 20_000
+    body = '{"a": 1.50, "b": {"c": 1e2, "d": [1.0, -0, "2.50", {"e": 3.10}], "5": "6.0"}, "f": "7.70: 8.80, \\" 9.90", "g": true, "h": "' + long + '", "i":-1.0E+5}'
+    df = spark.createDataFrame([(1, body)], "fetch_id long, body string").withColumn("doc", F.try_parse_json("body"))
+    got = {r.path: (r.value, r.json_type) for r in document_leaves(df).collect()}
+    assert got == {"a": ("1.50", "number"), "b.c": ("1e2", "number"), "b.d": ('[1.0,-0,"2.50",{"e":3.10}]', "array"), "b.5": ('"6.0"', "string"),
+                   "f": ('"7.70: 8.80, \\" 9.90"', "string"), "g": ("true", "boolean"), "h": (f'"{long}"', "string"), "i": ("-1.0E+5", "number")}
