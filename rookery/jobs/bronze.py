@@ -15,7 +15,7 @@ from rookery.operators.joins import materialize
 from rookery.operators.keys import dense_ids
 from rookery.operators.rows import keep_where
 from rookery.plans import bronze as b
-from rookery.sinks.warehouse import Warehouse
+from rookery.sinks.warehouse import TARGET_BYTES, Warehouse, run_concurrently
 from rookery.sources.tables import payloads
 
 
@@ -268,3 +268,19 @@ def board_quarantine_summary(spark: SparkSession, data_dir: str, as_of=None) ->
     reasons = checked.select("target_table", "batch_id", F.explode(b.quarantine_reasons(checked)).alias("reason"))
     return reasons.groupBy("target_table", "reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("batch_id").alias("batches"))
+
+
+def bronze_compaction(wh: Warehouse, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Pack the small files that appends left in the six bronze tables; returns rows and files per table.
+
+    Rows are sorted by batch, so reads of a batch skip most row groups.
+    """
+    def pack(table: str) -> tuple:
+        before, _ = wh.files(b.BRONZE, table)
+        wh.compact(b.BRONZE, table, ["batch_id", "player_id" if table in C.BOARD_TABLES else "entity"], target_bytes)
+        batches, rows = wh.read(b.BRONZE, table).agg(F.count_distinct("batch_id"), F.count(F.lit(1))).first()
+        return table, batches, rows, before, *wh.files(b.BRONZE, table)
+
+    packed = run_concurrently({t: (lambda t=t: pack(t)) for t in b.ALL_TABLES if wh.exists(b.BRONZE, t)})
+    return wh.spark.createDataFrame([packed.get(t, (t, 0, 0, 0, 0, 0)) for t in b.ALL_TABLES],
+                                    "table_name string, batches long, rows long, files_before long, files_after long, bytes_after long")

@@ -8,7 +8,9 @@ query.  A ``prefix`` keeps the databases of independent runs apart.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Size of the files that appended tables are packed into.
+TARGET_BYTES = 128 * 1024 * 1024
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -34,6 +38,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self.fmt = fmt
+        self._made: set[str] = set()  # table folders written by this object
+        self._replaced: list[tuple[str, dt.datetime]] = []  # folders that packed files took the place of
+        self._listing = threading.Lock()  # tables may be packed side by side
         self._versions: dict[tuple[str, str], list[str]] = {}  # written by this object, oldest first
 
     # -- names -------------------------------------------------------------
@@ -73,6 +80,8 @@ class Warehouse:
                partition_by: list[str] | None = None) -> int:
         """Append rows (creating the table on first use); returns rows written."""
         self.ensure_layer(layer)
+        if not self.exists(layer, table):
+            self._made.add(f"{self.root}/{self.database(layer)}.db/{table}")
         counted, obs = self._counted(df)
         writer = counted.write.format(self.fmt).mode("append")
         if partition_by:
@@ -119,6 +128,63 @@ class Warehouse:
         counted.write.insertInto(name, overwrite=True)
         return int(obs.get.get("rows", 0))
 
+    def files(self, layer: str, table: str) -> tuple[int, int]:
+        """Number and total bytes of the data files that hold the table's rows."""
+        file = self.read(layer, table).select("_metadata.file_path", "_metadata.file_size").distinct()
+        return tuple(file.agg(F.count(F.lit(1)), F.coalesce(F.sum("file_size"), F.lit(0))).first())
+
+    def compact(self, layer: str, table: str, order: list[str], target_bytes: int = TARGET_BYTES,
+                keep: dt.timedelta = dt.timedelta(days=1)) -> None:
+        """Pack a table's files into files of about ``target_bytes``, sorted by ``order``, without changing a row.
+
+        The packed files are written beside the old ones.  Then the catalog
+        entry moves to them in one step, so a reader sees all rows once at any
+        moment, and one that has started goes on with the old files.  These are
+        listed in ``replaced_files`` of the layer and kept for ``keep``; see
+        :meth:`remove_replaced`.  Only for tables without partitions, and while
+        no other job writes to the table.
+        """
+        name = self.qualified(layer, table)
+        df = self.read(layer, table)
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            raise ValueError(f"{name} has partitions")
+        rows, (_, size) = df.count(), self.files(layer, table)
+        number = max(1, size // target_bytes)
+        while True:  # packed rows take less room, so the second round, over fewer files, is mostly the last
+            folder = f"{self.root}/{self.database(layer)}.db/{table}_{uuid.uuid4().hex[:12]}"
+            self._made.add(folder)
+            df.repartitionByRange(number, *order).sortWithinPartitions(*order).write.format(self.fmt).save(folder)
+            df = self.spark.read.format(self.fmt).schema(df.schema).load(folder)
+            file = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+            fitting = max(1, (file.agg(F.sum("file_size")).first()[0] or 0) // target_bytes)
+            if fitting >= number:
+                break
+            number = fitting
+        if df.count() != rows:
+            raise RuntimeError(f"{name} changed while it was packed")
+        old = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        until = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + keep
+        self._replaced.append((old, until))
+        entry = self.spark.createDataFrame([(table, old, until)], "table_name string, path string, keep_until timestamp_ntz")
+        with self._listing:
+            self.append(entry, layer, "replaced_files")
+
+    def remove_replaced(self, now: dt.datetime | None = None) -> list[str]:
+        """Remove replaced files whose time is over; returns their folders.
+
+        Only folders that this object made: those of other runs are left to the
+        owner of the warehouse, who finds them in ``replaced_files``.
+        """
+        now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        over = [path for path, until in self._replaced if until <= now and path.removeprefix("file:") in self._made]
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for path in over:
+            folder = hadoop(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._replaced = [r for r in self._replaced if r[0] not in over]
+        return over
+
     def publish(self, df: DataFrame, layer: str, table: str) -> int:
         """Write a new version of a table in whole, then point the view named ``table`` at it.
 
