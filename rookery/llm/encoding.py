@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 # Unicode White_Space as a regular-expression set: what \s means to the tokenizers (Python's \s has four more).
 WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -21,7 +22,7 @@ _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _CUT = re.compile(f"(?<=[^{WHITE}])[{WHITE}]")
 _RUN = re.compile(f"[{WHITE}][ \n]")
 # Bytes of words that a worker remembers.
-CACHE_BYTES = 160_000_000
+CACHE_BYTES = 40_000_000
 _ENTRY_BYTES = 200
 
 
@@ -47,14 +48,14 @@ class _Pieces:
 
     Most pieces are a plain Latin word with white space before and punctuation
     after it.  For those the places where the tokenizer cuts are known, and its
-    BPE model is asked directly, which takes half the time of a full call.
+    BPE model is asked directly, which takes a fraction of a full call.
     Which form of a word the model expects is found by trial when the file is
     loaded; all other pieces, and all if no form fits, take the full call.
     """
 
-    # Letters that lower-case and compose one by one; U+0130 does not.
-    WORD = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([.,;:!?|]*)")
-    TRIAL = [" Word", "\n\u00c9t\u00e9,", "stop...", " stra\u00dfe!", "\nin", " a|"]
+    # Letters that lower-case and compose one by one (U+0130 does not), then ASCII punctuation.
+    WORD = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]{1,99})([!-/:-@\\[-`{-~]*)")
+    TRIAL = [" Word", "\n\u00c9t\u00e9,", "stop...", " stra\u00dfe!", "\nin", " a|", " end$$*", "it'"]
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
@@ -63,100 +64,81 @@ class _Pieces:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
-        self.around: dict[str, list[int]] = {"": []}
-        want = self.full(self.TRIAL)
+        self.tokenize, self.letters = self.tokenizer.model.tokenize, _byte_letters()
+        self.around: dict[str, list[int]] = {}
+        want = [self.full(p) for p in self.TRIAL]
         # The model expects words with the blank before them, or in small letters and without it.
         for self.lower in (False, True):
-            self.direct = [self.word(p) for p in self.TRIAL] == want
+            self.direct = True
+            self.direct = [self.ids(p) for p in self.TRIAL] == want
             if self.direct:
                 break
 
-    def full(self, pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def full(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
-    def word(self, piece: str) -> list[int] | None:
-        found = self.WORD.fullmatch(piece)
-        if not found or len(piece) > 100:
-            return None
+    def beside(self, part: str) -> list[int]:
+        """Ids of a newline or of punctuation next to a word."""
+        if part not in self.around:
+            self.around[part] = self.full(part)
+        return self.around[part]
+
+    def ids(self, piece: str) -> list[int]:
+        found = self.WORD.fullmatch(piece) if self.direct else None
+        if not found:
+            return self.full(piece)
         space, word, marks = found.groups()
-        for part in (space, marks):
-            if part not in self.around and part != " ":
-                self.around[part] = self.full([part])[0]
-        word = word.lower() if self.lower else space.strip("\n") + word
-        word = word.replace(" ", self.letters[32]) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-        ids = [t.id for t in self.model.tokenize(word)]
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        if space == " " and not self.lower:
+            word = self.letters[32] + word
+        ids = [t.id for t in self.tokenize(word)]
         if space == "\n":
-            ids = self.around[space] + ids
-        return ids + self.around[marks] if marks else ids
-
-    def ids(self, pieces: list[str]) -> list[list[int]]:
-        if not self.direct:
-            return self.full(pieces)
-        out = [self.word(p) for p in pieces]
-        rest = [i for i, ids in enumerate(out) if ids is None]
-        for i, ids in zip(rest, self.full([pieces[i] for i in rest])):
-            out[i] = ids
-        return out
-
-
-class _Memo:
-    """Values of words by the library, forgotten once they fill CACHE_BYTES."""
-
-    def __init__(self, encode: Callable[[list[str]], list], piece: Callable[[str], str]):
-        self.encode, self.piece = encode, piece
-        self.known: dict = {}
-        self.size = 0
-
-    def values(self, words: set[str]) -> dict:
-        """The value of every given word."""
-        found = dict(zip(words, map(self.known.get, words)))
-        new = [w for w, value in found.items() if value is None]
-        if new:
-            learnt = dict(zip(new, self.encode([self.piece(w) for w in new])))
-            found |= learnt
-            self.size += sum(map(len, new)) + _ENTRY_BYTES * len(new)
-            if self.size > CACHE_BYTES:
-                self.known, self.size = {}, 0
-            self.known |= learnt
-        return found
+            ids = self.beside(space) + ids
+        return ids + self.beside(marks) if marks else ids
+
+
+class _Memo(dict):
+    """Values of words; a missing one is learnt when it is looked up."""
+
+    def __init__(self, learn: Callable[[str], object]):
+        super().__init__()
+        self.learn, self.size = learn, 0
+
+    def __missing__(self, word: str) -> object:
+        value = self[word] = self.learn(word)
+        self.size += len(word) + _ENTRY_BYTES
+        return value
+
+    def trim(self) -> None:
+        """Forgets all words once they fill CACHE_BYTES."""
+        if self.size > CACHE_BYTES:
+            self.clear()
+            self.size = 0
 
 
 class WordEncoder:
     """Encodes texts with one tokenizer file; ``value`` turns a piece's ids into what is kept."""
 
     def __init__(self, path: str, value: Callable[[list[int]], object]):
-        pieces = _Pieces(path)
-
-        def encode(new: list[str]) -> list:
-            return list(map(value, pieces.ids(new)))
-
+        ids = _Pieces(path).ids
         # Keys of ``spaced`` leave out the space before a word; a word that starts a line keeps its newline.
-        self.spaced = _Memo(encode, lambda w: w if w[:1] == "\n" else " " + w)
-        self.plain = _Memo(encode, lambda w: w)
+        self.spaced = _Memo(lambda w: value(ids(w if w[:1] == "\n" else " " + w)))
+        self.plain = _Memo(lambda w: value(ids(w)))
 
-    def values(self, texts: list[str]) -> Iterator[Iterable]:
-        """Per text, the kept values of its pieces in order; new words of all texts are encoded together."""
-        split, spaced, plain = [], set(), set()
+    def values(self, texts: Iterable[str]) -> Iterator[Iterable]:
+        """Per text, the kept values of its pieces in order; to be used up before the next text is asked for."""
         for text in texts:
-            if not _RUN.search(text):
-                first, *words = text.replace("\n", " \n").split(" ")
-                spaced.update(words)
-                if first:
-                    plain.add(first)
-                split.append((first, words))
-            else:  # runs of white space: cut only in front of them
-                pieces = _PIECE.findall(text)
-                plain.update(pieces)
-                split.append((None, pieces))
-        in_spaced, in_plain = self.spaced.values(spaced), self.plain.values(plain)
-        for first, words in split:
-            if first is None:
-                yield map(in_plain.__getitem__, words)
-            elif first:
-                yield [in_plain[first], *map(in_spaced.__getitem__, words)]
-            else:
-                yield map(in_spaced.__getitem__, words)
+            self.spaced.trim()
+            self.plain.trim()
+            if _RUN.search(text):  # runs of white space: cut only in front of them
+                yield map(self.plain.__getitem__, _PIECE.findall(text))
+                continue
+            first, *words = text.replace("\n", " \n").split(" ")
+            values = map(self.spaced.__getitem__, words)
+            yield chain([self.plain[first]], values) if first else values
 
 
 @lru_cache(maxsize=4)

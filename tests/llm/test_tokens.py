@@ -26,7 +26,7 @@ ODD = [None, "", " ", "\n", "a", "  two  spaces ", "line\n\nbreaks\n \n x", "tab
 
 def random_texts(n: int) -> list[str]:
     rng = random.Random(5)
-    parts = ["the", "of", "Zü", "don't", " ", "  ", "\n", "\n\n", "\t", "7", "3.5", "|", "...", " ", "<|endoftext|>", "Σ", "'re"]
+    parts = ["the", "of", "Zü", "don't", "$$", "'", "_", "(x)", "~*", " ", "  ", "\n", "\n\n", "\t", "7", "3.5", "|", "...", " ", "<|endoftext|>", "Σ", "'re"]
     return ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(rng.randrange(60))) for _ in range(n)]
 
 
