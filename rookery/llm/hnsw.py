@@ -1,17 +1,16 @@
 """Near-duplicate embeddings by hierarchical navigable small-world graphs.
 
 The vectors are dealt into shards, and each shard gets a graph.  All vectors
-are looked up in every shard by beam search, block by block.  Each block checks
-a sample of its lookups against a full scan and widens its beams until the
-sample's recall is right, or scans the shard if no beam gets there; lookups with more neighbours than a beam holds scan
-the shard.  Links are confirmed by cosine in double precision and leave a task
-only as counts and clusters, never as pairs.
+are looked up in every shard by beam search, block by block.  Beams are widened
+until they find known neighbours of a sample of the shard, and the true links of
+a sample of each block; if no beam gets there, the block scans the shard, as do
+lookups with more neighbours than a beam holds.  Links are confirmed by cosine
+in double precision and leave a task only as counts and clusters, never as pairs.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +25,14 @@ COSINE = 0.95
 # At least so many shards; more where one would hold over SHARD vectors.
 SHARDS, SHARD = 4, 50_000
 QUERIES = 2_048
-LINKS, BUILD_BEAM, BEAM, WIDEST_BEAM = 24, 48, 24, 192
+LINKS, BUILD_BEAM, BEAM, WIDEST_BEAM = 24, 48, 48, 192
 RECALL = 0.99
-# Queries of a block that are scanned at a time, and queries with links that an audit needs.
-SCANNED, AUDITED = 64, 8
+# Vectors of a shard that are asked for as a test, and queries of a block whose links are checked.
+PROBES, AUDITED = 128, 16
+# Queries that search the graph or scan the shard together; more of them fall out of the processor's cache.
+SEARCHED, SCANNED = 256, 64
+# Blocks that are looked up in one copy of a graph.
+TOGETHER = 16
 # Vectors of a layer for each one in the layer above; a layer this small is scanned.
 FAN_OUT, TOP_LAYER = 16, 256
 _SLACK = 1e-4  # single-precision cosines are looked at again from COSINE - _SLACK on
@@ -146,7 +149,8 @@ def unit(raw: np.ndarray) -> np.ndarray:
 def linked(layer: Layer, exact: np.ndarray, queries: np.ndarray, beam: int) -> list[np.ndarray]:
     """Per query, the vectors with a cosine of COSINE or more that a search of this width finds."""
     single = queries.astype(np.float32)
-    ids, cosines = layer.search(single, beam)
+    parts = [layer.search(single[start:start + SEARCHED], beam) for start in range(0, len(single), SEARCHED)]
+    ids, cosines = map(np.vstack, zip(*parts))
     out = [i[c >= COSINE - _SLACK] for i, c in zip(ids, cosines)]
     full = [q for q, found in enumerate(out) if len(found) == min(beam, layer.size)]
     if full and beam < WIDEST_BEAM:
@@ -158,37 +162,46 @@ def linked(layer: Layer, exact: np.ndarray, queries: np.ndarray, beam: int) -> l
     return [found[exact[found] @ query >= COSINE] for found, query in zip(out, queries)]
 
 
-def audited(layer: Layer, exact: np.ndarray, queries: np.ndarray, itself: np.ndarray) -> list[np.ndarray]:
-    """:func:`linked` with a beam wide enough that sampled queries find RECALL of their true links on average.
+def probed(layer: Layer, exact: np.ndarray) -> int:
+    """The narrowest beam that finds RECALL of known links; over WIDEST_BEAM if none does.
+
+    Each of PROBES vectors is asked for by a made-up one whose cosine with it
+    is just COSINE.  So there are links to judge by, however rare true ones are.
+    """
+    rng = np.random.default_rng(len(exact))
+    places = np.unique(rng.integers(len(exact), size=PROBES))
+    known = exact[places]
+    aside = rng.normal(size=known.shape)
+    aside -= (aside * known).sum(axis=1, keepdims=True) * known
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    near = COSINE + 1e-6
+    probes = unit(near * known + np.sqrt(1 - near**2) * aside)
+    beam = BEAM
+    while beam <= WIDEST_BEAM:
+        if np.mean([p in found for p, found in zip(places, linked(layer, exact, probes, beam))]) >= RECALL:
+            break
+        beam *= 2
+    return beam
+
+
+def audited(layer: Layer, exact: np.ndarray, queries: np.ndarray, itself: np.ndarray, beam: int) -> list[np.ndarray]:
+    """:func:`linked` with ``beam``, or a wider one if sampled queries miss more than RECALL allows of their true links.
 
     ``itself`` is each query's own place in the layer, or -1; finding that says
     nothing.  Each query with links counts alike, however many it has.  If no
-    beam is wide enough, or links are too rare for a sample, all are exact.
+    beam is wide enough, all queries scan the layer.
     """
-    step = -(-len(queries) // SCANNED)
-    true: dict[int, np.ndarray] = {}
-
-    def scan(start: int) -> list[int]:
-        """Scans the layer for every ``step``-th query; those with links to others."""
-        sample = np.arange(start, len(queries), step)
-        true.update(zip(sample.tolist(), map(np.flatnonzero, queries[sample] @ exact.T >= COSINE)))
-        return [q for q in sample.tolist() if (true[q] != itself[q]).any()]
-
-    telling: list[int] = []
-    scanned = 0
-    while scanned < step and len(telling) < AUDITED:
-        telling += scan(scanned)
-        scanned += 1
-    others = [true[q][true[q] != itself[q]] for q in telling]
-    beam = BEAM
-    while scanned < step and beam <= WIDEST_BEAM:
-        found = linked(layer, exact, queries[telling], beam)
-        if np.mean([np.isin(o, f).mean() for o, f in zip(others, found)]) >= RECALL:
+    sample = np.arange(0, len(queries), -(-len(queries) // AUDITED))
+    true = [np.flatnonzero(exact @ queries[q] >= COSINE) for q in sample]
+    others = [found[found != itself[q]] for q, found in zip(sample, true)]
+    telling = [i for i, found in enumerate(others) if len(found)]
+    while beam <= WIDEST_BEAM:
+        found = linked(layer, exact, queries[sample[telling]], beam) if telling else []
+        if not telling or np.mean([np.isin(others[i], f).mean() for i, f in zip(telling, found)]) >= RECALL:
             return linked(layer, exact, queries, beam)
         beam *= 2
-    for start in range(scanned, step):
-        scan(start)
-    return [true[q] for q in range(len(queries))]
+    return [np.flatnonzero(near) for start in range(0, len(queries), SCANNED)
+            for near in queries[start:start + SCANNED] @ exact.T >= COSINE]
 
 
 def _pack(name: str, with_graph: bool):
@@ -204,30 +217,32 @@ def _pack(name: str, with_graph: bool):
     return pack
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link counts of a block's vectors in a shard, and the clusters that the links form."""
-    for batch in batches:
-        for block, shard, queries, index in zip(*(batch.column(c) for c in ("block", "shard", "queries", "index"))):
-            ids, copies, raw, stored = pickle.loads(index.as_py())
-            exact = unit(raw.astype(np.float64))
-            layer = Layer(exact.astype(np.float32), stored)
-            own, _, query_raw = pickle.loads(queries.as_py())
-            place = {v: i for i, v in enumerate(ids.tolist())}
-            itself = np.array([place.get(v, -1) for v in own.tolist()])
-            found = audited(layer, exact, unit(query_raw.astype(np.float64)), itself)
-            label, n_links = np.arange(len(ids) + len(own)), np.zeros(len(own), dtype=np.int64)
-            for q, near in enumerate(found):
-                near = near[ids[near] != own[q]]
-                n_links[q] = copies[near].sum()
-                joined = np.unique(label[[*near, len(ids) + q]])
-                if len(joined) > 1:
-                    label[np.isin(label, joined)] = joined[0]
-            several = np.bincount(label, minlength=len(label))[label] > 1
-            out = np.flatnonzero(several)
-            links = np.concatenate([np.zeros(len(ids), dtype=np.int64), n_links])[out]
-            yield pa.record_batch([pa.array(np.concatenate([ids, own])[out]), pa.array(links),
-                                   pa.array([f"{block}/{shard}/{n}" for n in label[out]], pa.string())],
-                                  names=["vec_id", "links", "cluster"])
+def _look_up(index: pa.Table, asked: pa.Table) -> pa.Table:
+    """Link counts of the vectors of some blocks in a shard, and the clusters that the links form."""
+    ids, copies, raw, stored = pickle.loads(index.column("packed")[0].as_py())
+    exact = unit(raw.astype(np.float64))
+    layer = Layer(exact.astype(np.float32), stored)
+    beam = probed(layer, exact)
+    place = {v: i for i, v in enumerate(ids.tolist())}
+    parts = [pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "cluster": pa.array([], pa.string())})]
+    for block, queries in zip(asked.column("block"), asked.column("packed")):
+        own, _, query_raw = pickle.loads(queries.as_py())
+        itself = np.array([place.get(v, -1) for v in own.tolist()])
+        found = audited(layer, exact, unit(query_raw.astype(np.float64)), itself, beam)
+        label, n_links = np.arange(len(ids) + len(own)), np.zeros(len(own), dtype=np.int64)
+        for q, near in enumerate(found):
+            near = near[ids[near] != own[q]]
+            n_links[q] = copies[near].sum()
+            joined = np.unique(label[[*near, len(ids) + q]])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+        several = np.bincount(label, minlength=len(label))[label] > 1
+        out = np.flatnonzero(several)
+        links = np.concatenate([np.zeros(len(ids), dtype=np.int64), n_links])[out]
+        shard = index.column("shard")[0]
+        parts.append(pa.table({"vec_id": np.concatenate([ids, own])[out], "links": links,
+                               "cluster": pa.array([f"{block}/{shard}/{n}" for n in label[out]], pa.string())}))
+    return pa.concat_tables(parts)
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
@@ -250,13 +265,15 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
                             F.pmod(F.xxhash64("first", F.lit(1)), F.lit(blocks)).alias("block"))
     graphs = materialize(named.groupBy("shard").applyInArrow(_pack("shard", True), "shard long, packed binary"))
     queries = named.groupBy("block").applyInArrow(_pack("block", False), "block long, packed binary")
-    # Graphs are sent out in a few copies, so that lookups in one shard run in several tasks.
-    copies = [F.explode(F.sequence(F.lit(0), F.lit(min(blocks, 4) - 1))).alias("copy")]
-    sent = graphs.select("shard", F.col("packed").alias("index"), *copies)
-    asked = queries.select("block", F.col("packed").alias("queries"), (F.col("block") % min(blocks, 4)).cast("int").alias("copy"),
+    # A graph is sent out once for every few blocks, so that lookups in one shard run in several tasks.
+    copies = max(min(blocks, 4), -(-blocks // TOGETHER))
+    sent = graphs.select("*", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+    asked = queries.select("*", (F.col("block") % copies).cast("int").alias("copy"),
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    found = materialize(asked.join(sent.hint("shuffle_hash"), ["shard", "copy"]).select("block", "shard", "queries", "index")
-                        .mapInArrow(_look_up, "vec_id long, links long, cluster string"))
+    # Shards without vectors have no graph, and nothing to look up there.
+    asked = asked.join(F.broadcast(graphs.select("shard")), "shard", "left_semi")
+    found = materialize(sent.groupBy("shard", "copy").cogroup(asked.groupBy("shard", "copy"))
+                        .applyInArrow(_look_up, "vec_id long, links long, cluster string"))
 
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     components = bipartite_components(found, "vec_id", "cluster")

@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from rookery.llm.hnsw import Layer, audited, near_duplicate_vectors, unit
+from rookery.llm.hnsw import BEAM, WIDEST_BEAM, Layer, audited, linked, near_duplicate_vectors, probed, unit
 
 
 def true_links(ids, vectors):
@@ -58,10 +58,34 @@ def test_links_of_small_groups_count_beside_a_large_one(reached):
     layer = Partly.__new__(Partly)
     layer.vectors, layer.size = v.astype(np.float32), len(v)
     asked = np.arange(0, 6000, 10)
-    found = audited(layer, v, v[asked], asked)
+    found = audited(layer, v, v[asked], asked, BEAM)
     assert all(set(f) == set(np.flatnonzero(v @ v[q] >= 0.95)) for q, f in zip(asked, found))
 
 
+@pytest.mark.parametrize("dim", [32, 128])
+def test_graph_answers_where_links_are_rare(dim):
+    # Made-up vectors: one in a hundred has a near copy.
+    rng = np.random.default_rng(6)
+    v = rng.normal(size=(10000, dim))
+    v[-100:] = v[:100] + 0.2 * rng.normal(size=(100, dim))
+    v = unit(v)
+    layer = Layer(v.astype(np.float32))
+    beam = probed(layer, v)
+    assert beam <= WIDEST_BEAM  # the shard is not scanned
+    asked = np.r_[0:100, 9900:10000]
+    true = [np.flatnonzero(v @ v[q] >= 0.95) for q in asked]
+    assert sum(map(len, true)) > 350
+    for found in (linked(layer, v, v[asked], beam), audited(layer, v, v[asked], asked, beam)):
+        assert np.mean([set(f) == set(t) for f, t in zip(found, true)]) >= 0.99
+
+
+def test_probes_fail_where_the_graph_misses():
+    v = unit(np.random.default_rng(7).normal(size=(3000, 16)))
+    layer = Layer(v.astype(np.float32))
+    layer.links[:] = -1
+    assert probed(layer, v) > WIDEST_BEAM
+
+
 def test_real_vectors(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
     rows = df.collect()
