@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from helpers import board_body, mode_stats, payload, payload_frame, record, stats_body
+
+from rookery.jobs import streams
 from rookery.streaming import payload_streams as ps
 
 
@@ -168,3 +171,14 @@ def test_error_windows_count_each_response_once(spark, scratch):
     ps.run_to_end(ps.fetch_errors_windowed(stream, f"{scratch}/out", f"{scratch}/cp"))
     got = {(r.window_start.hour, r.error): r.responses for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {(0, "timeout"): 2, (0, "http"): 1, (1, "timeout"): 1}
+
+
+@pytest.mark.parametrize(("job", "rows"), [
+    ("stream_dedup_payloads", 3),
+])
+def test_stream_jobs_read_a_table_of_several_files(spark, scratch, job, rows):
+    landed = [payload(1, "b1", "leaderboards", board_body(daily=[record(1, 1)])),
+              payload(2, "b1", "player_stats", stats_body({"chess_daily": mode_stats()}), entity="a"),
+              payload(3, "b1", "player_stats", None, entity="b", status=None, error="timeout")]
+    payload_frame(spark, landed).repartition(3, "fetch_id").write.parquet(f"{scratch}/api_payloads.parquet")
+    assert getattr(streams, job)(spark, scratch).count() == rows
