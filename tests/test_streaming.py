@@ -179,6 +179,7 @@ def test_error_windows_count_each_response_once(spark, scratch):
     ("stream_fetch_errors_windowed", 1),
     ("stream_gate_admission", 1),
     ("stream_payload_landing", 3),
+    ("stream_latest_player_stats", 1),
 ])
 def test_stream_jobs_read_a_table_of_several_files(spark, scratch, job, rows):
     landed = [payload(1, "b1", "leaderboards", board_body(daily=[record(1, 1)])),
