@@ -35,7 +35,7 @@ def fetch_land_load(spark: SparkSession, data_dir: str, as_of=None, warehouse: W
     wh = warehouse or scratch_warehouse(spark, "extraction")
     landed = fetch_payloads(spark, data_dir, **options)
     try:
-        written = b.bronze_ingest(landed, wh, as_timestamp(as_of) or b.default_as_of(landed), partition_by="batch_id").rows_written
+        written = b.bronze_ingest(landed, wh, as_timestamp(as_of) or b.default_as_of(landed)).rows_written
     except b.NoBatchAdmitted:
         written = {}
     run = landed.select("batch_id").distinct()

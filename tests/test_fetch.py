@@ -98,6 +98,9 @@ def test_extraction_from_recorded_responses(spark, data_root):
         assert want and sorted(map(str, read(wh).drop("id").collect())) == want
     counts = {t: direct.read(plans.BRONZE, t).selectExpr("count(distinct batch_id)", "count(*)").first() for t in plans.ALL_TABLES}
     assert {r.table_name: (r.batches, r.rows_written) for r in report} == {t: tuple(c) for t, c in counts.items()}
+    # The number of partitions follows the load dates, not the batches.
+    partitions = [spark.sql(f"SHOW PARTITIONS {wh.qualified(plans.BRONZE, t)}").count() for t in plans.ALL_TABLES]
+    assert partitions == [1] * 6 and counts["kue_daily"][0] > 1
 
 
 def test_extraction_without_answers_loads_nothing(spark, data_root):
