@@ -92,3 +92,16 @@ def test_only_affected_batches_are_written_again(spark):
     gone = old_files - new_files
     assert gone and all("batch_id=fixed" in f or "daily_leaderboards/batch_id=emptied" in f for f in gone)
     assert correct_refetched(p, wh, as_of).count() == 0 and stored(wh) == new and files(wh) == new_files
+
+
+def test_a_batch_partition_gets_one_file(spark):
+    rows = []
+    for n in range(3):
+        board = board_body(daily=[record(i, i) for i in range(1, 9)])
+        rows += [payload(10 * n, f"b{n}", "leaderboards", board, minutes=n),
+                 payload(10 * n + 1, f"b{n}", "player_stats", stats_body({"chess_daily": mode_stats()}), entity="ann", minutes=n)]
+    p, wh = payload_frame(spark, rows), scratch_warehouse(spark, "files")
+    load = b.plan_board_load(p, b.load_meta(p), b.default_as_of(p))
+    load.checked = load.checked.repartition(4)  # as large loads are
+    b.write_board_tables(load, wh, partition_by="batch_id")
+    assert len(files(wh)) == 3
