@@ -146,3 +146,20 @@ def test_stats_row_without_handle_is_not_loaded_twice(spark, scratch):
     second = b.bronze_ingest(p, wh, AS_OF)
     assert first.rows_written["kue_daily"] == 1
     assert all(v == 0 for v in second.rows_written.values())
+
+
+def test_replay_reads_no_stored_rows_between_appends(spark, scratch, monkeypatch):
+    from rookery.jobs.bronze import incremental_batch_replay
+
+    body, stats = board_body(daily=[record(1, 1)]), stats_body({"chess_daily": mode_stats()})
+    rows = []
+    for n, batch in enumerate("cab"):  # batches in time order, not by name
+        rows += [payload(10 * n, batch, "leaderboards", body, minutes=n),
+                 *[payload(10 * n + i, batch, "player_stats", stats, entity=f"p{i}", minutes=n) for i in (2, 1)]]
+    payload_frame(spark, rows).write.parquet(f"{scratch}/api_payloads.parquet")
+    reads, read = [], Warehouse.read
+    monkeypatch.setattr(Warehouse, "read", lambda self, *table: reads.append(table) or read(self, *table))
+    got = incremental_batch_replay(spark, scratch).where("target_table = 'kue_daily'").orderBy("id")
+    assert [(r.id, r.batch_seq, r.batch_id, r.entity) for r in got.collect()] == [
+        (2 * n + i, n + 1, batch, f"p{i}") for n, batch in enumerate("cab") for i in (1, 2)]
+    assert len(reads) == len(set(reads))  # each table once, at the end
