@@ -21,8 +21,9 @@ WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _CUT = re.compile(f"(?<=[^{WHITE}])[{WHITE}]")
 _RUN = re.compile(f"[{WHITE}][ \n]")
-# Bytes of words that a worker remembers.
-CACHE_BYTES = 40_000_000
+_RARE_WHITE = [c for c in map(chr, range(0x3001)) if c not in " \n" and re.match(f"[{WHITE}]", c)]
+# Bytes of words that a worker remembers: over half a million, as learning one anew takes far longer than a lookup.
+CACHE_BYTES = 140_000_000
 _ENTRY_BYTES = 200
 
 
@@ -84,7 +85,11 @@ class _Pieces:
         return self.around[part]
 
     def ids(self, piece: str) -> list[int]:
-        found = self.WORD.fullmatch(piece) if self.direct else None
+        if not self.direct:
+            return self.full(piece)
+        if piece[:1] == " " and len(piece) < 100 and piece.isascii() and piece[1:].isalpha():
+            return [t.id for t in self.tokenize(piece[1:].lower() if self.lower else self.letters[32] + piece[1:])]
+        found = self.WORD.fullmatch(piece)
         if not found:
             return self.full(piece)
         space, word, marks = found.groups()
@@ -106,15 +111,20 @@ class _Memo(dict):
     def __init__(self, learn: Callable[[str], object]):
         super().__init__()
         self.learn, self.size = learn, 0
+        self.before: dict[str, object] = {}
 
     def __missing__(self, word: str) -> object:
-        value = self[word] = self.learn(word)
+        value = self.before.get(word)
+        if value is None:
+            value = self.learn(word)
+        self[word] = value
         self.size += len(word) + _ENTRY_BYTES
         return value
 
     def trim(self) -> None:
-        """Forgets all words once they fill CACHE_BYTES."""
-        if self.size > CACHE_BYTES:
+        """Once the words fill half of CACHE_BYTES, forgets those not looked up since this last happened."""
+        if self.size > CACHE_BYTES // 2:
+            self.before = dict(self)
             self.clear()
             self.size = 0
 
@@ -133,10 +143,11 @@ class WordEncoder:
         for text in texts:
             self.spaced.trim()
             self.plain.trim()
-            if _RUN.search(text):  # runs of white space: cut only in front of them
-                yield map(self.plain.__getitem__, _PIECE.findall(text))
-                continue
             first, *words = text.replace("\n", " \n").split(" ")
+            # Only an empty word, a lone newline or a rarer white character can come from a run; that is quick to rule out.
+            if ("" in words or "\n" in words or any(c in text for c in _RARE_WHITE)) and _RUN.search(text):
+                yield map(self.plain.__getitem__, _PIECE.findall(text))  # cut only in front of runs of white space
+                continue
             values = map(self.spaced.__getitem__, words)
             yield chain([self.plain[first]], values) if first else values
 

@@ -13,6 +13,7 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
+from rookery.llm import encoding
 from rookery.llm.encoding import balanced, cut_safely, id_bytes
 from rookery.llm.packing import binary_lengths, pack_documents
 from rookery.llm.token_counts import count_tokens
@@ -52,6 +53,17 @@ def test_cuts_of_long_texts_change_no_id(tokenizers_dir, name):
     assert sum(whole(path, pieces), []) == whole(path, [text])[0]
 
 
+def test_words_in_use_stay_known_when_the_memory_fills(monkeypatch):
+    monkeypatch.setattr(encoding, "CACHE_BYTES", 50_000)
+    learnt = []
+    memo = encoding._Memo(lambda word: learnt.append(word) or len(word))
+    for i in range(2000):
+        memo.trim()
+        assert (memo["often"], memo[f"once{i}"]) == (5, len(f"once{i}"))
+    assert learnt.count("often") == 1
+    assert len(memo) + len(memo.before) < 300
+
+
 def test_groups_hold_every_text():
     texts = [None, "", "a b c d", "x" * 10, "", "a b"]
     joined = [""] * len(texts)
