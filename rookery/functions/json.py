@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
-_WS = "[ \\t\\n\\r]"
+_WS = " \t\n\r"
+# Read after a body to see that the body has ended.  JSON has two ways to write it: as it is, or as the escape.
+_END_MARK = "\u2063"
+_ESCAPED_END_MARK = "\\u2063"
 
 INTEGRAL_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -43,34 +46,47 @@ def parse_document(body: Column) -> Column:
     return F.when(one_json_value(body), F.try_parse_json(body))
 
 
+def is_document(body: Column) -> Column:
+    """True when :func:`parse_document` gives a value, found in one pass over nearly every body.
+
+    The body is parsed as the first of two elements.  Text that closes the array
+    itself or holds several values has something else than the mark in second
+    place; only a body that holds the mark needs the slower check.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    ended = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+    marked = body.contains(_END_MARK) | body.contains(_ESCAPED_END_MARK)
+    return F.coalesce(F.when(marked, parse_document(body).isNotNull()).otherwise(ended), F.lit(False))
+
+
 def text_top_type(body: Column) -> Column:
     """JSON type of a valid body, read from its first non-blank character."""
-    first = F.regexp_extract(body, f"^{_WS}*(.)", 1)
+    text = F.ltrim(body, F.lit(_WS))
     return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
+        F.when(text.startswith("{"), "object")
+        .when(text.startswith("["), "array")
+        .when(text.startswith('"'), "string")
+        .when(text.startswith("t") | text.startswith("f"), "boolean")
+        .when(text.startswith("n"), "null")
         .otherwise("number")
     )
 
 
 def text_is_empty_object(body: Column) -> Column:
-    """True for ``{}`` with any white space around or inside it."""
-    return body.rlike(f"^{_WS}*\\{{{_WS}*\\}}{_WS}*$")
+    """True for a valid body that is ``{}`` with any white space around or inside it."""
+    return F.ltrim(body, F.lit(_WS + "{}")) == ""
 
 
-def usable_document(status: Column, body: Column, doc: Column) -> Column:
+def usable_document(status: Column, body: Column, is_doc: Column) -> Column:
     """A response that can load: HTTP 200, one valid non-empty JSON object, no repeated names.
 
-    Never NULL.
+    ``is_doc`` tells whether the body is valid and repeats no name.  Never NULL.
     """
     ok = (
         (status == 200)
-        & doc.isNotNull()
         & (text_top_type(body) == "object")
         & ~text_is_empty_object(body)
+        & is_doc
     )
     return F.coalesce(ok, F.lit(False))
 

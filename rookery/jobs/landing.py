@@ -28,7 +28,7 @@ def parse_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chosen response per (batch_id, kind, entity_key) and how many candidates it had."""
-    return pl.choose_rows(pl.payload_meta(payloads(spark, data_dir)))
+    return pl.choose_rows(pl.payload_meta(payloads(spark, data_dir))).drop("relanded")
 
 
 def batch_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:

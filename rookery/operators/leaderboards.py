@@ -35,10 +35,9 @@ def element_is_mistyped(r: Column) -> Column:
     bad = r.isNull()
     for k in C.RECORD_INT_KEYS:
         v = _field(r, k)
-        bad = bad | (v.isNotNull() & ~jf.is_json_null(v) & ~jf.is_json_integer(v))
+        bad = bad | (v.isNotNull() & ~jf.is_json_integer(v) & ~jf.is_json_null(v))
     for k in C.RECORD_STRING_KEYS:
-        v = _field(r, k)
-        bad = bad | (v.isNotNull() & ~jf.is_json_null(v) & (jf.variant_type(v) != "STRING"))
+        bad = bad | ~jf.variant_type(_field(r, k)).isin("STRING", "VOID")
     return F.coalesce(bad, F.lit(False))
 
 
@@ -52,12 +51,17 @@ def board_categories(docs: DataFrame, categories: list[str] | None = None,
     given, other categories are dropped before any element is examined.  With
     ``outer``, a row whose ``doc`` is NULL is kept once with a NULL category.
     """
-    entries = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
-    explode = F.explode_outer if outer else F.explode
-    df = docs.select(*[c for c in docs.columns if c != "doc"],
-                     explode(entries).alias("category", "_value"))
-    if categories is not None:
-        df = df.where(F.col("category").isin(*categories))
+    keep = [c for c in docs.columns if c != "doc"]
+    if categories is None:
+        entries = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
+        explode = F.explode_outer if outer else F.explode
+        df = docs.select(*keep, explode(entries).alias("category", "_value"))
+    else:
+        # Only these members are taken out of the document; an absent one is NULL, a JSON null is not.
+        members = F.try_variant_get(F.col("doc"), "$", "struct<" + ", ".join(f"`{c}`: variant" for c in categories) + ">")
+        df = docs.select(*keep, members.alias("_members"))
+        entries = F.array(*[F.struct(F.lit(c).alias("category"), F.col("_members")[c].alias("_value")) for c in categories])
+        df = df.select(*keep, F.inline(entries)).where(F.col("_value").isNotNull())
     arr = F.try_variant_get(F.col("_value"), "$", "array<variant>")
 
     def shape(e: Column, i: Column) -> Column:
@@ -156,21 +160,19 @@ def contract_columns(r: Column) -> list[Column]:
     return [by_column[c] for c, _ in C.BOARD_COLUMNS]
 
 
+def _found(checks: list[tuple[Column, Column]]) -> Column:
+    """Array of the findings whose condition is true."""
+    return F.concat(*[F.when(wrong, F.array(finding)).otherwise(F.array()) for wrong, finding in checks])
+
+
 def cast_violations(r: Column) -> Column:
     """Array of (column_name, raw_value) for integers that overflow their declared column."""
     checks = []
-    for k in ["score", "rank", "country_id", "win_count", "loss_count", "draw_count"]:
+    for k in ["score", "rank", "country_id", "win_count", "loss_count", "draw_count", "player_id"]:
         v = _field(r, k)
-        raw = jf.integer_text(v)
-        fits = F.try_variant_get(v, "$", "int").isNotNull()
-        checks.append(F.when(raw.isNotNull() & ~fits,
-                             F.struct(F.lit(k).alias("column_name"), raw.alias("raw_value"))))
-    v = _field(r, "player_id")
-    raw = jf.integer_text(v)
-    fits = F.try_variant_get(v, "$", "bigint").isNotNull()
-    checks.append(F.when(raw.isNotNull() & ~fits,
-                         F.struct(F.lit("player_id").alias("column_name"), raw.alias("raw_value"))))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+        too_large = F.try_variant_get(v, "$", "bigint" if k == "player_id" else "int").isNull() & jf.is_json_integer(v)
+        checks.append((too_large, F.struct(F.lit(k).alias("column_name"), F.to_json(v).alias("raw_value"))))
+    return _found(checks)
 
 
 def varchar_violations(r: Column) -> Column:
@@ -187,10 +189,10 @@ def varchar_violations(r: Column) -> Column:
             value = nan_to_null(value)
         n = F.char_length(F.rtrim(value))
         limit = C.BOARD_VARCHAR[col]
-        checks.append(F.when(n > limit, F.struct(
+        checks.append((n > limit, F.struct(
             F.lit(col).alias("column_name"), n.cast("int").alias("length"),
             F.lit(limit).alias("max_length"))))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return _found(checks)
 
 
 def required_missing(r: Column) -> Column:
@@ -198,8 +200,8 @@ def required_missing(r: Column) -> Column:
     names = []
     for key in ["player_id", "@id", "username", "score", "rank"]:
         v = _field(r, key)
-        names.append(F.when(v.isNull() | jf.is_json_null(v), F.lit(C.board_column(key))))
-    return F.filter(F.array(*names), lambda x: x.isNotNull())
+        names.append((v.isNull() | jf.is_json_null(v), F.lit(C.board_column(key))))
+    return _found(names)
 
 
 def route_column(category: Column) -> Column:

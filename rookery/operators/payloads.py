@@ -42,14 +42,14 @@ def with_entity_key(df: DataFrame) -> DataFrame:
 
 def with_usable(df: DataFrame) -> DataFrame:
     """Adds ``usable`` computed in the JVM; the parsed VARIANT is not kept."""
-    doc = jf.parse_document(F.col("body"))
-    return df.withColumn("usable", jf.usable_document(F.col("status"), F.col("body"), doc))
+    body = F.col("body")
+    return df.withColumn("usable", jf.usable_document(F.col("status"), body, jf.is_document(body)))
 
 
 def with_document(df: DataFrame) -> DataFrame:
     """Adds ``doc`` (VARIANT, NULL unless usable) and ``usable``."""
     parsed = df.withColumn("_doc", jf.parse_document(F.col("body")))
-    usable = jf.usable_document(F.col("status"), F.col("body"), F.col("_doc"))
+    usable = jf.usable_document(F.col("status"), F.col("body"), F.col("_doc").isNotNull())
     return (parsed.withColumn("usable", usable)
             .withColumn("doc", F.when(F.col("usable"), F.col("_doc")))
             .drop("_doc"))
@@ -109,16 +109,17 @@ def choose_rows(meta: DataFrame) -> DataFrame:
     """One chosen row per (batch_id, kind, entity_key) that has a usable row.
 
     The chosen row is the usable one fetched last, ties to the higher fetch_id.
-    candidates counts the distinct fetch_ids of the group, usable or not.
+    candidates counts the distinct fetch_ids of the group, usable or not;
+    relanded tells whether any of them landed more than once.
     """
     best = F.max(F.when(F.col("usable"), F.struct("fetched_at", "fetch_id")))
     agg = (meta.groupBy("batch_id", "kind", "entity_key")
-           .agg(best.alias("_best"), F.count_distinct("fetch_id").alias("candidates")))
+           .agg(best.alias("_best"), F.count_distinct("fetch_id").alias("candidates"), F.count("fetch_id").alias("_landed")))
     return (agg.where(F.col("_best").isNotNull())
             .select("batch_id", "kind", "entity_key",
                     F.col("_best.fetch_id").alias("fetch_id"),
                     F.col("_best.fetched_at").alias("fetched_at"),
-                    "candidates"))
+                    "candidates", (F.col("_landed") > F.col("candidates")).alias("relanded")))
 
 
 def gate_batches(meta: DataFrame) -> DataFrame:
@@ -141,3 +142,13 @@ def admitted_choices(meta: DataFrame, kind: str) -> DataFrame:
     gate = gate_batches(meta).where("admitted").select("batch_id", "batch_time")
     chosen = choose_rows(meta).where(F.col("kind") == kind)
     return chosen.join(gate, "batch_id")
+
+
+def chosen_bodies(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The landed rows of ``chosen``, a selection from :func:`admitted_choices`, with their ``body``."""
+    return payloads.select("fetch_id", "body").join(chosen, "fetch_id")
+
+
+def with_usable_document(bodies: DataFrame) -> DataFrame:
+    """``doc`` (VARIANT) in place of ``body``, for bodies known to be usable: they are not checked again."""
+    return bodies.withColumn("doc", F.try_parse_json("body")).drop("body")

@@ -65,11 +65,11 @@ def chosen_board_documents(payloads: DataFrame, meta: DataFrame) -> DataFrame:
     """Parsed chosen leaderboard rows of admitted batches: fetch_id, batch_id, batch_time, doc."""
     # Chosen rows come from the small, already materialized metadata: counted, then broadcast if small.
     admitted = pl.admitted_choices(meta, pl.LEADERBOARDS)
-    chosen = checked_broadcast(admitted.select("fetch_id", "batch_id", "batch_time"))
-    docs = (payloads.where(F.col("kind") == pl.LEADERBOARDS)
-            .select("fetch_id", "status", "body")
-            .join(chosen, "fetch_id"))
-    return pl.with_document(docs).select("fetch_id", "batch_id", "batch_time", "doc")
+    chosen = checked_broadcast(admitted.select("fetch_id", "batch_id", "batch_time", "relanded"))
+    docs = pl.chosen_bodies(payloads.where(F.col("kind") == pl.LEADERBOARDS), chosen)
+    # Copies go before the parse; only documents that may have landed more than once are shuffled for it.
+    once = docs.where(~F.col("relanded")).unionByName(docs.where("relanded").dropDuplicates(["fetch_id"]))
+    return pl.with_usable_document(once.drop("relanded"))
 
 
 def routed_categories(docs: DataFrame) -> DataFrame:
@@ -82,14 +82,11 @@ def board_candidates(cats: DataFrame) -> DataFrame:
     """Candidate rows: elements of accepted routed categories, identical elements once.
 
     Adds player_id and ``_key_count``: how many distinct candidates of the same
-    board share the player_id.  After copies are dropped, one shuffle on
-    (batch_id, target_table, player_id) serves both the removal of identical
-    elements and the key count; such a group is bounded by one category array.
+    board share the player_id.  One shuffle on (batch_id, target_table, player_id)
+    serves both the removal of identical elements and the key count; such a
+    group is bounded by one category array, as each document comes once.
     """
-    elems = lb.accepted_elements(cats)
-    # Re-landed copies of a chosen row give identical (fetch_id, category, position)
-    # elements; an aggregation drops them, combining copies on each task first.
-    elems = elems.dropDuplicates(["fetch_id", "category", "position"])
+    elems = lb.accepted_elements(cats).drop("elem")
     elems = elems.withColumn("player_id", F.try_variant_get(F.col("r.player_id"), "$", "bigint"))
     elems = elems.repartition("batch_id", "target_table", "player_id")
     same = Window.partitionBy("batch_id", "target_table", "player_id", "elem_json").orderBy("position")
@@ -308,11 +305,8 @@ def chosen_stats_rows(payloads: DataFrame, meta: DataFrame) -> DataFrame:
     """One row per chosen stats document of an admitted batch and per mode (no ids yet)."""
     chosen = pl.admitted_choices(meta, pl.PLAYER_STATS).select(
         "fetch_id", "batch_id", F.col("entity_key").alias("entity"), "batch_time")
-    chosen = checked_broadcast(chosen)
-    docs = (payloads.where(F.col("kind") == pl.PLAYER_STATS)
-            .select("fetch_id", "status", "body")
-            .join(chosen, "fetch_id"))
-    docs = pl.with_document(docs)
+    docs = pl.chosen_bodies(payloads.where(F.col("kind") == pl.PLAYER_STATS), checked_broadcast(chosen))
+    docs = pl.with_usable_document(docs)
     modes = F.array(*[mode_values(F.col("doc"), m) for m in C.STATS_MODES])
     per_doc = docs.select("fetch_id", "batch_id", "entity", "batch_time", modes.alias("modes"))
     # Re-landed copies share a fetch_id and are identical: keep one.
@@ -349,6 +343,7 @@ def stored_stats(wh: Warehouse | None) -> tuple[dict[str, int], DataFrame | None
 def plan_stats_load(rows: DataFrame, as_of: dt.datetime, maxima: dict[str, int],
                     stored: DataFrame | None = None) -> DataFrame:
     """Stats rows not yet stored, with serial ids continuing from each table's maximum."""
+    rows = materialize(rows)  # read several times below; the documents are parsed once
     if stored is not None:
         stored = stored_in_batches(stored, rows)
         # NULL-safe: a stats row whose handle is missing is still one stored key.

@@ -163,3 +163,20 @@ def test_replay_reads_no_stored_rows_between_appends(spark, scratch, monkeypatch
     assert [(r.id, r.batch_seq, r.batch_id, r.entity) for r in got.collect()] == [
         (2 * n + i, n + 1, batch, f"p{i}") for n, batch in enumerate("cab") for i in (1, 2)]
     assert len(reads) == len(set(reads))  # each table once, at the end
+
+
+def test_board_elements_are_shuffled_once(spark):
+    meta = b.load_meta(_payloads(spark))
+    cats = b.materialize(b.routed_categories(b.chosen_board_documents(_payloads(spark), meta)))
+    plan = b.board_candidates(cats)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_relanded_leaderboard_loads_once(spark):
+    again = _payloads(spark).where("fetch_id = 1")
+    rows = _payloads(spark).unionByName(again).unionByName(again)
+    plain = b.plan_board_load(_payloads(spark), b.load_meta(_payloads(spark)), AS_OF)
+    load = b.plan_board_load(rows, b.load_meta(rows), AS_OF)
+    assert load.categories.count() == plain.categories.count() == 3
+    key = ["target_table", "position", "player_id", "key_reason"]
+    assert sorted(map(str, load.checked.select(*key).collect())) == sorted(map(str, plain.checked.select(*key).collect()))

@@ -60,6 +60,15 @@ def test_fast_usable_agrees_with_exact_flags(spark):
     assert exact == fast
 
 
+def test_usable_bodies_that_hold_the_end_mark(spark):
+    # Made-up bodies: the character that marks the end of a body, as it is and escaped, in and after a document.
+    bodies = {'{"a": "\u2063"}': True, '{"a": "\\u2063"}': True, '{"a": 1},"\u2063"]': False,
+              '{"a": 1},"\\u2063"] x': False, '{"a": 1, "a": "\u2063"}': False}
+    rows = [payload(i, "b1", "player_stats", body, entity="x") for i, body in enumerate(bodies)]
+    got = {r["fetch_id"]: r["usable"] for r in pl.with_usable(payload_frame(spark, rows)).collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+
+
 def test_entity_key_normalizes_case_and_padding(spark):
     df = spark.createDataFrame([("  MixedCase ",), ("mixedcase",), (None,)], "entity string")
     keys = [r["entity_key"] for r in pl.with_entity_key(df).collect()]
