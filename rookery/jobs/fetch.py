@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rookery.jobs.common import as_timestamp, scratch_warehouse
+from rookery.jobs.common import as_timestamp, scratch_warehouse, union_all
 from rookery.plans import bronze as b
 from rookery.session import run_folder
 from rookery.sinks.warehouse import Warehouse
@@ -35,10 +36,14 @@ def fetch_land_load(spark: SparkSession, data_dir: str, as_of=None, warehouse: W
     wh = warehouse or scratch_warehouse(spark, "extraction")
     landed = fetch_payloads(spark, data_dir, **options)
     try:
-        written = b.bronze_ingest(landed, wh, as_timestamp(as_of) or b.default_as_of(landed)).rows_written
+        report = b.bronze_ingest(landed, wh, as_timestamp(as_of))
     except b.NoBatchAdmitted:
-        written = {}
-    run = landed.select("batch_id").distinct()
-    rows = [(t, wh.read(b.BRONZE, t).select("batch_id").distinct().join(run, "batch_id", "left_semi").count() if written.get(t) else 0,
-             written.get(t, 0)) for t in b.ALL_TABLES]
-    return spark.createDataFrame(rows, "table_name string, batches long, rows_written long")
+        report = b.IngestReport()
+    written = report.rows_written
+    loaded = [wh.read(b.BRONZE, t).select(F.lit(t).alias("table_name"), "batch_id") for t in b.ALL_TABLES if written.get(t)]
+    batches = {}
+    if loaded:  # a table may hold batches of other runs too
+        of_run = union_all(loaded).distinct().join(report.gate, "batch_id", "left_semi")
+        batches = dict(of_run.groupBy("table_name").count().collect())
+    return spark.createDataFrame([(t, batches.get(t, 0), written.get(t, 0)) for t in b.ALL_TABLES],
+                                 "table_name string, batches long, rows_written long")

@@ -137,11 +137,14 @@ def gate_batches(meta: DataFrame) -> DataFrame:
     return agg.withColumn("admitted", (F.col("lb_usable") >= 1) & (F.col("stats_usable") >= 1))
 
 
-def admitted_choices(meta: DataFrame, kind: str) -> DataFrame:
-    """Chosen rows of one kind in admitted batches, with the batch time (earliest requested_at)."""
-    gate = gate_batches(meta).where("admitted").select("batch_id", "batch_time")
+def admitted_choices(meta: DataFrame, kind: str, gate: DataFrame | None = None) -> DataFrame:
+    """Chosen rows of one kind in admitted batches, with the batch time (earliest requested_at).
+
+    ``gate`` is the outcome of :func:`gate_batches`, for callers that have it already.
+    """
+    gate = gate_batches(meta) if gate is None else gate
     chosen = choose_rows(meta).where(F.col("kind") == kind)
-    return chosen.join(gate, "batch_id")
+    return chosen.join(gate.where("admitted").select("batch_id", "batch_time"), "batch_id")
 
 
 def chosen_bodies(payloads: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -61,10 +61,13 @@ def load_meta(payloads: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def chosen_board_documents(payloads: DataFrame, meta: DataFrame) -> DataFrame:
-    """Parsed chosen leaderboard rows of admitted batches: fetch_id, batch_id, batch_time, doc."""
+def chosen_board_documents(payloads: DataFrame, meta: DataFrame, admitted: DataFrame | None = None) -> DataFrame:
+    """Parsed chosen leaderboard rows of admitted batches: fetch_id, batch_id, batch_time, doc.
+
+    ``admitted`` holds the admitted choices of leaderboards, for callers that have them already.
+    """
     # Chosen rows come from the small, already materialized metadata: counted, then broadcast if small.
-    admitted = pl.admitted_choices(meta, pl.LEADERBOARDS)
+    admitted = pl.admitted_choices(meta, pl.LEADERBOARDS) if admitted is None else admitted
     chosen = checked_broadcast(admitted.select("fetch_id", "batch_id", "batch_time", "relanded"))
     docs = pl.chosen_bodies(payloads.where(F.col("kind") == pl.LEADERBOARDS), chosen)
     # Copies go before the parse; only documents that may have landed more than once are shuffled for it.
@@ -206,9 +209,9 @@ def append_once(df: DataFrame, wh: Warehouse, layer: str, table: str, keys: list
 
 
 def plan_board_load(payloads: DataFrame, meta: DataFrame, as_of: dt.datetime,
-                    stored: DataFrame | None = None) -> BoardLoad:
+                    stored: DataFrame | None = None, admitted: DataFrame | None = None) -> BoardLoad:
     """Parse the chosen documents once, check every candidate, keep both for the writers."""
-    cats = materialize(routed_categories(chosen_board_documents(payloads, meta)))
+    cats = materialize(routed_categories(chosen_board_documents(payloads, meta, admitted)))
     stored = stored_in_batches(stored, cats)
     checked = materialize(with_contract_checks(with_key_reason(board_candidates(cats), stored)))
     return BoardLoad(checked=checked, categories=cats, as_of=as_of)
@@ -301,10 +304,13 @@ def mode_values(doc: Column, mode: str) -> Column:
 STATS_VALUE_COLUMNS = [col for _, col, _ in C.STATS_FIELDS]
 
 
-def chosen_stats_rows(payloads: DataFrame, meta: DataFrame) -> DataFrame:
-    """One row per chosen stats document of an admitted batch and per mode (no ids yet)."""
-    chosen = pl.admitted_choices(meta, pl.PLAYER_STATS).select(
-        "fetch_id", "batch_id", F.col("entity_key").alias("entity"), "batch_time")
+def chosen_stats_rows(payloads: DataFrame, meta: DataFrame, admitted: DataFrame | None = None) -> DataFrame:
+    """One row per chosen stats document of an admitted batch and per mode (no ids yet).
+
+    ``admitted`` holds the admitted choices of player stats, for callers that have them already.
+    """
+    admitted = pl.admitted_choices(meta, pl.PLAYER_STATS) if admitted is None else admitted
+    chosen = admitted.select("fetch_id", "batch_id", F.col("entity_key").alias("entity"), "batch_time")
     docs = pl.chosen_bodies(payloads.where(F.col("kind") == pl.PLAYER_STATS), checked_broadcast(chosen))
     docs = pl.with_usable_document(docs)
     modes = F.array(*[mode_values(F.col("doc"), m) for m in C.STATS_MODES])
@@ -400,6 +406,7 @@ def read_stats_tables(wh: Warehouse, extra: list[str] = ()) -> DataFrame:
 class IngestReport:
     rows_written: dict[str, int] = field(default_factory=dict)
     withheld_batches: int = 0
+    gate: DataFrame | None = None  # the batches of the run, admitted or not; materialized
 
 
 ALL_TABLES = list(C.STATS_TABLES.values()) + C.BOARD_TABLES
@@ -416,10 +423,11 @@ def touched_batches(payloads: DataFrame, since: dt.datetime) -> DataFrame:
     return payloads.join(checked_broadcast(materialize(recent)), "batch_id", "left_semi")
 
 
-def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime,
+def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime | None = None,
                   since: dt.datetime | None = None, partition_by: str | None = None) -> IngestReport:
     """One load run: gate, shape, check and append all six bronze tables.
 
+    ``as_of`` is the load time, by default when the last of the rows landed.
     ``partition_by`` names the column that new tables are partitioned by
     instead of the load date; with ``batch_id`` a batch can be corrected alone.
 
@@ -431,21 +439,25 @@ def bronze_ingest(payloads: DataFrame, wh: Warehouse, as_of: dt.datetime,
     if since is not None:
         payloads = touched_batches(payloads, since)
     meta = load_meta(payloads)
+    as_of = as_of or default_as_of(meta)
     gate = materialize(pl.gate_batches(meta))
     counts = gate.agg(F.count_if("admitted").alias("a"), F.count_if(~F.col("admitted")).alias("w")).first()
     if not counts["a"]:
         raise NoBatchAdmitted("no load batch has both document kinds usable")
     append_once(gate.where(~F.col("admitted")), wh, BRONZE, "withheld_batches", ["batch_id"])
 
-    report = IngestReport(withheld_batches=int(counts["w"]))
+    report = IngestReport(withheld_batches=int(counts["w"]), gate=gate)
+
+    def admitted(kind: str) -> DataFrame:
+        return materialize(pl.admitted_choices(meta, kind, gate))  # counted, then joined with the bodies
 
     def load_stats() -> dict[str, int]:
         maxima, stored_keys = stored_stats(wh)
-        stats = plan_stats_load(chosen_stats_rows(payloads, meta), as_of, maxima, stored_keys)
+        stats = plan_stats_load(chosen_stats_rows(payloads, meta, admitted(pl.PLAYER_STATS)), as_of, maxima, stored_keys)
         return write_stats_tables(stats, wh, partition_by=partition_by)
 
     def load_boards() -> dict[str, int]:
-        board = plan_board_load(payloads, meta, as_of, stored_board_keys(wh))
+        board = plan_board_load(payloads, meta, as_of, stored_board_keys(wh), admitted(pl.LEADERBOARDS))
         return write_board_tables(board, wh, partition_by)
 
     # The two loads share only the metadata; they run as concurrent Spark jobs.

@@ -180,3 +180,13 @@ def test_a_relanded_leaderboard_loads_once(spark):
     assert load.categories.count() == plain.categories.count() == 3
     key = ["target_table", "position", "player_id", "key_reason"]
     assert sorted(map(str, load.checked.select(*key).collect())) == sorted(map(str, plain.checked.select(*key).collect()))
+
+
+def test_a_load_decides_once_which_batches_and_documents_it_takes(spark, scratch, monkeypatch):
+    calls = []
+    for step in ("payload_meta", "gate_batches", "choose_rows"):
+        done = getattr(b.pl, step)
+        monkeypatch.setattr(b.pl, step, lambda df, step=step, done=done: (calls.append(step), done(df))[1])
+    report = b.bronze_ingest(_payloads(spark), Warehouse(spark, scratch, prefix="once_"))
+    assert sum(report.rows_written.values()) > 0
+    assert sorted(calls) == ["choose_rows", "choose_rows", "gate_batches", "payload_meta"]  # choices of each document kind

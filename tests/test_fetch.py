@@ -103,6 +103,35 @@ def test_extraction_from_recorded_responses(spark, data_root):
     assert partitions == [1] * 6 and counts["kue_daily"][0] > 1
 
 
+def test_extraction_reports_the_batches_of_its_own_run(spark, scratch):
+    """A warehouse that holds other batches already, and a batch whose leaderboards never arrived."""
+    # Answers made up for the test.
+    bodies = {"leaderboards": board_body(**{next(iter(C.BOARD_ROUTES)): [record(1, 1)]}),
+              "player_stats": stats_body({"chess_daily": mode_stats()})}
+    wh = scratch_warehouse(spark, "extraction")
+
+    def run(batches: list[str], without: tuple = ()) -> dict:
+        folder = f"{scratch}/{batches[0]}"
+        requests = [(i, batch, kind, "p1" if kind == "player_stats" else None, f"https://api.example.test/{kind}", T)
+                    for i, (batch, kind) in enumerate((b, k) for b in batches for k in bodies)]
+        queued = spark.createDataFrame(requests, "request_id bigint, batch_id string, kind string, entity string, url string, "
+                                                 "requested_at timestamp_ntz")
+        queued.write.parquet(f"{folder}/fetch_requests.parquet")
+        answers = queued.selectExpr("request_id as fetch_id", "request_id", "batch_id", "kind", "requested_at as fetched_at")
+        recorded = spark.createDataFrame(
+            [(r.fetch_id, r.request_id, 200, bodies[r.kind], None, r.fetched_at) for r in answers.collect()
+             if (r.batch_id, r.kind) != without],
+            "fetch_id bigint, request_id bigint, status int, body string, error string, fetched_at timestamp_ntz")
+        report = fetch_land_load(spark, folder, warehouse=wh, recorded=recorded, transport=http.replay_transport)
+        return {r.table_name: (r.batches, r.rows_written) for r in report.collect()}
+
+    board = next(iter(C.BOARD_ROUTES.values()))
+    first, second = run(["b1", "b2"]), run(["b3", "b4"], without=("b4", "leaderboards"))
+    assert first[board] == first["kue_daily"] == (2, 2)
+    assert second[board] == second["kue_daily"] == (1, 1)
+    assert wh.read(plans.BRONZE, board).count() == 3
+
+
 def test_extraction_without_answers_loads_nothing(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     none = spark.read.parquet(f"{folder}/api_payloads.parquet").limit(0)
