stream_latest_player_stats: gather each partition before an upsert writes it

Symptom: Upserting a few thousand rows of latest ratings cost nearly as much CPU as parsing the responses they come from.
Evidence: Every task wrote a small file to nearly each of the 64 buckets. Over 25,315 responses the write and the later read of 7,695 rows took 19 s in tasks, 6 s of it JVM CPU, with 192 tasks for the read alone.
Fix: The rows of a partition go to one task before they are written; only a partition of over a million rows is shared by several tasks. A first micro-batch is no longer stored twice before the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 636 -> 327 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 816 -> 477 s, shuffle 0.08 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.47 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 605 -> 376 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -28,6 +28,9 @@ from rookery.sources.tables import stored_or_none
 _LEADERBOARDS = pl.LEADERBOARDS
 _PLAYER_STATS = pl.PLAYER_STATS
 
+# Rows of an upserted partition that are written to one file.
+ROWS_PER_FILE = 1_000_000
+
 
 def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -101,13 +104,20 @@ def upsert_partitions(rows: DataFrame, path: str, keys: list[str], partition: di
         parts = incoming.select(*partition).distinct()
         kept = null_safe_join(current.join(parts, list(partition), "left_semi"),
                               incoming.select(*keys), keys, "left_anti")
-        out = kept.unionByName(incoming.select(*kept.columns))
-    _overwrite_partitions(materialize(out), path, list(partition))
+        out = materialize(kept.unionByName(incoming.select(*kept.columns)))  # before the files it reads are replaced
+    _overwrite_partitions(out, path, keys, list(partition))
+
 
+def _overwrite_partitions(df: DataFrame, path: str, keys: list[str], partition_by: list[str]) -> None:
+    """Replace only the partitions present in ``df``, a materialized frame (dynamic partition overwrite).
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    The rows of a partition are gathered first: else every task would write a
+    small file to nearly every partition.  Tasks share a partition that is too
+    large for one file.
+    """
+    largest = df.groupBy(*partition_by).count().agg(F.max("count")).first()[0] or 0
+    share = F.pmod(F.xxhash64(*keys), F.lit(1 + largest // ROWS_PER_FILE))
+    (df.repartition(*partition_by, share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

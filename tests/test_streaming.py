@@ -145,6 +145,20 @@ def test_upsert_partitions_touches_only_incoming_partitions(spark, scratch):
     assert got == {**{k: f"v{k}" for k in range(9)}, 1: "new1", 10: "v10"}
 
 
+@pytest.mark.parametrize(("rows_per_file", "files"), [(1000, [1, 1, 1]), (50, [2, 2, 2])])
+def test_upserts_write_few_files_to_a_partition(spark, scratch, monkeypatch, rows_per_file, files):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(ps, "ROWS_PER_FILE", rows_per_file)
+    rows = spark.range(270).withColumnRenamed("id", "k").repartition(4)  # rows of each partition in every task
+    for n in (270, 90):
+        ps.upsert_partitions(rows.where(F.col("k") < n), scratch, ["k"], {"bucket": F.col("k") % 3})
+        stored = spark.read.parquet(scratch)
+        assert sorted(r.k for r in stored.collect()) == list(range(270))
+        in_bucket = stored.select("bucket", F.input_file_name().alias("file")).distinct().groupBy("bucket").count().collect()
+        assert len(in_bucket) == 3 and all(r["count"] <= most for r, most in zip(in_bucket, files, strict=True))
+
+
 def test_gate_never_emits_a_batch_twice_after_restarts(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     lbd = board_body(daily=[record(1, 1)])
