stream_latest_player_stats: compute only the ratings that are kept

Symptom: Turning stats responses into rows per mode took most of the stream's CPU time.
Evidence: All fields of each mode, dates and texts among them, were computed inside the explode, from which Spark can't drop the ones that are never read: 7 s of JVM CPU over 25,315 responses.
Fix: The five values that the state table holds are taken out of each mode before the explode.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 636 -> 327 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 816 -> 477 s, shuffle 0.08 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.47 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 605 -> 376 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -217,15 +217,16 @@ def latest_player_stats(stream: DataFrame, out_path: str, checkpoint: str) -> St
     docs = pl.with_document(stream.where(F.col("kind") == pl.PLAYER_STATS).select(
         "fetch_id", "entity", "fetched_at", "status", "body"))
     docs = docs.withColumn("entity_key", pl.normalize_handle(F.col("entity")))
+    values = ["last_rating", "best_rating", "record_win", "record_loss", "record_draw"]
     modes = []
     for m in ["daily", "rapid", "blitz"]:
         present = F.try_variant_get(F.col("doc"), f"$.chess_{m}", "variant").isNotNull()
-        modes.append(F.when(present, F.struct(F.lit(m).alias("mode"), mode_values(F.col("doc"), m).alias("v"))))
+        of_mode = mode_values(F.col("doc"), m)
+        # Taken out here, the values are all that is computed; behind the explode every field of the mode would be.
+        modes.append(F.when(present, F.struct(F.lit(m).alias("mode"), *[of_mode[c].alias(c) for c in values])))
     per_mode = docs.select("entity_key", "fetch_id", "fetched_at",
                            F.explode(F.filter(F.array(*modes), lambda x: x.isNotNull())).alias("_m"))
-    values = ["last_rating", "best_rating", "record_win", "record_loss", "record_draw"]
-    flat = per_mode.select("entity_key", F.col("_m.mode").alias("mode"), "fetch_id", "fetched_at",
-                           *[F.col(f"_m.v.{c}").alias(c) for c in values])
+    flat = per_mode.select("entity_key", "fetch_id", "fetched_at", "_m.*")
     latest = flat.groupBy("entity_key", "mode").agg(
         F.max_by(F.struct("fetch_id", "fetched_at", *values), F.struct("fetched_at", "fetch_id")).alias("_l"))
     out = latest.select("entity_key", "mode", *[F.col(f"_l.{c}").alias(c) for c in ["fetch_id", "fetched_at"] + values])

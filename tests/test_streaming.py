@@ -159,6 +159,25 @@ def test_upserts_write_few_files_to_a_partition(spark, scratch, monkeypatch, row
         assert len(in_bucket) == 3 and all(r["count"] <= most for r, most in zip(in_bucket, files, strict=True))
 
 
+def test_latest_player_stats_of_odd_documents(spark, scratch):
+    """Handles in several spellings or missing, modes that are absent, null or no object, and values of other types."""
+    def stats(fetch_id, entity, minutes, **modes):
+        return payload(fetch_id, "b1", "player_stats", stats_body({f"chess_{m}": v for m, v in modes.items()}), entity=entity, minutes=minutes)
+
+    odd = mode_stats(rating="1500", best=1600.5, win=2.0, loss=2**40, draw=None)
+    newest = stats(3, "ann", 9, daily=mode_stats(1700))
+    landed = [stats(1, " Ann", 0, daily=mode_stats(1500), rapid=mode_stats(1400)), newest, newest,
+              stats(2, "ANN", 9, daily=mode_stats(1600), blitz=None), stats(4, None, 0, daily=odd), stats(5, "bob", 0, rapid=7),
+              stats(6, "cy", 0, bullet=mode_stats()), payload(7, "b1", "player_stats", "{", entity="ann", minutes=20),
+              payload(8, "b1", "leaderboards", stats_body({"chess_daily": mode_stats()}), entity="ann", minutes=20)]
+    payload_frame(spark, landed).write.parquet(f"{scratch}/api_payloads.parquet")
+    latest = streams.stream_latest_player_stats(spark, scratch).drop("fetched_at")
+    assert latest.columns == ["entity_key", "mode", "fetch_id", "last_rating", "best_rating", "record_win", "record_loss", "record_draw"]
+    assert sorted(map(tuple, latest.collect()), key=str) == sorted([
+        ("ann", "daily", 3, 1700, 1600, 3, 2, 1), ("ann", "rapid", 1, 1400, 1600, 3, 2, 1), ("ann", "blitz", 2, *[None] * 5),
+        (None, "daily", 4, None, None, 2, None, None), ("bob", "rapid", 5, *[None] * 5)], key=str)
+
+
 def test_gate_never_emits_a_batch_twice_after_restarts(spark, scratch):
     src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
     lbd = board_body(daily=[record(1, 1)])
